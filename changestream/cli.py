@@ -21,6 +21,7 @@ from changestream.sources.catalog import Database
 from changestream.sources.feed import CAPTURE_FORMATS, stream_feed
 from changestream.sources.labels import read_labels
 from changestream.sources.stores import RawStore
+from changestream.sources.tables import register_views
 from changestream.sources.topic import Topic, open_topic
 from changestream.streaming import ingest, late_data, processor, views
 from changestream.streaming.dashboard import REFRESH_SECONDS, Dashboard
@@ -43,6 +44,7 @@ _RULES = processor.DEFAULT_RULES
 
 _OPTIONS = {
     "name": {"help": "a query shown by 'list'"},
+    "statement": {"help": "Spark SQL over the tables of the data folder"},
     "view": {"choices": list(_FOLDER_VIEWS)},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--feed": {"required": True, "help": "file or folder of captured feed lines"},
@@ -102,6 +104,13 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return queries[args.name](spark, args.data)
 
 
+@_command("statement", "--data", "--save")
+def sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a SQL statement on a data folder."""
+    register_views(spark, args.data)
+    return spark.sql(args.statement)
+
+
 @_command("--feed", "--feed-format", "--topic", "--rejects", *_STREAM)
 def publish_feed(spark: SparkSession, args: Arguments) -> None:
     """Publish a captured feed to the topic."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changestream.functions.clock import utc_date
+
 
 def is_bot() -> Column:
     """Whether ``bot`` is exactly ``'true'``. ``'True'``, ``'1'`` and null all mean a human."""
@@ -14,6 +16,11 @@ def author_kind(automated: Column) -> Column:
     return F.when(automated, "Bot").otherwise("Human")
 
 
+def arrival_day() -> Column:
+    """The UTC date of ``arrived_at``."""
+    return utc_date(F.unix_millis("arrived_at")).alias("arrival_day")
+
+
 def page_key() -> Column:
     """One text per ``(namespace, title)`` pair, which plain equality joins even for a null namespace."""
     return F.concat(F.coalesce(F.col("namespace").cast("string"), F.lit("")), F.lit(":"), F.col("title"))

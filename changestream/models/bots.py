@@ -1,7 +1,7 @@
 """Telling bots from humans by behaviour alone."""
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.clock import MINUTE
@@ -15,6 +15,9 @@ _BREAK = 30 * MINUTE
 # Users whose name's MD5 starts with one of these digits, a quarter of all, are kept out of training.
 _HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
+# Features are cut to this many decimals, so that the order in which tasks add them up does not show.
+_FEATURE_DECIMALS = 4
+
 
 def bot_scores(events: DataFrame, min_events: int = 5) -> DataFrame:
     """Score each user from 0 to 1 with a logistic regression on volume, rhythm and spread.
@@ -23,44 +26,53 @@ def bot_scores(events: DataFrame, min_events: int = 5) -> DataFrame:
     label points at automation that does not declare itself. ``held_out`` users show how good the
     scores are, as their labels never reach the model.
     """
-    behaviour = users.pace(events).where(F.col("total_events") >= min_events)
-    behaviour = behaviour.join(users.reach(events), "user").join(_rhythm(events), "user", "left")
-    features = _features()
+    behaviour = _rhythm(events).where(F.col("total_events") >= min_events).join(users.reach(events), "user")
+    features = {name: F.coalesce(F.round(value, _FEATURE_DECIMALS), F.lit(0.0)) for name, value in _features().items()}
     examples = materialize(
         behaviour.select(
             "user",
             (2 * F.col("bot_edits") > F.col("total_events")).alias("is_bot"),
             F.left(F.md5("user"), F.lit(1)).isin(*_HELD_OUT_DIGITS).alias("held_out"),
-            *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features.items()),
+            *(value.alias(name) for name, value in features.items()),
         )
     )
-    score = _fitted_score(examples.where(~F.col("held_out")), list(features))
-    return examples.select("user", "is_bot", "held_out", score.alias("bot_score"), (score >= 0.5).alias("predicted_bot"))
+    scored = examples.withColumn("bot_score", _fitted_score(examples.where(~F.col("held_out")), list(features)))
+    return scored.select("user", "is_bot", "held_out", "bot_score", (F.col("bot_score") >= 0.5).alias("predicted_bot"))
 
 
 def _rhythm(events: DataFrame) -> DataFrame:
-    """Per user, the mean and variance of the logarithm of the gaps between events, breaks aside."""
-    log_gap, gaps = F.log1p("gap_ms"), F.col("gaps")
-    mean = F.sum(log_gap * gaps) / F.sum(gaps)
-    return users.gap_histogram(events).where(F.col("gap_ms").between(1, _BREAK)).groupBy("user").agg(
+    """Per user: the events per minute, and the moments of the logarithm of the gaps between them, breaks aside.
+
+    Gaps are averaged over the minute in which they end, so only one row a minute is put in order per user.
+    """
+    pause = F.col("earliest") - F.lag("latest").over(Window.partitionBy("user").orderBy("minute"))
+    minutes = users.active_minutes(events).withColumn("lead_in", F.when(pause <= _BREAK, pause))
+    covered = F.col("latest") - F.col("earliest") + F.coalesce("lead_in", F.lit(0))
+    gaps = F.when(covered > 0, F.col("events") - F.col("lead_in").isNull().cast("int"))
+    log_gap = F.log(covered / gaps)
+    return minutes.groupBy("user").agg(
+        F.sum("events").alias("total_events"),
+        F.sum("by_bot").alias("bot_edits"),
+        F.max("events").alias("peak_per_minute"),
+        F.avg("events").alias("mean_per_minute"),
         F.sum(gaps).alias("working_gaps"),
-        mean.alias("log_gap_mean"),
-        (F.sum(log_gap * log_gap * gaps) / F.sum(gaps) - mean * mean).alias("log_gap_variance"),
+        (F.sum(log_gap * gaps) / F.sum(gaps)).alias("log_gap_mean"),
+        (F.sum(log_gap * log_gap * gaps) / F.sum(gaps)).alias("log_gap_square_mean"),
     )
 
 
 def _features() -> dict[str, Column]:
-    events = F.col("total_events")
+    events, tempo = F.col("total_events"), F.col("log_gap_mean")
     return {
         "volume": F.log(events),
-        "peak": F.log("peak_edits_per_min"),
-        "density": F.log(events / F.col("active_minutes")),
+        "peak": F.log("peak_per_minute"),
+        "density": F.log("mean_per_minute"),
         "page_spread": F.col("distinct_pages") / events,
         "namespace_spread": F.log("namespaces"),
         "namespace_focus": F.col("main_namespace_events") / events,
         "continuity": F.col("working_gaps") / events,
-        "tempo": F.round("log_gap_mean", 4),
-        "irregularity": F.sqrt(F.abs(F.round("log_gap_variance", 4))),
+        "tempo": tempo,
+        "irregularity": F.sqrt(F.abs(F.col("log_gap_square_mean") - tempo * tempo)),
     }
 
 

@@ -26,9 +26,8 @@ def next_minute_forecast(events: DataFrame) -> DataFrame:
     past_days = active_days(minutes).where(F.col("day") < test_day)
     days = past_days.withColumn("day", F.explode(F.array("day", test_day))).distinct()
     features = {f"mean_of_{length}": _mean_before(length) for length in LOOKBACK_MINUTES}
-    examples = materialize(dense_minutes(minutes, days, max(LOOKBACK_MINUTES)).withColumns(features).where(
-        F.col("minute") >= F.col("day")
-    ))
+    described = dense_minutes(minutes, days, lead_in=max(LOOKBACK_MINUTES)).withColumns(features)
+    examples = materialize(described.where(F.col("minute") >= F.col("day")))
 
     prediction = F.lit(0.0)
     if first_day != last_day:
@@ -45,6 +44,7 @@ def next_minute_forecast(events: DataFrame) -> DataFrame:
 
 def _mean_before(length: int) -> Column:
     def sum_until(offset: int) -> Column:
-        return F.coalesce(F.sum("change_count").over(within_day().rowsBetween(Window.unboundedPreceding, offset)), F.lit(0))
+        frame = within_day().rowsBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("change_count").over(frame), F.lit(0))
 
     return (sum_until(-1) - sum_until(-1 - length)) / length

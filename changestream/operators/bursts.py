@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, floor_to, to_time
@@ -11,18 +11,20 @@ from changestream.functions.events import is_bot
 from changestream.functions.numbers import each_of, total
 from changestream.operators.counts import BURST_THRESHOLD, minute_counts
 from changestream.operators.labels import with_labels
-from changestream.operators.ordered import with_running, with_trailing_sums
+from changestream.operators.ordered import with_trailing_sums
 from changestream.operators.reports import flag_history
+from changestream.operators.skew import key_parts, split_heavy
 from changestream.schemas import PAGE
-from changestream.workspace import materialize
-
-# The stretch of a user's time that one join key covers when events are matched to earlier flags.
-_HISTORY_SLOT_MICROS = 15 * MINUTE * 1000
 
 
 def rolling_bursts(events: DataFrame, length: int = MINUTE, threshold: int = BURST_THRESHOLD) -> DataFrame:
-    """Users above ``threshold`` in any ``length`` milliseconds, and whether fixed windows ``missed`` them."""
-    instants = events.groupBy("user", "timestamp").count()
+    """Users above ``threshold`` in any ``length`` milliseconds, and whether fixed windows ``missed`` them.
+
+    A user is worked on hour by hour. Slices of time cannot split the copies of one event, so a heavy
+    user's events are first counted per instant.
+    """
+    light, heavy = split_heavy(events.select("user", "timestamp"), ["user"])
+    instants = light.withColumn("count", F.lit(1)).unionByName(heavy.groupBy("user", "timestamp").count())
     rolling = with_trailing_sums(
         instants, ["user"], "timestamp", max(HOUR, length), {"rolling": (F.col("count"), length)}
     )
@@ -100,24 +102,9 @@ def burst_evidence(events: DataFrame, labels: DataFrame, threshold: int = BURST_
 def threshold_sweep(
     events: DataFrame, window_seconds: Sequence[int] = (30, 60, 300), thresholds: Sequence[int] = (3, 5, 10, 20, 50)
 ) -> DataFrame:
-    """What the burst rule would flag under each window length and threshold.
-
-    The events are counted once, in panes that all the window lengths are multiples of.
-    """
-    pane = math.gcd(*window_seconds) * SECOND
-    panes = events.groupBy("user", floor_to("timestamp", pane).alias("pane")).agg(
-        F.count("*").alias("events"), F.max(is_bot()).alias("has_bot")
-    )
-    windows = (
-        panes.withColumn("window_seconds", each_of(window_seconds))
-        .groupBy("window_seconds", "user", floor_to("pane", F.col("window_seconds").cast("long") * SECOND))
-        .agg(F.sum("events").alias("events"), F.max("has_bot").alias("has_bot"))
-    )
-    flagged = (
-        windows.where(F.col("events") > min(thresholds))
-        .withColumn("threshold", each_of(thresholds))
-        .where(F.col("events") > F.col("threshold"))
-    )
+    """What the burst rule would flag under each window length and threshold."""
+    windows = _busy_windows(events, window_seconds, min(thresholds))
+    flagged = windows.withColumn("threshold", each_of(thresholds)).where(F.col("events") > F.col("threshold"))
     users = flagged.groupBy("window_seconds", "threshold", "user").agg(
         F.count("*").alias("windows"), F.sum("events").alias("events"), F.count_if(~F.col("has_bot")).alias("human")
     )
@@ -132,50 +119,51 @@ def threshold_sweep(
     )
 
 
+def _busy_windows(events: DataFrame, window_seconds: Sequence[int], above: int) -> DataFrame:
+    """Each user's windows of the given lengths that have more ``events`` than ``above``, with ``has_bot``.
+
+    The windows of all lengths tile one span, so a single aggregate per user and span counts them all.
+    """
+    span = math.lcm(*window_seconds)
+    placed = events.withColumns({"second": F.pmod(floor_div("timestamp", SECOND), F.lit(span)), "by_bot": is_bot()})
+
+    def window(start: int, length: int) -> Column:
+        inside = F.col("second").between(start, start + length - 1)
+        return F.struct(
+            F.lit(length).alias("window_seconds"),
+            F.count_if(inside).alias("events"),
+            F.bool_or(inside & F.col("by_bot")).alias("has_bot"),
+        )
+
+    windows = [window(start, length) for length in window_seconds for start in range(0, span, length)]
+    spans = placed.groupBy("user", floor_div("timestamp", span * SECOND)).agg(
+        F.count("*").alias("in_span"), F.array(*windows).alias("windows")
+    )
+    return spans.where(F.col("in_span") > above).select("user", F.inline("windows")).where(F.col("events") > above)
+
+
 def with_flag_history(events: DataFrame, flags: DataFrame) -> DataFrame:
     """Add ``event_time`` and what was known by then: ``prior_flags``, ``last_flag_end``, ``last_flag_count``.
 
-    This as-of join runs as an equi-join on user and quarter hour. A busy user is thereby spread over
-    time, and an event is compared only with the flags of its own quarter hour.
+    This as-of join sorts each user's events and flags into one timeline. A heavy user's events are
+    salted over several timelines, and each gets a copy of the user's flags: at most one a minute.
     """
-    micros = F.unix_micros("event_time")
-    slotted = events.withColumn("event_time", to_time("timestamp")).withColumn(
-        "slot", floor_to(micros, _HISTORY_SLOT_MICROS)
-    )
-    states = _flag_states(flags, slotted.select("user", "slot").dropna())
-    valid = (
-        (F.col("user") == F.col("flagged_user"))
-        & (F.col("slot") == F.col("state_slot"))
-        & (micros >= F.col("valid_from"))
-        & (F.col("valid_until").isNull() | (micros < F.col("valid_until")))
-    )
-    return slotted.join(states, valid, "left").select(
-        *slotted.drop("slot").columns,
-        F.coalesce("prior_flags", F.lit(0)).alias("prior_flags"),
-        F.timestamp_micros("last_flag.valid_from").alias("last_flag_end"),
-        F.col("last_flag.edits").alias("last_flag_count"),
+    parts = key_parts(events, ["user"])
+    changes = events.withColumns({"event_time": to_time("timestamp"), "part": F.pmod(F.hash("arrival_id"), parts)})
+    ends = _true_flags(flags).groupBy("user", F.col("window_end").alias("event_time")).agg(
+        F.max("user_edit_count").alias("flag_count")
     )
+    copies = ends.withColumns({"flag_end": F.col("event_time"), "part": F.explode(F.sequence(F.lit(0), parts - 1))})
 
-
-def _flag_states(flags: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each user's flag history as of the start of the given slots and as of the end of every flag."""
-    ends = _true_flags(flags).select("user", F.unix_micros("window_end").alias("valid_from"), "user_edit_count")
-    moments = ends.unionByName(slots.withColumnRenamed("slot", "valid_from"), allowMissingColumns=True)
-    moments = materialize(moments.groupBy("user", "valid_from").agg(F.max("user_edit_count").alias("edits")))
-    is_flag = F.col("edits").isNotNull()
+    flags_first = Window.partitionBy("user", "part").orderBy("event_time", F.asc_nulls_last("flag_end"))
+    so_far = flags_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = {
-        "prior_flags": (F.sum, is_flag.cast("long")),
-        "last_flag": (F.max, F.when(is_flag, F.struct("valid_from", "edits"))),
+        "prior_flags": F.count("flag_end").over(so_far),
+        "last_flag_end": F.max("flag_end").over(so_far),
+        "last_flag_count": F.last("flag_count", ignorenulls=True).over(so_far),
     }
-    states = with_running(moments, ["user"], ["valid_from"], floor_div("valid_from", DAY * 1000), known)
-    states = states.where(F.col("prior_flags") > 0).select(
-        F.col("user").alias("flagged_user"),
-        floor_to("valid_from", _HISTORY_SLOT_MICROS).alias("state_slot"),
-        "valid_from",
-        *known,
-    )
-    in_slot = Window.partitionBy("flagged_user", "state_slot").orderBy("valid_from")
-    return materialize(states.withColumn("valid_until", F.lead("valid_from").over(in_slot)))
+    timeline = changes.unionByName(copies, allowMissingColumns=True).withColumns(known)
+    return timeline.where(F.col("flag_end").isNull()).drop("part", "flag_end", "flag_count")
 
 
 def offender_summary(flags: DataFrame) -> DataFrame:

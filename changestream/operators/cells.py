@@ -27,7 +27,7 @@ def to_cells(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.struct(
             F.lit(name).alias("qualifier"),
             "key_b64",
-            _encoded_column(name).alias("column_b64"),
+            F.lit(_encoded_column(name)).alias("column_b64"),
             to_base64(F.col(name)).alias("value_b64"),
         )
         for name in EVENT_FIELDS
@@ -36,13 +36,24 @@ def to_cells(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def row_document() -> Column:
-    """The document that writes one record to the store."""
-    cells = [
-        F.struct(_encoded_column(name).alias("column"), to_base64(F.col(name)).alias("$"))
-        for name in EVENT_FIELDS
-    ]
-    row = F.struct(to_base64(F.col("row_key")).alias("key"), F.array(*cells).alias("Cell"))
-    return F.to_json(F.struct(F.array(row).alias("Row")))
+    """The document that writes one record to the store. Base64 needs no escaping, so it is simply joined up."""
+    pieces = [F.lit('{"Row":[{"key":"'), to_base64(F.col("row_key"))]
+    for name in EVENT_FIELDS:
+        after_previous = '","Cell":[' if name == EVENT_FIELDS[0] else '"},'
+        pieces += [F.lit(f'{after_previous}{{"column":"{_encoded_column(name)}","$":"'), to_base64(F.col(name))]
+    return F.concat(*pieces, F.lit('"}]}]}'))
+
+
+def listed_rows(replies: DataFrame) -> DataFrame:
+    """Every row that the replies list: ``reply_id``, its ``place`` there, ``row_key`` and the encoded ``cells``.
+
+    A reply that lists nothing, or is no document, gives one row without a ``place``.
+    """
+    documents = strict_json.with_object(replies, "document", F.col("body"), _DOCUMENT)
+    rows = documents.select("reply_id", F.posexplode_outer("document.Row").alias("place", "stored"))
+    return rows.select(
+        "reply_id", "place", from_base64(F.col("stored.key")).alias("row_key"), F.col("stored.Cell").alias("cells")
+    )
 
 
 def scanned_rows(replies: DataFrame, names: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -51,19 +62,11 @@ def scanned_rows(replies: DataFrame, names: Sequence[str] = EVENT_FIELDS) -> Dat
     A body that is not a document gives nothing. The last cell of a name wins within a row, and the
     last row of a key wins whole. Cells are picked inside each row, so only the asked ones are shuffled.
     """
-    documents = strict_json.with_object(replies, "document", F.col("body"), _DOCUMENT)
-    rows = documents.select("reply_id", F.posexplode_outer("document.Row").alias("place", "stored"))
-    last_first = rows.where(F.col("stored").isNotNull()).select(
-        "reply_id",
-        "place",
-        from_base64(F.col("stored.key")).alias("row_key"),
-        F.reverse(F.transform("stored.Cell.column", _cell_name)).alias("names"),
-        F.reverse(F.col("stored.Cell")["$"]).alias("values"),
+    last_first = listed_rows(replies).where(F.col("row_key").isNotNull()).withColumns(
+        {"names": F.reverse(F.transform("cells.column", _cell_name)), "values": F.reverse(F.col("cells")["$"])}
     )
     picked = [from_base64(F.get("values", F.array_position("names", name).cast("int") - 1)) for name in names]
-    wide = last_first.where(F.col("row_key").isNotNull()).select(
-        "row_key", "reply_id", "place", *(cell.alias(name) for cell, name in zip(picked, names))
-    )
+    wide = last_first.select("row_key", "reply_id", "place", *(cell.alias(name) for cell, name in zip(picked, names)))
     return newest_per_key(wide, ["row_key"], ["reply_id", "place"]).drop("reply_id", "place")
 
 
@@ -73,8 +76,8 @@ def scanned_counts(replies: DataFrame, names: Sequence[str] = COUNT_CELLS) -> Da
     return scanned_rows(replies, names).withColumn("change_count", change_count)
 
 
-def _encoded_column(name: str) -> Column:
-    return F.lit(base64.b64encode(f"{EVENT_FAMILY}:{name}".encode()).decode())
+def _encoded_column(name: str) -> str:
+    return base64.b64encode(f"{EVENT_FAMILY}:{name}".encode()).decode()
 
 
 def _cell_name(column: Column) -> Column:

@@ -10,49 +10,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changestream.functions.numbers import total
 from changestream.workspace import as_table, materialize
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` and ``incoming`` weight of every ``node`` of ``(source, target, weight)`` edges.
-
-    A node without outgoing edges hands its score to all nodes evenly, so the scores add up to 1.
-    """
-    edges = materialize(edges)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("outgoing"), F.col("weight").alias("incoming")),
-    )
-    nodes = as_table(
-        edges.select(F.inline(ends)).groupBy("node").agg(
-            F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming")
-        )
-    )
-    even_share = 1.0 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        stranded = scores.where(F.col("outgoing") == 0).agg(total("score")).scalar()
-        offers = scores.select(F.col("node").alias("source"), F.try_divide("score", "outgoing").alias("offer"))
-        received = edges.join(offers, "source").select(
-            F.col("target").alias("node"), (F.col("offer") * F.col("weight")).alias("received")
-        )
-        sums = received.unionByName(nodes, allowMissingColumns=True).groupBy("node").agg(
-            F.max("outgoing").alias("outgoing"), F.max("incoming").alias("incoming"), total("received").alias("score")
-        )
-        score = (1 - damping) * even_share + damping * (F.col("score") + stranded * even_share)
-        scores = materialize(sums.withColumn("score", score))
-    return scores.select("node", "score", "incoming")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, named by its smallest node, of every ``node`` that ``(a, b)`` edges link to another.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so a chain of n nodes takes about log n iterations.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
-    links = as_table(links.distinct())
+    downwards = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
+    links = as_table(downwards.where(F.col("node") != F.col("lower")).distinct())
     while not _are_stars(links):
         links = as_table(_small_star(materialize(_large_star(links))))
     centres = links.select(F.col("lower").alias("node"), "lower").distinct()

@@ -9,6 +9,7 @@ from changestream.functions.clock import MINUTE, floor_to
 from changestream.functions.events import page_key
 from changestream.operators import graph
 from changestream.operators.counts import BURST_THRESHOLD, minute_counts
+from changestream.operators.page_rank import page_rank
 from changestream.operators.pages import followups
 from changestream.operators.reports import worst_offenders
 from changestream.operators.similarity import similar_sets
@@ -34,7 +35,8 @@ def coordinated_groups(events: DataFrame, threshold: int = BURST_THRESHOLD) -> D
     in_bursts = materialize(changes.join(as_table(bursts), ["user", "minute"], "left_semi"))
     meetings = in_bursts.groupBy("minute", "page").agg(F.min("user").alias("host"), F.max("user").alias("last"))
     hosts = as_table(meetings.where(F.col("host") < F.col("last")).drop("last"))
-    members = graph.connected_components(in_bursts.join(hosts, ["minute", "page"]).select("user", "host").toDF("a", "b"))
+    links = in_bursts.join(hosts, ["minute", "page"]).select("user", "host")
+    members = graph.connected_components(links.toDF("a", "b"))
     sizes = materialize(members.groupBy("component").count())
     return members.join(sizes, "component").select("node", "component", "count").toDF("user", "group_id", "group_size")
 
@@ -42,7 +44,7 @@ def coordinated_groups(events: DataFrame, threshold: int = BURST_THRESHOLD) -> D
 def influence_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
     """Score users by PageRank over who changes a page straight after whom."""
     complete = events.dropna(subset=["timestamp", "user", "title"])
-    return graph.page_rank(followups(complete), iterations).toDF("user", "score", "followups")
+    return page_rank(followups(complete), iterations).toDF("user", "score", "followups")
 
 
 def offender_reach(events: DataFrame, flags: DataFrame, offenders: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ cross the slice borders, and the results equal those of the plain window.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changestream.functions.clock import floor_div
@@ -17,34 +17,31 @@ from changestream.functions.clock import floor_div
 # One of ``F.sum``, ``F.min`` and ``F.max``, with the value to apply it to.
 RunningAggregate = tuple[Callable[[str], Column], Column]
 
+# For each new column, the column to look back at and by how many rows.
+Lags = Mapping[str, tuple[str, int]]
+
+
+def lag_columns(lags: Lags, window: WindowSpec) -> dict[str, Column]:
+    """The ``lags`` as expressions over a plain ``window``."""
+    return {name: F.lag(column, steps).over(window) for name, (column, steps) in lags.items()}
+
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    lags: Mapping[str, tuple[str, int]],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, lags: Lags
 ) -> DataFrame:
-    """Add ``name = lag(column, steps)`` for each ``name: (column, steps)`` in ``lags``.
-
-    ``order`` must have no ties within a key.
-    """
+    """Add the ``lags`` within each key. ``order`` must have no ties there."""
     depth = max(steps for _, steps in lags.values())
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*keys).orderBy(*order)
-
-    def lagged(window) -> dict[str, Column]:
-        return {name: F.lag(column, steps).over(window) for name, (column, steps) in lags.items()}
-
     marked = rows.withColumn("_slice", slice_by).withColumns(
         {
-            **lagged(in_slice),
+            **lag_columns(lags, in_slice),
             "_opens": F.lag(order[0], depth).over(in_slice).isNull(),
             "_closes": F.lead(order[0], depth).over(in_slice).isNull(),
         }
     )
     borders = marked.where(F.col("_opens") | F.col("_closes"))
-    openers = borders.withColumns(lagged(in_key)).where("_opens")
+    openers = borders.withColumns(lag_columns(lags, in_key)).where("_opens")
     return marked.where(~F.col("_opens")).unionByName(openers).drop("_slice", "_opens", "_closes")
 
 
@@ -58,15 +55,16 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates from the first row of the key, or of the table if there are no ``keys``.
 
-    ``rows`` is read twice, so materialize it if it is costly.
+    ``slice_by`` may be null for a whole key that is small enough to stay in one piece. ``rows`` is read
+    twice, so materialize it if it is costly.
     """
     sliced = rows.withColumns({"_slice": slice_by, **{name: value for name, (_, value) in aggregates.items()}})
 
-    def running(window, last_row: int) -> dict[str, Column]:
+    def running(window: WindowSpec, last_row: int) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: combine(name).over(frame) for name, (combine, _) in aggregates.items()}
 
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
+    per_slice = sliced.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice").agg(
         *(combine(name).alias(name) for name, (combine, _) in aggregates.items())
     )
     carried_in = per_slice.withColumns(running(Window.partitionBy(*keys).orderBy("_slice"), -1))

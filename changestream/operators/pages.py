@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from changestream.functions.clock import HOUR, MINUTE, floor_div, floor_to
 from changestream.functions.events import is_bot, page_order
-from changestream.operators.ordered import with_previous
+from changestream.operators.ordered import Lags, lag_columns, with_previous
 from changestream.operators.ranking import top_per_group
+from changestream.operators.skew import split_heavy
 from changestream.schemas import PAGE
 
-# The stretch of one page's history that a single task puts in order.
+# The stretch of a heavy page's history that a single task puts in order.
 _HISTORY_SLICE = 5 * MINUTE
 
 
@@ -51,8 +52,17 @@ def trending_pages(events: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def _page_history(events: DataFrame, lags: dict[str, tuple[str, int]]) -> DataFrame:
-    """Each page's distinct changes by time and user, with the given looks back."""
-    changes = events.select(*PAGE, "timestamp", "user").distinct()
-    slice_by = floor_div("timestamp", _HISTORY_SLICE)
-    return with_previous(changes, ["title", "namespace"], ["timestamp", "user"], slice_by, lags)
+def _page_history(events: DataFrame, lags: Lags) -> DataFrame:
+    """Each page's distinct changes by time and user, with the given looks back.
+
+    An ordinary page takes one shuffle and one sort. A heavy one is put in order slice by slice.
+    """
+    page, order = ["title", "namespace"], ["timestamp", "user"]
+    light, heavy = split_heavy(events.select(*page, *order), page)
+
+    in_page, change = Window.partitionBy(*page).orderBy(*order), F.struct(*order)
+    marked = light.withColumn("repeated", change.eqNullSafe(F.lag(change).over(in_page)))
+    whole = marked.where(~F.col("repeated")).drop("repeated").withColumns(lag_columns(lags, in_page))
+
+    sliced = with_previous(heavy.distinct(), page, order, floor_div("timestamp", _HISTORY_SLICE), lags)
+    return whole.unionByName(sliced)

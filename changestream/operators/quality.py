@@ -1,4 +1,4 @@
-"""Audits of the feed, the topic and the events: what was lost, repeated, late or malformed."""
+"""Audits of the parsed events: what is missing, repeated, wrongly stamped or late."""
 
 import math
 from collections.abc import Sequence
@@ -7,134 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changestream.functions import clock
-from changestream.functions.clock import DAY, MINUTE, SECOND, floor_div, floor_to, utc_date
+from changestream.functions.clock import DAY, MINUTE, SECOND, floor_div, floor_to
+from changestream.functions.events import arrival_day
 from changestream.functions.numbers import each_of, total
-from changestream.functions.text import utf8_text
-from changestream.operators import strict_json
 from changestream.operators.counts import BURST_THRESHOLD
-from changestream.operators.feed import DATA_PREFIX, check_payloads
-from changestream.operators.ordered import with_previous, with_running
+from changestream.operators.ordered import with_running
 from changestream.schemas import EVENT_FIELDS
 from changestream.workspace import as_table, materialize
 
 LATENESS_CANDIDATES_SECONDS = (0, 10, 60, 300, 3600, 86400)
 
-_OFFSETS_PER_SLICE = 1 << 18
-
-
-def connection_audit(lines: DataFrame) -> DataFrame:
-    """Per feed connection: its span, its good, bad and resent payloads, and its longest silence.
-
-    A good payload is resent if the same text came earlier on any connection.
-    """
-    good = F.coalesce("good_payloads", F.lit(0))
-    return _connection_timing(lines).join(_connection_payloads(lines), "connection_id", "left").select(
-        "connection_id",
-        "opened_at",
-        "closed_at",
-        "line_count",
-        good.alias("good_payloads"),
-        (F.col("data_lines") - good).alias("bad_payloads"),
-        (good - F.coalesce("first_sightings", F.lit(0))).alias("resent_payloads"),
-        "longest_silence_ms",
-    )
-
-
-def _connection_timing(lines: DataFrame) -> DataFrame:
-    instants = lines.groupBy("connection_id", F.unix_micros("received_at").alias("micros")).agg(
-        F.count("*").alias("line_count"), F.count_if(F.col("value").startswith(DATA_PREFIX)).alias("data_lines")
-    )
-    minute = floor_div("micros", MINUTE * 1000)
-    stepped = with_previous(instants, ["connection_id"], ["micros"], minute, {"before": ("micros", 1)})
-    longest_micros = F.coalesce(F.max(F.col("micros") - F.col("before")), F.lit(0))
-    return stepped.groupBy("connection_id").agg(
-        F.timestamp_micros(F.min("micros")).alias("opened_at"),
-        F.timestamp_micros(F.max("micros")).alias("closed_at"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("data_lines").alias("data_lines"),
-        floor_div(longest_micros, 1000).alias("longest_silence_ms"),
-    )
-
-
-def _connection_payloads(lines: DataFrame) -> DataFrame:
-    """Per connection, its good payloads and how many of them it was the first to carry."""
-    good = check_payloads(lines).where(F.col("reason").isNull())
-    # Payloads reach tens of kilobytes, so their SHA-256 digests are shuffled in their place.
-    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    sightings = materialize(good.select(digest, "received_at", "line_id", "connection_id"))
-    first = F.min(F.struct("received_at", "line_id", "connection_id"))["connection_id"].alias("connection_id")
-    firsts = sightings.groupBy("digest").agg(first).select("connection_id", F.lit(True).alias("is_first"))
-    tagged = firsts.unionByName(sightings.select("connection_id", F.lit(False).alias("is_first")))
-    return tagged.groupBy("connection_id").agg(
-        F.count_if(~F.col("is_first")).alias("good_payloads"), F.count_if("is_first").alias("first_sightings")
-    )
-
-
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of offsets missing between two messages of a partition, with the arrival of both."""
-    stepped = with_previous(
-        messages.select("msg_partition", "msg_offset", "arrived_at"),
-        ["msg_partition"],
-        ["msg_offset"],
-        floor_div("msg_offset", _OFFSETS_PER_SLICE),
-        {"lower": ("msg_offset", 1), "before_at": ("arrived_at", 1)},
-    )
-    lower, higher = F.col("lower"), F.col("msg_offset")
-    return stepped.where(higher > lower + 1).select(
-        "msg_partition",
-        (lower + 1).alias("first_missing"),
-        (higher - 1).alias("last_missing"),
-        (higher - lower - 1).alias("missing_count"),
-        "before_at",
-        F.col("arrived_at").alias("after_at"),
-    )
-
-
-def field_drift(messages: DataFrame) -> DataFrame:
-    """How many messages sent each top-level field with each JSON type, per day of arrival."""
-    objects = strict_json.with_members(messages, "members", _mark_strings(utf8_text(F.col("value"))))
-    listed = objects.select("arrived_at", "members", F.reverse(F.map_keys("members")).alias("last_first"))
-    members = listed.select("arrived_at", "last_first", F.posexplode_outer("members").alias("place", "name", "text"))
-    is_last_of_name = F.array_position("last_first", F.col("name")) == F.size("last_first") - F.col("place")
-    seen = members.where(is_last_of_name).groupBy(
-        _arrival_day(), "name", _marked_json_type(F.col("text")).alias("json_type")
-    )
-    field = _unmark(F.col("name"))
-    return seen.agg(
-        F.count("*").alias("messages"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
-    ).select(
-        "arrival_day",
-        field.alias("field"),
-        "json_type",
-        "messages",
-        "first_seen",
-        "last_seen",
-        field.isin(*EVENT_FIELDS).alias("declared"),
-    )
-
-
-def _mark_strings(text: Column) -> Column:
-    """Put a space after every quote, so that parsed as text ``"5"`` can still be told from ``5``.
-
-    Strings then start with a space, and outside of strings a space means nothing.
-    """
-    return F.replace(text, F.lit('"'), F.lit('" '))
-
-
-def _unmark(marked: Column) -> Column:
-    return F.replace(F.substr(marked, F.lit(2)), F.lit('" '), F.lit('"'))
-
-
-def _marked_json_type(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(" "), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
 
 def quality_report(events: DataFrame) -> DataFrame:
     """Per day of arrival and rule, how many events break what the counting and archiving jobs assume."""
@@ -147,7 +29,7 @@ def quality_report(events: DataFrame) -> DataFrame:
         "odd_bot": F.col("bot").isNull() | ~F.col("bot").isin("true", "false"),
         "not_milliseconds": F.col("timestamp") < clock.SMALLEST_PLAUSIBLE,
     }
-    dated = events.select(_arrival_day(), *EVENT_FIELDS)
+    dated = events.select(arrival_day(), *EVENT_FIELDS)
     failures = dated.groupBy("arrival_day").agg(
         F.count("*").alias("checked_rows"), *(F.count_if(fails).alias(rule) for rule, fails in rules.items())
     )
@@ -227,7 +109,3 @@ def _minute_closings(arrivals: DataFrame, delays: Sequence[int]) -> DataFrame:
     return timeline.where(F.col("delay").isNotNull()).groupBy("minute").agg(
         *(F.min(F.when(F.col("delay") == delay, F.col("closed_by"))).alias(f"closed_{delay}") for delay in delays)
     )
-
-
-def _arrival_day() -> Column:
-    return utc_date(F.unix_millis("arrived_at")).alias("arrival_day")

@@ -33,9 +33,9 @@ def dense_minutes(minutes: DataFrame, days: DataFrame, lead_in: int) -> DataFram
     day = F.col("day")
     every_minute = F.sequence(day - lead_in * MINUTE, day + DAY - MINUTE, F.lit(MINUTE))
     grid = days.withColumn("minute", F.explode(every_minute))
-    counted = minutes.select(F.col("namespace").alias("counted_in"), F.col("minute").alias("counted_at"), "change_count")
+    counted = minutes.withColumnsRenamed({"namespace": "counted_in", "minute": "counted_at"})
     same = F.col("namespace").eqNullSafe(F.col("counted_in")) & (F.col("minute") == F.col("counted_at"))
-    return grid.join(counted, same, "left").select(*grid.columns, F.coalesce("change_count", F.lit(0)).alias("change_count"))
+    return grid.join(counted, same, "left").select(*grid.columns, "change_count").fillna(0, "change_count")
 
 
 def within_day() -> WindowSpec:

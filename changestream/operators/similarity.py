@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changestream.operators import skew
 from changestream.operators.ordered import with_running
 from changestream.workspace import as_table, materialize
 
@@ -27,8 +28,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     memberships = as_table(memberships)
     owners = as_table(_families(memberships, min_size))
     heads = owners.where(F.col("owner") == F.col("family")).select("owner", "size")
-    shared = as_table(_shared_items(memberships.join(heads, "owner")))
-    matches = materialize(_verified(_candidates(shared, threshold), shared, threshold))
+    shared = as_table(_shared_items(memberships).join(heads, "owner"))
+    matches = as_table(_verified(_candidates(shared, threshold), shared, threshold))
     pairs = _within_families(owners).unionByName(_across_families(matches, owners))
     return pairs.select(
         F.least("one", "other").alias("owner_a"), F.greatest("one", "other").alias("owner_b"), "shared", "similarity"
@@ -50,11 +51,11 @@ def _families(memberships: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _shared_items(items: DataFrame) -> DataFrame:
-    """The rows whose item has other owners too, with its ``popularity``."""
-    items = materialize(items)
-    popularity = items.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
-    return items.join(as_table(popularity), "item")
+def _shared_items(memberships: DataFrame) -> DataFrame:
+    """The rows whose item has other owners too, with its ``popularity`` and a number in place of its name."""
+    counted = memberships.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
+    items = as_table(counted.withColumn("number", F.monotonically_increasing_id()))
+    return memberships.join(items, "item").select("owner", F.col("number").alias("item"), "popularity")
 
 
 def _reaches(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -65,8 +66,9 @@ def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` set that share an item early enough in both."""
     # Popularity is taken in powers of two and cut further by hash, which splits the largest sets evenly.
     tier = -(F.floor(F.log2("popularity")) * 64 + F.pmod(F.xxhash64("item"), F.lit(64)))
-    placed = with_running(shared, ["owner"], ["item"], tier, {"remaining": (F.sum, F.lit(1))})
     remaining, size = F.col("remaining"), F.col("size")
+    slice_by = F.when(size > skew.ROWS_PER_PART, tier)
+    placed = with_running(shared, ["owner"], [tier, "item"], slice_by, {"remaining": (F.sum, F.lit(1))})
     leading = as_table(placed.where(_reaches(remaining, size, remaining, threshold)).drop("popularity"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:

@@ -12,16 +12,17 @@ from changestream.functions.events import author_kind, is_bot
 from changestream.operators.counts import BURST_THRESHOLD
 from changestream.operators.ordered import with_previous
 from changestream.operators.ranking import top_per_group
+from changestream.operators.skew import split_heavy
 from changestream.schemas import PAGE
 
 
 def top_users_per_namespace(events: DataFrame, limit: int = 10) -> DataFrame:
     """Each day's most active users of every namespace, with their cumulative share of its events."""
-    dated = events.withColumn("group", F.struct(utc_date("timestamp").alias("event_day"), "namespace"))
-    users = dated.groupBy("group.event_day", "namespace", "user").agg(
+    day = utc_date("timestamp")
+    users = events.groupBy(day.alias("event_day"), "namespace", "user").agg(
         F.count("*").alias("change_count"), F.count_if(is_bot()).alias("bot_edits")
     )
-    totals = dated.groupBy(F.col("group.event_day").alias("total_day"), F.col("namespace").alias("total_namespace")).count()
+    totals = events.groupBy(day.alias("total_day"), F.col("namespace").alias("total_namespace")).count()
     leaders = top_per_group(users, ["event_day", "namespace"], [F.desc("change_count"), F.asc("user")], limit)
     ahead = Window.partitionBy("event_day", "namespace").orderBy("position")
     same = (F.col("event_day") == F.col("total_day")) & F.col("namespace").eqNullSafe(F.col("total_namespace"))
@@ -36,20 +37,23 @@ def top_users_per_namespace(events: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def pace(events: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
-    """Per user: how many events, when, and how they fall into clock minutes."""
-    minutes = events.groupBy("user", floor_div("timestamp", MINUTE)).agg(
+def active_minutes(events: DataFrame) -> DataFrame:
+    """Per user and clock minute: its ``events``, those ``by_bot``, and the ``earliest`` and ``latest`` time."""
+    return events.groupBy("user", floor_div("timestamp", MINUTE).alias("minute")).agg(
         F.count("*").alias("events"),
         F.count_if(is_bot()).alias("by_bot"),
         F.min("timestamp").alias("earliest"),
         F.max("timestamp").alias("latest"),
     )
-    return minutes.groupBy("user").agg(
+
+
+def pace(events: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
+    """Per user: how many events, when, and how they fall into clock minutes."""
+    return active_minutes(events).groupBy("user").agg(
         F.sum("events").alias("total_events"),
         F.sum("by_bot").alias("bot_edits"),
         F.timestamp_millis(F.min("earliest")).alias("first_seen"),
         F.timestamp_millis(F.max("latest")).alias("last_seen"),
-        F.count("*").alias("active_minutes"),
         F.max("events").alias("peak_edits_per_min"),
         F.count_if(F.col("events") > threshold).alias("flagged_windows"),
     )
@@ -70,8 +74,17 @@ def reach(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_histogram(events: DataFrame) -> DataFrame:
-    """Per user and ``gap_ms`` between consecutive events, how many ``gaps`` there are; ties give gaps of 0.
+def median_gaps(events: DataFrame) -> DataFrame:
+    """Per user, the exact median of the milliseconds between consecutive events; ties give gaps of 0."""
+    light, heavy = split_heavy(events, ["user"])
+    gap = F.col("timestamp") - F.lag("timestamp").over(Window.partitionBy("user").orderBy("timestamp"))
+    of_light = light.withColumn("gap_ms", gap).groupBy("user").agg(F.median("gap_ms"))
+    of_heavy = _gap_histogram(heavy).groupBy("user").agg(F.percentile("gap_ms", 0.5, F.col("gaps")))
+    return of_light.union(of_heavy).toDF("user", "median_gap_ms")
+
+
+def _gap_histogram(events: DataFrame) -> DataFrame:
+    """Per user and ``gap_ms`` between consecutive events, how many ``gaps`` there are.
 
     A user's distinct gaps add up to no more than the time covered, so there are few of them: under
     a million in ten years, however many events.
@@ -89,10 +102,7 @@ def gap_histogram(events: DataFrame) -> DataFrame:
 
 def profiles(events: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
     """One row per user: volume, reach, burst history and the exact median time between events."""
-    medians = gap_histogram(events).groupBy("user").agg(
-        F.percentile("gap_ms", 0.5, F.col("gaps")).alias("median_gap_ms")
-    )
-    return pace(events, threshold).join(reach(events), "user").join(medians, "user", "left").select(
+    return pace(events, threshold).join(reach(events), "user").join(median_gaps(events), "user", "left").select(
         "user",
         "total_events",
         "bot_edits",

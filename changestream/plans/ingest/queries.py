@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changestream import schemas
 from changestream.functions.clock import HOUR
-from changestream.operators import feed, messages
+from changestream.operators import feed, messages, records
 from changestream.sources import files
 from changestream.sources.labels import read_labels, write_labels
 from changestream.sources.tables import read_table, stream_table
@@ -43,6 +43,15 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_events(read_table(spark, data_dir, "topic_messages").drop("arrived_at"))
 
 
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the topic messages that no consumer can read, and list each with its size and reason."""
+    quarantine = new_folder(spark, "quarantine")
+    checked = records.check_messages(read_table(spark, data_dir, "topic_messages"))
+    records.rejected_messages(checked).write.parquet(quarantine)
+    rejects = files.read_folder(spark, quarantine, schemas.MESSAGE_REJECT)
+    return rejects.withColumn("size_bytes", F.length("value")).drop("value")
+
+
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored events onto a topic as JSON, and read them back as a consumer does."""
     topic = FolderTopic(new_folder(spark, "topic"))

@@ -36,7 +36,7 @@ def stream_processor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic day by day into counts and flags, restarting the job between days."""
     work = new_folder(spark, "processor")
     topic = FolderTopic(f"{work}/topic")
-    for _ in replay.deliveries(recorded_topic(data_dir).read(spark), replay.arrival_day(), topic.path):
+    for _ in replay.deliveries(recorded_topic(data_dir).read(spark), replay.daily(), topic.path):
         with StreamGroup(spark, f"{work}/progress") as streams:
             processor.process_topic(streams, topic, f"{work}/counts", f"{work}/flags")
     counts = files.read_folder(spark, f"{work}/counts", schemas.WINDOW_COUNT).withColumn("dataset", F.lit("counts"))
@@ -136,5 +136,5 @@ def _drained_view(
 def _daily_streams(rows: DataFrame, work: str) -> Iterator[DataFrame]:
     """Deliver one more day of arrivals before each step, and yield the stream that receives them."""
     inbox = f"{work}/inbox"
-    for _ in replay.deliveries(rows, replay.arrival_day(), inbox):
+    for _ in replay.deliveries(rows, replay.daily(), inbox):
         yield files.stream_folder(rows.sparkSession, inbox, rows.schema.toDDL())

@@ -1,25 +1,31 @@
-"""Named queries that audit the data on its way in."""
+"""Named queries that audit the data at each stage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changestream.operators import quality
-from changestream.plans.inputs import events, timed_events
+from changestream.operators import feed_audit, quality, store_audit, topic_audit
+from changestream.plans.inputs import archived_counts, events, timed_events
 from changestream.sources.tables import read_table
 
 
 def feed_connection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each feed connection for silences, bad payloads and events sent again."""
-    return quality.connection_audit(read_table(spark, data_dir, "feed_lines"))
+    return feed_audit.connection_audit(read_table(spark, data_dir, "feed_lines"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of offsets missing from each topic partition, to show where messages were lost."""
-    return quality.offset_gaps(read_table(spark, data_dir, "topic_messages"))
+    return topic_audit.offset_gaps(read_table(spark, data_dir, "topic_messages"))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each partition's hourly traffic and lag, to spot one that is overloaded or falling behind."""
+    return topic_audit.partition_load(read_table(spark, data_dir, "topic_messages"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and JSON types the topic really carries each day, declared or not."""
-    return quality.field_drift(read_table(spark, data_dir, "topic_messages"))
+    return topic_audit.field_drift(read_table(spark, data_dir, "topic_messages"))
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +42,18 @@ def epoch_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many events and burst flags each allowed lateness would lose at worst."""
     return quality.lateness_losses(timed_events(spark, data_dir))
+
+
+def store_scan_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the broken replies and the empty and repeated rows in the scans of both stores."""
+    raw, counts = (
+        store_audit.scan_health(read_table(spark, data_dir, table)).select(F.lit(store).alias("store"), "*")
+        for store, table in (("raw", "raw_store_scans"), ("counts", "counts_store_scans"))
+    )
+    return raw.unionByName(counts)
+
+
+def counts_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the counts store with the archive day by day, to explain why dashboard and reports differ."""
+    replies = read_table(spark, data_dir, "counts_store_scans")
+    return store_audit.reconcile_counts(archived_counts(spark, data_dir), replies)

@@ -6,6 +6,7 @@ from changestream.jobs import counts_archive, warehouse
 from changestream.operators import history, reports
 from changestream.plans.ingest.queries import labels_csv_load
 from changestream.plans.inputs import archived_counts, events, labels, scratch_database
+from changestream.sources import files
 from changestream.sources.tables import stream_table, table_path
 from changestream.streaming.end_to_end import feed_to_report
 from changestream.workspace import new_folder
@@ -21,8 +22,9 @@ def warehouse_top_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the archived burst flags as an external table and list its twenty newest."""
     archive = table_path(data_dir, "archived_anomalies")
-    table = warehouse.expose_flags(scratch_database(spark), archive, flat_copy=new_folder(spark, "flags"))
-    return reports.recent_anomalies(table)
+    # A table's location is a folder, so only a lone file has to be copied.
+    copy = new_folder(spark, "flags") if files.is_file(spark, archive) else None
+    return reports.recent_anomalies(warehouse.expose_flags(scratch_database(spark), archive, flat_copy=copy))
 
 
 def enriched_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,3 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table as one backlog, so that none of its rows is late."""
     return files.stream_folder(spark, table_path(data_dir, name), schemas.TABLES[name])
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make the tables that the folder has available to ``spark.sql`` under their names, and return those."""
+    present = [name for name in schemas.TABLES if files.exists(spark, table_path(data_dir, name))]
+    for name in present:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return present

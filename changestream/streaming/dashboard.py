@@ -42,7 +42,7 @@ class Dashboard:
     ) -> None:
         """Feed the stores from ``topic``, refreshing on a timer and once more when the streams end."""
         ingest.archive_topic(streams, topic, self.raw, self.rejects_folder)
-        processor.upsert_counts(streams, processor.topic_events(streams, topic), self.counts, rules)
+        processor.upsert_counts(streams, processor.topic_events(streams, topic, rules), self.counts, rules)
         while not streams.wait(refresh_seconds):
             self.refresh()
         self.refresh()

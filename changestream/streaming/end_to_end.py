@@ -27,5 +27,5 @@ def feed_to_report(
     with StreamGroup(database.spark, f"{folder}/progress") as streams:
         ingest.publish_feed(streams, lines, topic, f"{folder}/rejects")
         streams.settle()
-        processor.count_namespaces(streams, processor.topic_events(streams, topic), counts_folder, rules)
+        processor.count_namespaces(streams, processor.topic_events(streams, topic, rules), counts_folder, rules)
     return warehouse.save_activity_report(database, warehouse.expose_counts(database, counts_folder), labels)

@@ -24,9 +24,16 @@ LARGE_STATE = {
 # For update mode, where a batch without new rows has nothing to emit.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# On a local disk the default manager starts a shell process for every rename, which is atomic there anyway.
-_LOCAL_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+# Each query runs in a copy of the session. Given a class loader of its own, it would compile its plan anew.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
+# On a mounted disk the default manager starts a shell process for every rename, which is atomic there
+# anyway, and Hadoop already keeps a checksum beside each file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 Settings = Mapping[str, str] | None
@@ -136,7 +143,7 @@ class StreamGroup:
         writer = writer.option("checkpointLocation", self.progress_folder(name))
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        local = _LOCAL_CHECKPOINT if files.is_local(self.spark, self.checkpoint) else {}
+        mounted = _MOUNTED_CHECKPOINT if files.is_local(self.spark, self.checkpoint) else {}
         # A query copies the session's settings when it starts.
-        with default_settings(self.spark, {**local, **(settings or {})}):
+        with default_settings(self.spark, {**_SHARED_CODE, **mounted, **(settings or {})}):
             self._queries.append(writer.start())

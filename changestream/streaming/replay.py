@@ -11,7 +11,7 @@ from changestream.sources import files
 _DELIVERY = "delivery"
 
 
-def arrival_day() -> Column:
+def daily() -> Column:
     """Number the deliveries by the UTC day of ``arrived_at``."""
     return floor_div(F.unix_millis("arrived_at"), DAY)
 
