@@ -1,17 +1,21 @@
 """Grouping users into behaviour types."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestream.models.linear import with_vector
 from changestream.operators import users
-from changestream.workspace import cached, materialize
+from changestream.workspace import materialize
 
 _FEATURES = ("log_events", "log_peak", "page_ratio")
+_STANDARDISED = tuple(f"standard_{name}" for name in _FEATURES)
 
+# The grid on which users are merged for training has this many cells per standard deviation.
+_CELLS_PER_DEVIATION = 10
 
-def behaviour_clusters(events: DataFrame, clusters: int = 5, min_events: int = 5, seed: int = 1) -> DataFrame:
+
+def behaviour_clusters(events: DataFrame, clusters: int = 5, min_events: int = 5, starts: int = 4) -> DataFrame:
     """Put each user into a ``cluster`` by k-means on standardised volume, burstiness and spread over pages.
 
     Clusters are numbered from the least to the most active.
@@ -31,15 +35,24 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, min_events: int = 5
     if population == 0:
         return described.withColumn("cluster", F.lit(0))
 
-    standardised = {
-        f"standard_{name}": (F.col(name) - mean) / (deviation or 1.0)
-        for name, (mean, deviation) in zip(_FEATURES, moments)
-    }
-    points = with_vector(described.withColumns(standardised), list(standardised))
-    with cached(points.select("features")) as training:
-        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02).fit(training)
+    scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(_FEATURES, moments)]
+    points = described.withColumns(dict(zip(_STANDARDISED, scaled)))
+    model = _best_model(points, clusters, starts)
 
     volumes = [centre[0] for centre in model.clusterCenters()]
     by_volume = sorted(range(len(volumes)), key=volumes.__getitem__)
     cluster = (F.array_position(F.lit(by_volume), F.col("prediction")) - 1).cast("int")
-    return model.transform(points).select("user", *_FEATURES, cluster.alias("cluster"))
+    return model.transform(with_vector(points, _STANDARDISED)).select("user", *_FEATURES, cluster.alias("cluster"))
+
+
+def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    """The tightest of several fits, as one alone often ends in a poor local optimum.
+
+    They run on the weighted means of the cells of a fine grid, so their cost does not grow with the users.
+    """
+    cells = points.groupBy(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in _STANDARDISED)).agg(
+        F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in _STANDARDISED)
+    )
+    training = materialize(with_vector(cells, _STANDARDISED).select("features", "weight"))
+    fits = (KMeans(k=clusters, weightCol="weight", seed=seed, tol=0.02).fit(training) for seed in range(starts))
+    return min(fits, key=lambda model: model.summary.trainingCost)

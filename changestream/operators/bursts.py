@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changestream.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, floor_to, to_time
+from changestream.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, to_time
 from changestream.functions.events import is_bot
 from changestream.functions.numbers import each_of, total
 from changestream.operators.counts import BURST_THRESHOLD, minute_counts

@@ -13,7 +13,7 @@ def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of edits per user and minute, to judge the burst threshold."""
+    """Estimate the distribution of edits per user and minute, to assess the burst threshold."""
     return estimates.rate_quantiles(timed_events(spark, data_dir, "user"))
 
 
