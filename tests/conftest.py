@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from changestream import schemas
+from changestream.operators import skew
 from changestream.session import build_session
+from tests.builders import add_file, frame
+from tests.odd_tables import LABELS, write_odd_tables
+from tests.stream_job import StreamJob
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +36,48 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(sample_data) -> Path:
+    """A realistic data folder of 20,000 events."""
+    return sample_data / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> Path:
+    """A data folder full of awkward rows."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> Path:
+    """A data folder without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in schemas.TABLES.items():
+        add_file(folder / f"{name}.parquet", schema, [])
+    return folder
+
+
+@pytest.fixture(params=["sample_tables", "odd_tables"])
+def data_dir(request) -> Path:
+    """Run a test once on realistic rows and once on awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def labels(spark):
+    """A lookup that knows namespace 0 as ``Main`` and 1 as ``Talk``."""
+    return frame(spark, schemas.LABEL, LABELS)
+
+
+@pytest.fixture
+def tiny_parts(monkeypatch):
+    """Make keys of a few rows count as heavy, so that small inputs take the paths meant for huge ones."""
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 20)
+
+
+@pytest.fixture
+def job(spark, tmp_path) -> StreamJob:
+    """New folders for a streaming job."""
+    return StreamJob(spark, tmp_path)
