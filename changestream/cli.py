@@ -20,10 +20,10 @@ from changestream.sources import files
 from changestream.sources.catalog import Database
 from changestream.sources.feed import CAPTURE_FORMATS, stream_feed
 from changestream.sources.labels import read_labels
-from changestream.sources.stores import RawStore
+from changestream.sources.stores import RawStore, counts_store
 from changestream.sources.tables import register_views
 from changestream.sources.topic import Topic, open_topic
-from changestream.streaming import ingest, late_data, processor, views
+from changestream.streaming import followups, ingest, late_data, processor, views
 from changestream.streaming.dashboard import REFRESH_SECONDS, Dashboard
 from changestream.streaming.end_to_end import feed_to_report
 from changestream.streaming.group import StreamGroup
@@ -34,7 +34,7 @@ _FOLDER_VIEWS = {
     "distinct-events": views.deduplicate,
     "sessions": views.cut_sessions,
     "hourly-peaks": views.roll_up_hours,
-    "followups": views.match_followups,
+    "followups": followups.match_followups,
     "top-pages": views.rank_pages,
     "active-users": views.count_active_users,
     "late-data": late_data.count_with_ledger,
@@ -169,6 +169,16 @@ def archive(spark: SparkSession, args: Arguments) -> None:
         ingest.archive_topic(streams, _topic(args), RawStore(spark, args.store), args.rejects)
 
 
+@_command(*_CONSUMER, "--counts", "--output", *_WINDOWS)
+def upsert_counts(spark: SparkSession, args: Arguments) -> None:
+    """Stream final counts into a counts store, started from the archived counts if it is new."""
+    store = counts_store(spark, args.output)
+    counts_archive.seed_store(store, warehouse.read_aggregate(spark, args.counts))
+    with _streams(spark, args) as streams:
+        events = processor.topic_events(streams, _topic(args), _rules(args))
+        processor.upsert_counts(streams, events, store, _rules(args))
+
+
 @_command(*_CONSUMER, "--output", *_WINDOWS, "--refresh-seconds")
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Feed both stores from the topic and refresh the dashboard's datasets."""
@@ -263,6 +273,12 @@ def load_store(spark: SparkSession, args: Arguments) -> None:
     raw_store.bulk_load(RawStore(spark, args.store), _events(spark, args))
 
 
+@_command("--events", "--output")
+def export_documents(spark: SparkSession, args: Arguments) -> None:
+    """Write stored events as the row documents of a wide-column store."""
+    raw_store.export_documents(_events(spark, args), args.output)
+
+
 @_command("--scans", "--store")
 def restore_store(spark: SparkSession, args: Arguments) -> None:
     """Add the rows of a scan to the raw store."""

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white space character; the last is the ideographic space.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("　") + 1))))
+# Every Unicode white space character. All of them lie in the basic plane.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(1 << 16))))
 
 
 def strip(text: Column) -> Column:

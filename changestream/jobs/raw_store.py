@@ -1,4 +1,4 @@
-"""Loading, restoring, catching up and cleaning the raw store."""
+"""Loading, exporting, restoring, catching up and cleaning the raw store."""
 
 from typing import NamedTuple
 
@@ -30,6 +30,13 @@ def bulk_load(store: RawStore, events: DataFrame) -> None:
     store.load(newest_per_key(records.storable_records(events), ["row_key"], ARRIVAL_ORDER, count_as="writes"))
 
 
+def export_documents(events: DataFrame, folder: str) -> DataFrame:
+    """Write each event to a new folder as one line that a wide-column store accepts, and return the documents."""
+    documents = records.event_records(events).select("arrival_id", "row_key", cells.row_document().alias("document"))
+    documents.select("document").write.text(folder)
+    return documents
+
+
 def restore(store: RawStore, replies: DataFrame) -> None:
     """Add the rows of a scan. They never overwrite a row that came from the topic."""
     store.upsert(cells.scanned_rows(replies))

@@ -16,6 +16,7 @@ from changestream.operators.ranking import newest_per_key
 from changestream.schemas import EVENT_FIELDS
 
 EVENT_FAMILY = "event"
+COUNT_FAMILY = "stats"
 COUNT_CELLS = ("namespace", "change_count", "window_start", "window_end")
 
 _DOCUMENT = "Row ARRAY<STRUCT<key: STRING, Cell: ARRAY<STRUCT<column: STRING, `$`: STRING>>>>"
@@ -76,9 +77,13 @@ def scanned_counts(replies: DataFrame, names: Sequence[str] = COUNT_CELLS) -> Da
     return scanned_rows(replies, names).withColumn("change_count", change_count)
 
 
-def _encoded_column(name: str) -> str:
-    return base64.b64encode(f"{EVENT_FAMILY}:{name}".encode()).decode()
+def _encoded_column(name: str, family: str = EVENT_FAMILY) -> str:
+    return base64.b64encode(f"{family}:{name}".encode()).decode()
 
 
 def _cell_name(column: Column) -> Column:
-    return F.split_part(from_base64(column), F.lit(":"), F.lit(2))
+    """The second token of an encoded column. The usual columns are looked up, which is cheaper than decoding."""
+    usual = {_encoded_column(name): name for name in EVENT_FIELDS}
+    usual |= {_encoded_column(name, COUNT_FAMILY): name for name in COUNT_CELLS}
+    lookup = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))
+    return F.coalesce(lookup[column], F.split_part(from_base64(column), F.lit(":"), F.lit(2)))

@@ -7,9 +7,7 @@ later than that may be dropped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changestream.functions.clock import SECOND, floor_div
 from changestream.functions.events import is_bot, page_order
-from changestream.functions.numbers import each_of
 from changestream.functions.sketches import distinct_estimate
 from changestream.operators.counts import SLIDE, WINDOW
 from changestream.operators.labels import with_display_label
@@ -80,50 +78,6 @@ def hourly_peaks(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return hours.select(F.col("hour.start").alias("hour_start"), "*").drop("hour")
 
 
-def new_page_followups(
-    events: DataFrame, within_seconds: int = 600, lateness: str = LATENESS, spread: int = 2
-) -> DataFrame:
-    """Pair each page creation with the edits that other users make to the page ``within_seconds``.
-
-    The join key holds a time slot beside the page, so a hot page is split over time and an edit meets
-    only the creations near it. Within a slot, edits are salted ``spread`` ways.
-    """
-    reach = within_seconds * SECOND
-    slot = floor_div("timestamp", reach)
-
-    def side(kind: str, name: str) -> DataFrame:
-        return watermarked(events.where(F.col("type") == kind), lateness).select(
-            F.struct(*PAGE).alias(f"{name}_page"),
-            slot.alias(f"{name}_slot"),
-            F.col("arrival_id").alias(f"{name}_arrival_id"),
-            F.col("user").alias(f"{name}_user"),
-            F.col("event_time").alias(f"{name}_at"),
-        )
-
-    creations = (
-        side("new", "new")
-        .withColumn("new_slot", F.explode(F.array("new_slot", F.col("new_slot") + 1)))
-        .withColumn("new_salt", each_of(range(spread)))
-    )
-    edits = side("edit", "edit").withColumn("edit_salt", F.pmod(F.hash("edit_arrival_id"), F.lit(spread)))
-    created, edited = F.col("new_at"), F.col("edit_at")
-    conditions = [
-        *(F.col(f"new_{part}") == F.col(f"edit_{part}") for part in ("page", "slot", "salt")),
-        F.col("new_user") != F.col("edit_user"),
-        edited >= created,
-        edited <= created + F.expr(f"INTERVAL {within_seconds} SECONDS"),
-    ]
-    return creations.join(edits, conditions).select(
-        "new_arrival_id",
-        "edit_arrival_id",
-        "new_page.*",
-        F.col("new_user").alias("creator"),
-        F.col("edit_user").alias("editor"),
-        created.alias("created_at"),
-        (F.unix_millis(edited) - F.unix_millis(created)).alias("delay_ms"),
-    )
-
-
 def page_state(events: DataFrame) -> DataFrame:
     """Every page's totals and latest change. Nothing is ever late, so the state holds a row per page."""
     latest = F.max(F.struct("timestamp", "arrived_at", "arrival_id", "user", "type"))

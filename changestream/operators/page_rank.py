@@ -76,7 +76,7 @@ def _edge_links(edges: DataFrame, nodes: DataFrame, pool_parts: Column) -> DataF
 
 
 def _parts(links: Column) -> Column:
-    return (links / skew.ROWS_PER_PART).cast("int") + 1
+    return (links / skew.SMALLEST_PART).cast("int") + 1
 
 
 def _salt(parts: Column) -> Column:

@@ -1,6 +1,6 @@
 """What happens on pages: conflicts, trends and who follows whom."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.clock import HOUR, MINUTE, floor_div, floor_to
@@ -38,6 +38,32 @@ def followups(events: DataFrame) -> DataFrame:
     return changes.groupBy(F.col("user").alias("source"), "target").agg(F.count("*").alias("weight"))
 
 
+def edits_after_creation(changes: DataFrame, within: int) -> DataFrame:
+    """Pair each page creation with the edits that other users make to the page ``within`` a time.
+
+    Only pairs with a row that is ``fresh`` are returned. The join key holds a time slot beside the page,
+    so a hot page is split over time and an edit meets only the creations near it.
+    """
+    slot = floor_div("timestamp", within)
+
+    def side(kind: str, slots: Column) -> DataFrame:
+        change = F.struct("arrival_id", "user", "timestamp", "fresh").alias(kind)
+        return changes.where(F.col("type") == kind).select(*PAGE, slots.alias("slot"), change)
+
+    near = side("new", F.explode(F.array(slot, slot + 1))).join(side("edit", slot), [*PAGE, "slot"])
+    new, edit = F.col("new"), F.col("edit")
+    delay = edit.timestamp - new.timestamp
+    return near.where(delay.between(0, within) & (new.user != edit.user) & (new.fresh | edit.fresh)).select(
+        new.arrival_id.alias("new_arrival_id"),
+        edit.arrival_id.alias("edit_arrival_id"),
+        *PAGE,
+        new.user.alias("creator"),
+        edit.user.alias("editor"),
+        F.timestamp_millis(new.timestamp).alias("created_at"),
+        delay.alias("delay_ms"),
+    )
+
+
 def trending_pages(events: DataFrame, limit: int = 10) -> DataFrame:
     """Per hour, the pages that gained the most distinct human editors over the hour before."""
     hourly = events.where(~is_bot()).groupBy(*PAGE, floor_to("timestamp", HOUR).alias("hour")).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changestream.functions.text import decimal_integer, utf8_text
+from changestream.functions.text import utf8_text
 from changestream.operators import strict_json
 from changestream.schemas import ARRIVAL_ORDER, EVENT_AS_TEXT, EVENT_FIELDS
 
@@ -64,12 +64,12 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
 
 def key_namespace() -> Column:
     """The namespace inside ``row_key``, or null if it is not an integer."""
-    return decimal_integer(F.substr(F.substring_index("row_key", "_", 1), F.lit(len(KEY_PREFIX) + 1)))
+    return F.regexp_extract("row_key", rf"\A{KEY_PREFIX}(-?[0-9]+)_", 1).try_cast("long")
 
 
 def key_millis() -> Column:
     """The timestamp inside ``row_key``, or null if it is not an integer."""
-    return decimal_integer(F.split_part(F.col("row_key"), F.lit("_"), F.lit(2)))
+    return F.regexp_extract("row_key", r"\A[^_]*_(-?[0-9]+)_", 1).try_cast("long")
 
 
 def merge_outcomes(before: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on window counts and burst flags in the flat layout."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.clock import HOUR, floor_div
@@ -19,7 +19,7 @@ ACTIVITY_COLUMNS = (
 )
 
 
-def report_order() -> list:
+def report_order() -> list[Column]:
     """Newest window first, then highest count, then namespace."""
     return [F.desc("window_start"), F.desc("change_count"), F.asc_nulls_last("namespace")]
 
@@ -59,7 +59,7 @@ def recent_anomalies(flags: DataFrame, limit: int = 20) -> DataFrame:
     return flags.where("anomaly").orderBy(*order).limit(limit)
 
 
-def flag_history() -> list:
+def flag_history() -> list[Column]:
     """The aggregates that sum up a user's flags."""
     return [
         F.max("user_edit_count").alias("peak_edits_per_min"),

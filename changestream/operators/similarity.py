@@ -67,7 +67,7 @@ def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     # Popularity is taken in powers of two and cut further by hash, which splits the largest sets evenly.
     tier = -(F.floor(F.log2("popularity")) * 64 + F.pmod(F.xxhash64("item"), F.lit(64)))
     remaining, size = F.col("remaining"), F.col("size")
-    slice_by = F.when(size > skew.ROWS_PER_PART, tier)
+    slice_by = F.when(size > skew.SMALLEST_PART, tier)
     placed = with_running(shared, ["owner"], [tier, "item"], slice_by, {"remaining": (F.sum, F.lit(1))})
     leading = as_table(placed.where(_reaches(remaining, size, remaining, threshold)).drop("popularity"))
 

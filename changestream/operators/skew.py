@@ -10,33 +10,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is heavy.
-ROWS_PER_PART = 250_000
+# Fewer rows than this are never worth splitting.
+SMALLEST_PART = 25_000
 
-# Enough sampled rows to tell a part's size within about a tenth.
-_SAMPLED_PER_PART = 100
+# A key is heavy once it would fill more than one in this many parts of an average task.
+_PARTS_PER_TASK = 4
 
-# A key that is not among this many largest holds under a thousandth of the rows.
-_MAX_HEAVY_KEYS = 1_000
-_MAX_PARTS = 2_000
+# Enough sampled rows to tell the size of the smallest part within about a tenth.
+_SAMPLED_PER_PART = 100
 
 
 def key_parts(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression over ``keys`` for the number of parts that the key should be split into; mostly 1."""
     digest = F.hash(*keys)
-    fraction = min(_SAMPLED_PER_PART / ROWS_PER_PART, 1.0)
-    sizes = rows.select(digest.alias("digest")).sample(fraction, seed=0).groupBy("digest").agg(
-        (F.count("*") / (fraction * ROWS_PER_PART)).alias("parts")
-    )
-    heavy = sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(_MAX_HEAVY_KEYS)
-    if not heavy:
+    parts = _parts_of_heavy(rows.select(digest.alias("digest")))
+    if not parts:
         return F.lit(1)
-    digests = [key.digest for key in heavy]
-    parts = [min(math.ceil(key.parts), _MAX_PARTS) for key in heavy]
-    return F.when(digest.isin(digests), F.map_from_arrays(F.lit(digests), F.lit(parts))[digest]).otherwise(1)
+    lookup = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    return F.when(digest.isin(*parts), lookup[digest]).otherwise(1)
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that fit one task, and the rows of those that do not."""
     is_heavy = key_parts(rows, keys) > 1
     return rows.where(~is_heavy), rows.where(is_heavy)
+
+
+def _parts_of_heavy(digests: DataFrame) -> dict[int, int]:
+    """The parts of each heavy digest. There cannot be more of those than there are parts in all tasks."""
+    all_parts = _PARTS_PER_TASK * int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(_SAMPLED_PER_PART / SMALLEST_PART, 1.0)
+    counted = digests.sample(fraction, seed=0).rollup("digest").count()
+    sizes = dict(counted.orderBy(F.desc("count")).take(all_parts + 1))
+    part_size = max(sizes.pop(None, 0) / all_parts, SMALLEST_PART * fraction)
+    return {digest: math.ceil(size / part_size) for digest, size in sizes.items() if size > part_size}

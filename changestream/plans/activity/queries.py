@@ -18,9 +18,9 @@ def user_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which namespaces were busiest in each window, labelled, ranked and numbered in report order."""
+    """Tell which namespaces were busiest in each window, labelled, ranked and in report order."""
     windows = materialize(counts.namespace_counts(timed_events(spark, data_dir)))
-    return reports.busiest_namespaces(windows, labels(spark, data_dir))
+    return reports.busiest_namespaces(windows, labels(spark, data_dir)).orderBy("report_position")
 
 
 def namespace_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from changestream.plans.inputs import archived_counts, event_stream, events, lab
 from changestream.sources import files
 from changestream.sources.stores import counts_store
 from changestream.sources.topic import FolderTopic
-from changestream.streaming import late_data, processor, replay, views
+from changestream.streaming import followups, late_data, processor, replay, views
 from changestream.streaming.group import Output, StreamGroup
 from changestream.workspace import new_folder
 
@@ -108,7 +108,7 @@ def stream_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match page creations with the edits that other users make to them within ten minutes."""
-    return _drained_view(spark, data_dir, views.match_followups)
+    return _drained_view(spark, data_dir, followups.match_followups)
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,7 @@ def event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the events as the JSON documents that a wide-column store accepts, one per line."""
-    keyed = records.event_records(events(spark, data_dir))
-    documents = keyed.select("arrival_id", "row_key", cells.row_document().alias("document"))
-    documents.select("document").write.text(new_folder(spark, "documents"))
-    return documents
+    return raw_store.export_documents(events(spark, data_dir), new_folder(spark, "documents"))
 
 
 def cells_to_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Both take and give messages with the columns of :data:`changestream.schemas.MESS
 always resumes where it stopped.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -16,6 +17,9 @@ from changestream.sources import files
 
 _KAFKA_SCHEME = "kafka://"
 
+_FILE = "_metadata.file_path"
+_WRITTEN_AT = "_metadata.file_modification_time"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -32,11 +36,13 @@ class FolderTopic:
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Subscribe on behalf of the consumer that keeps its progress in ``checkpoint``."""
         messages = files.stream_folder(spark, self.path, schemas.MESSAGE, self.batch_bytes)
-        skip_until = int(files.remember(spark, f"{checkpoint}/subscribed-at", lambda: self._start(spark)))
-        if not skip_until:
+        saved = files.remember(spark, f"{checkpoint}/subscribed-at", lambda: json.dumps(self._backlog_end(spark)))
+        end = json.loads(saved)
+        if end is None:
             return messages
         # Spark applies this filter to the file list, so skipped files are never opened.
-        return messages.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(skip_until)))
+        written, last = F.col(_WRITTEN_AT), F.timestamp_micros(F.lit(end["micros"]))
+        return messages.where((written >= last) & ~F.col(_FILE).isin(end["files"]))
 
     def create(self, spark: SparkSession) -> None:
         """Make the topic readable before its first message."""
@@ -46,12 +52,17 @@ class FolderTopic:
         """Add messages. Publishing the same ``batch`` again adds nothing."""
         files.append_once(messages.select(*schemas.ARRIVAL_ORDER, "value"), self.path, batch)
 
-    def _start(self, spark: SparkSession) -> int:
-        """When the last file that a new consumer skips was written, in epoch microseconds; 0 for none."""
+    def _backlog_end(self, spark: SparkSession) -> dict | None:
+        """The last ``files`` that a new consumer skips, if any, and their time in ``micros``.
+
+        They are named because a coarse clock may give the same time to files that come later.
+        """
         if not self.from_latest:
-            return 0
-        written = self.read(spark).select(F.unix_micros("_metadata.file_modification_time").alias("at"))
-        return written.agg(F.max("at")).first()[0] or 0
+            return None
+        written = self.read(spark).select(F.unix_micros(_WRITTEN_AT).alias("micros"), _FILE).distinct()
+        ticks = written.groupBy("micros").agg(F.collect_list("file_path").alias("files"))
+        last = ticks.orderBy(F.desc("micros")).first()
+        return None if last is None else last.asDict()
 
 
 @dataclass(frozen=True)

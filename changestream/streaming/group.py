@@ -14,9 +14,10 @@ from changestream.sources import files
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# For state that grows with users, pages or events: keep it off the heap and upload only its changes.
+# For state that grows with users, pages or events: keep it on disk, cap its memory, and upload only changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }

@@ -46,12 +46,6 @@ def roll_up_hours(streams: StreamGroup, events: DataFrame, folder: str, lateness
     return streams.to_parquet("hours", live.hourly_peaks(timed(events), lateness), folder)
 
 
-def match_followups(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
-    """Append each pair of a page creation and a prompt edit by someone else."""
-    pairs = live.new_page_followups(timed(events, "user", "namespace", "title"), lateness=lateness)
-    return streams.to_parquet("followups", pairs, folder, LARGE_STATE)
-
-
 def rank_pages(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append the most changed pages of every closed ten minutes."""
     counts = live.page_counts(timed(events, "title"), lateness=lateness)

@@ -74,7 +74,7 @@ def labels(spark):
 @pytest.fixture
 def tiny_parts(monkeypatch):
     """Make keys of a few rows count as heavy, so that small inputs take the paths meant for huge ones."""
-    monkeypatch.setattr(skew, "ROWS_PER_PART", 20)
+    monkeypatch.setattr(skew, "SMALLEST_PART", 20)
 
 
 @pytest.fixture

@@ -5,12 +5,14 @@ Every name and every corrupted payload here is made up for the tests.
 
 import json
 import random
+import unicodedata
 from pathlib import Path
 
 from changestream import schemas
 from tests.builders import DAY, HOUR, T0_MILLIS, add_file, at, flag, millis, scan_body
 
-USERS = ["ann", "Ann", " ann", "zoë", "zoë", "Ａ", "\U0001f642", "", None, *["TidyBot"] * 5]
+TWINS = ["ann", "Ann", " ann", *(unicodedata.normalize(form, "zoë") for form in ("NFC", "NFD"))]
+USERS = [*TWINS, "\N{FULLWIDTH DIGIT ONE}", "\N{SLIGHTLY SMILING FACE}", "", None, *["TidyBot"] * 5]
 TITLES = ["Alpha", "Alpha", "alpha", 'Say "hi" \\ bye', "x" * 200, "Жук", "0:Alpha", "", None]
 NAMESPACES = [0, 0, 0, 1, 10, -1, None]
 LABELS = [(0, "Main", ' a, "b" \\ ', "content"), (1, "Talk", "", None), (7, "Unused", None, "content")]

@@ -83,6 +83,8 @@ def test_consumers_of_replayed_events(run, written):
     assert rows_of(written("counts", "window_start", "change_count")) == [(0, 6)]
     run("flag-bursts --topic @topic --flags @flags --window '3 seconds' --threshold 2 --checkpoint @flagger")
     assert_rows(written("flags", "window_start", "user_edit_count"), [(30, 3), (33, 3)])
+    run("upsert-counts --topic @topic --counts @counts --output @keyed --checkpoint @upserter")
+    assert_rows(written("keyed", "change_count", "origin"), [(6, "archive"), (6, "stream")])
     assert "total_events" in run("dashboard --topic @topic --output @board --checkpoint @refresher")
 
 
@@ -99,6 +101,12 @@ def test_the_life_of_a_raw_store(run, written, tmp_path):
     assert rows_of(written("range", "user")) == [("ben",)]
 
 
+def test_events_are_exported_as_one_document_per_line(run, tmp_path):
+    run("export-documents --events @events --output @documents")
+    lines = [line for part in (tmp_path / "documents").glob("part-*") for line in part.read_text().splitlines()]
+    assert [len(json.loads(line)["Row"][0]["Cell"]) for line in lines] == [7] * len(CHANGES)
+
+
 def test_views_of_a_folder_of_events(spark, run, written, tmp_path):
     run("stream-view distinct-events --events @events --output @distinct --checkpoint @views")
     assert written("distinct", "user").count() == len(CHANGES)

@@ -63,7 +63,7 @@ def test_only_keys_above_a_part_are_heavy(rows, tiny_parts):
     assert_rows(light.groupBy("key").count(), [("small", 2), ("single", 1), (None, 20)])
 
 
-def test_a_key_with_a_third_of_many_rows_is_found_from_a_sample(spark):
-    many = spark.range(12 * skew.ROWS_PER_PART).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+def test_a_key_with_a_third_of_the_rows_gets_a_third_of_the_32_parts(spark):
+    many = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     parts = dict(rows_of(many.select(F.isnull("key"), skew.key_parts(many, ["key"])).distinct()))
-    assert parts[False] == 1 and parts[True] in (4, 5)
+    assert parts == {False: 1, True: 11}

@@ -1,5 +1,7 @@
 """Moving events from the feed to the topic and on to storage. Corrupted lines are made up for the tests."""
 
+import os
+
 import pytest
 
 from changestream import schemas
@@ -54,13 +56,18 @@ def test_the_publisher_neither_loses_nor_repeats_a_line_after_a_crash(spark, job
     assert_rows(files.read_folder(spark, job.rejects, schemas.FEED_REJECT).select("line_id"), [(1,), (11,)])
 
 
-def test_only_a_new_consumer_skips_the_backlog(job):
+@pytest.mark.parametrize("clock_step", [1, 0])
+def test_only_a_new_consumer_skips_the_backlog(job, clock_step):
     topic = FolderTopic(str(job.inbox), from_latest=True)
-    for offset, value in enumerate([b"before", b"after", b"\xff"]):
-        add_file(job.inbox, schemas.MESSAGE, published([value], offset))
-        with job.streams() as streams:
-            consumed = ingest.tail_topic(streams, topic, job.output)
-    assert_rows(consumed.read().select("msg_offset", "message"), [(1, "after"), (2, None)])
+    for offset, value in enumerate([b"long before", b"before", b"after", b"\xff"]):
+        batch = job.inbox / f"batch {offset}"
+        add_file(batch, schemas.MESSAGE, published([value], offset))
+        written = at(offset * clock_step).timestamp()
+        os.utime(next(batch.iterdir()), (written, written))
+        if offset > 0:
+            with job.streams() as streams:
+                consumed = ingest.tail_topic(streams, topic, job.output)
+    assert_rows(consumed.read().select("msg_offset", "message"), [(2, "after"), (3, None)])
 
 
 def test_the_last_arrival_wins_in_the_archive_whichever_batch_brings_it(spark, job):

@@ -1,6 +1,6 @@
 """Every stateful view keeps its state, and repeats no row, when it crashes between deliveries."""
 
-from changestream.streaming import views
+from changestream.streaming import followups, views
 from tests.builders import DAY, HOUR, assert_rows, change, rows_of
 
 
@@ -30,10 +30,20 @@ def test_an_edit_finds_its_creation_whichever_arrives_first(job):
         [change(300, type="new"), change(320)],
         [change(900, user="just in time"), change(900.001, user="too slow")],
     ]
-    output = job.restart_for_each(deliveries, views.match_followups, job.output)
+    output = job.restart_for_each(deliveries, followups.match_followups, job.output)
     assert_rows(output.read().select("editor", "delay_ms"), [("early", 10_000), ("just in time", 600_000)])
 
 
+def test_rows_are_forgotten_once_no_timely_partner_can_come(job):
+    def creation_and_edit(title, created):
+        return change(created, type="new", title=title), change(created + 600, user="ben", title=title)
+
+    creations, edits = zip(creation_and_edit("Forgotten", -0.001), creation_and_edit("Remembered", 0))
+    deliveries = [[*creations, change(660)], list(edits), []]
+    output = job.restart_for_each(deliveries, followups.match_followups, job.output)
+    assert rows_of(output.read(), "title") == [("Remembered",)]
+
+
 def test_top_pages_are_published_once_their_window_has_closed(job):
     deliveries = [[change(title=title) for title in "fedcba"], [change(599, title="f"), change(660)], []]
     output = job.restart_for_each(deliveries, views.rank_pages, job.output)
