@@ -4,6 +4,9 @@
 later than that may be dropped.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +28,23 @@ def watermarked(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return events.withWatermark("event_time", lateness)
 
 
-def first_deliveries(events: DataFrame, lateness: str = LONG_LATENESS) -> DataFrame:
-    """Each distinct event, in the batch that first brings it. Run it in update mode.
+def first_deliveries(events: DataFrame, memory: str = LONG_LATENESS) -> DataFrame:
+    """Each distinct event once. It is remembered for ``memory`` from its arrival, whatever time it claims.
 
-    Streaming ``dropDuplicates`` shuffles every copy to one task. An aggregate merges copies before
-    the shuffle, and an event is new exactly when its first batch is also its latest.
+    Spark shuffles all copies of an event to one task, so they are first thinned out where they are read.
     """
-    stamped = watermarked(events, lateness).withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy("event_time", *EVENT_FIELDS).agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    return seen.where("is_new").select(*EVENT_FIELDS)
+    fields = list(EVENT_FIELDS)
+
+    # Nested, so that it is shipped by value and executors need no copy of this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(fields, use_threads=False)
+            distinct = copies.aggregate([("arrived_at", "max")]).select([*fields, "arrived_at_max"])
+            yield from distinct.rename_columns(batch.schema.names).to_batches()
+
+    deliveries = events.select(*fields, "arrived_at")
+    thinned = deliveries.mapInArrow(thin_out, deliveries.schema)
+    return thinned.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(fields).drop("arrived_at")
 
 
 def user_sessions(events: DataFrame, gap: str = "30 minutes", lateness: str = LATENESS) -> DataFrame:

@@ -1,8 +1,6 @@
-"""Building a session, and borrowing settings on one that belongs to the caller."""
+"""Building a session."""
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +12,6 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_BORROWING = threading.RLock()
-
 
 def build_session(app_name: str = "changestream", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one whose master and sizing are left to ``spark-submit``."""
@@ -24,20 +20,3 @@ def build_session(app_name: str = "changestream", settings: Mapping[str, str] |
         return active
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session has not set itself.
-
-    Blocks take turns, so jobs started from different threads do not pick up each other's settings.
-    """
-    with _BORROWING:
-        borrowed = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in borrowed:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in borrowed:
-                spark.conf.unset(key)

@@ -3,41 +3,14 @@
 import math
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from changestream.session import default_settings
 from changestream.sources import files
-
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# For state that grows with users, pages or events: keep it on disk, cap its memory, and upload only changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# For update mode, where a batch without new rows has nothing to emit.
-NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-# Each query runs in a copy of the session. Given a class loader of its own, it would compile its plan anew.
-_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
-
-# On a mounted disk the default manager starts a shell process for every rename, which is atomic there
-# anyway, and Hadoop already keeps a checksum beside each file.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-Settings = Mapping[str, str] | None
+from changestream.streaming.tuning import Tuning, tuned
 
 
 @dataclass(frozen=True)
@@ -85,14 +58,14 @@ class StreamGroup:
         token = files.remember(self.spark, f"{self.progress_folder(name)}/token", lambda: uuid.uuid4().hex[:12])
         return f"{token}-{number:010d}"
 
-    def to_parquet(self, name: str, rows: DataFrame, folder: str, settings: Settings = None) -> Output:
+    def to_parquet(self, name: str, rows: DataFrame, folder: str, tuning: Tuning = Tuning.NONE) -> Output:
         """Append each final row to a Parquet folder exactly once."""
-        self._start(name, rows.writeStream.format("parquet").option("path", folder), settings)
+        self._start(name, rows.writeStream.format("parquet").option("path", folder), tuning)
         return Output(rows, folder)
 
-    def to_console(self, name: str, rows: DataFrame, truncate: bool = False, settings: Settings = None) -> None:
+    def to_console(self, name: str, rows: DataFrame, truncate: bool = False, tuning: Tuning = Tuning.NONE) -> None:
         """Print the first rows of each batch."""
-        self._start(name, rows.writeStream.format("console").option("truncate", truncate), settings)
+        self._start(name, rows.writeStream.format("console").option("truncate", truncate), tuning)
 
     def for_each_batch(
         self,
@@ -100,28 +73,22 @@ class StreamGroup:
         rows: DataFrame,
         handle: Callable[[DataFrame, int], object],
         mode: str = "append",
-        settings: Settings = None,
+        tuning: Tuning = Tuning.NONE,
     ) -> None:
         """Pass each batch and its number to ``handle``, which may get the last one again after a failure."""
-        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle), settings)
+        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle), tuning)
 
     def append_batches(
-        self,
-        name: str,
-        rows: DataFrame,
-        folder: str,
-        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        mode: str = "append",
-        settings: Settings = None,
+        self, name: str, rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame], tuning: Tuning
     ) -> Output:
-        """Like :meth:`to_parquet`, for update mode or a ``finish`` step that only a batch supports."""
+        """Like :meth:`to_parquet`, with a ``finish`` step that only a batch supports."""
 
         def append(batch: DataFrame, number: int) -> None:
             if not files.append_once(finish(batch), folder, self.batch_name(name, number)):
                 # A retried batch must still be computed, or its state is not saved.
                 batch.write.format("noop").mode("append").save()
 
-        self.for_each_batch(name, rows, append, mode, settings)
+        self.for_each_batch(name, rows, append, tuning=tuning)
         return Output(finish(rows), folder)
 
     def settle(self) -> None:
@@ -140,11 +107,9 @@ class StreamGroup:
             running = [query for query in running if not query.awaitTermination(0.1)]
         return not running
 
-    def _start(self, name: str, writer: DataStreamWriter, settings: Settings) -> None:
+    def _start(self, name: str, writer: DataStreamWriter, tuning: Tuning) -> None:
         writer = writer.option("checkpointLocation", self.progress_folder(name))
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        mounted = _MOUNTED_CHECKPOINT if files.is_local(self.spark, self.checkpoint) else {}
-        # A query copies the session's settings when it starts.
-        with default_settings(self.spark, {**_SHARED_CODE, **mounted, **(settings or {})}):
+        with tuned(self.spark, tuning, self.checkpoint):
             self._queries.append(writer.start())

@@ -10,6 +10,7 @@ from changestream.operators import counts, live
 from changestream.operators.messages import timed
 from changestream.sources import files
 from changestream.streaming.group import StreamGroup
+from changestream.streaming.tuning import Tuning
 from changestream.workspace import cached
 
 LEDGER = f"{schemas.WINDOW_COUNT}, dropped_count BIGINT"
@@ -50,7 +51,8 @@ def count_with_ledger(
             files.append_once(entries, folder, streams.batch_name(_QUERY, number))
             clock.advance(number, tallies.agg(F.max("latest")).first()[0])
 
-    streams.for_each_batch(_QUERY, closed.unionByName(passing, allowMissingColumns=True), record)
+    both = closed.unionByName(passing, allowMissingColumns=True)
+    streams.for_each_batch(_QUERY, both, record, tuning=Tuning.SMALL_STATE)
 
 
 def ledger_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from changestream.operators.messages import parse_events, timed
 from changestream.sources import files
 from changestream.sources.topic import Topic
 from changestream.sources.versioned import KeyedTable
-from changestream.streaming.group import LARGE_STATE, Output, StreamGroup
+from changestream.streaming.group import Output, StreamGroup
+from changestream.streaming.tuning import Tuning
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ def count_namespaces(
     """Append each closed window's counts to a Parquet folder, and with ``console`` print them too."""
     final = rules.namespace_counts(events)
     if console:
-        streams.to_console("counts-console", final)
-    return streams.to_parquet("counts", final, folder)
+        streams.to_console("counts-console", final, tuning=Tuning.SMALL_STATE)
+    return streams.to_parquet("counts", final, folder, Tuning.SMALL_STATE)
 
 
 def flag_bursts(
@@ -61,8 +62,8 @@ def flag_bursts(
     """Append each closed window's burst flags to a Parquet folder, and with ``console`` print them too."""
     final = rules.burst_flags(events)
     if console:
-        streams.to_console("flags-console", final, truncate=True, settings=LARGE_STATE)
-    return streams.to_parquet("flags", final, folder, LARGE_STATE)
+        streams.to_console("flags-console", final, truncate=True, tuning=Tuning.LARGE_STATE)
+    return streams.to_parquet("flags", final, folder, Tuning.LARGE_STATE)
 
 
 def process_topic(
@@ -82,11 +83,11 @@ def process_topic(
 def upsert_counts(streams: StreamGroup, events: DataFrame, store: KeyedTable, rules: Rules = DEFAULT_RULES) -> None:
     """Write each closed window into the counts store, replacing any count that it held for that window."""
     final = rules.namespace_counts(events).withColumn("origin", F.lit("stream"))
-    streams.for_each_batch("counts-store", final, lambda batch, _: store.upsert(batch))
+    streams.for_each_batch("counts-store", final, lambda batch, _: store.upsert(batch), tuning=Tuning.SMALL_STATE)
 
 
 def alert_on_bursts(streams: StreamGroup, flags_folder: str, folder: str, quiet_millis: int = 10 * MINUTE) -> Output:
     """Follow the output of :func:`flag_bursts` and append alerts, with a quiet period per user, to a log."""
     streams.settle()
     flags = files.stream_folder(streams.spark, flags_folder, schemas.BURST_FLAG)
-    return streams.to_parquet("alerts", alerts.burst_alerts(flags, quiet_millis), folder, LARGE_STATE)
+    return streams.to_parquet("alerts", alerts.burst_alerts(flags, quiet_millis), folder, Tuning.LARGE_STATE)

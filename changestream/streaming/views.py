@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changestream.operators import live
 from changestream.operators.messages import timed
 from changestream.sources.versioned import KeyedTable
-from changestream.streaming.group import LARGE_STATE, NO_IDLE_BATCHES, Output, StreamGroup
-
-# Without this, every event of the busiest user is shuffled to one task before sessions are merged.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+from changestream.streaming.group import Output, StreamGroup
+from changestream.streaming.tuning import Tuning
 
 
 def bot_share_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -29,32 +27,33 @@ def page_state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["title", "namespace"])
 
 
-def deduplicate(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LONG_LATENESS) -> Output:
-    """Append each distinct event once, however many times it is delivered within ``lateness``."""
-    firsts = live.first_deliveries(timed(events), lateness)
-    return streams.append_batches("distinct", firsts, folder, mode="update", settings=LARGE_STATE | NO_IDLE_BATCHES)
+def deduplicate(streams: StreamGroup, events: DataFrame, folder: str, memory: str = live.LONG_LATENESS) -> Output:
+    """Append each distinct event once, however many times it is delivered within ``memory``."""
+    firsts = live.first_deliveries(events.dropna(subset="timestamp"), memory)
+    return streams.to_parquet("distinct", firsts, folder, Tuning.LARGE_STATE | Tuning.NO_IDLE_BATCHES)
 
 
 def cut_sessions(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append each working session of a user once it has ended."""
     sessions = live.user_sessions(timed(events, "user"), lateness=lateness)
-    return streams.to_parquet("sessions", sessions, folder, LARGE_STATE | _MERGE_SESSIONS_EARLY)
+    return streams.to_parquet("sessions", sessions, folder, Tuning.LARGE_STATE | Tuning.EARLY_SESSION_MERGE)
 
 
 def roll_up_hours(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append each namespace's total and busiest minute for every closed hour."""
-    return streams.to_parquet("hours", live.hourly_peaks(timed(events), lateness), folder)
+    return streams.to_parquet("hours", live.hourly_peaks(timed(events), lateness), folder, Tuning.SMALL_STATE)
 
 
 def rank_pages(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append the most changed pages of every closed ten minutes."""
     counts = live.page_counts(timed(events, "title"), lateness=lateness)
-    return streams.append_batches("top-pages", counts, folder, finish=live.top_pages, settings=LARGE_STATE)
+    return streams.append_batches("top-pages", counts, folder, live.top_pages, Tuning.LARGE_STATE)
 
 
 def count_active_users(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append each closed window's events and estimated distinct users per namespace."""
-    return streams.to_parquet("active-users", live.active_users(timed(events), lateness=lateness), folder, LARGE_STATE)
+    windows = live.active_users(timed(events), lateness=lateness)
+    return streams.to_parquet("active-users", windows, folder, Tuning.LARGE_STATE)
 
 
 def track_bot_share(
@@ -62,10 +61,11 @@ def track_bot_share(
 ) -> None:
     """Upsert the hours that each batch changed. Rows hold totals, not increments, so a replay is harmless."""
     shares = live.bot_share(timed(events), labels, lateness)
-    streams.for_each_batch("bot-share", shares, lambda batch, _: table.upsert(batch), "update", NO_IDLE_BATCHES)
+    tuning = Tuning.SMALL_STATE | Tuning.NO_IDLE_BATCHES
+    streams.for_each_batch("bot-share", shares, lambda batch, _: table.upsert(batch), "update", tuning)
 
 
 def track_pages(streams: StreamGroup, events: DataFrame, table: KeyedTable) -> None:
     """Upsert the pages that each batch changed. Rows hold totals, not increments, so a replay is harmless."""
     pages = live.page_state(timed(events, "title"))
-    streams.for_each_batch("pages", pages, lambda batch, _: table.upsert(batch), "update", LARGE_STATE)
+    streams.for_each_batch("pages", pages, lambda batch, _: table.upsert(batch), "update", Tuning.LARGE_STATE)

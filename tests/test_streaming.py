@@ -15,8 +15,8 @@ from changestream.sources.stores import counts_store
 from changestream.streaming import late_data, processor
 from changestream.streaming.dashboard import Dashboard
 from changestream.streaming.end_to_end import feed_to_report
-from changestream.streaming.group import LARGE_STATE
 from tests.builders import DAY, add_file, assert_rows, burst, captured, change, frame, rows_of, window_count
+from tests.stream_job import StreamJob
 
 
 def test_open_windows_survive_restarts_and_closed_ones_never_change(spark, job):
@@ -72,11 +72,18 @@ def test_a_following_job_picks_up_new_events_until_it_is_interrupted(spark, job)
     assert spark.streams.active == []
 
 
-def test_a_job_leaves_the_settings_of_the_session_alone(spark, job):
-    before = spark.conf.getAll
+def test_each_query_is_tuned_without_changing_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 33)
+    before, job = session.conf.getAll, StreamJob(session, tmp_path)
     with job.streams() as streams:
-        streams.to_parquet("copy", job.deliver([change()]), job.output, LARGE_STATE)
-    assert spark.conf.getAll == before
+        processor.process_topic(streams, job.publish([change()]), job.output, job.flags)
+        queries = session.streams.active
+    assert session.conf.getAll == before
+
+    states = [query.lastProgress.stateOperators[0] for query in queries]
+    by_rocksdb = {"rocksdbPutCount" in state.customMetrics: state.numShufflePartitions for state in states}
+    assert by_rocksdb[False] < by_rocksdb[True] == 33
 
 
 def test_a_final_count_replaces_the_stored_one(spark, job):

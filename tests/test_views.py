@@ -11,6 +11,11 @@ def test_a_redelivery_is_dropped_days_later_but_a_correction_is_not(job):
     assert_rows(output.read().select("user", "title"), [(None, "Page"), (None, "Fixed"), ("ann", "Page")])
 
 
+def test_deduplication_keeps_a_new_event_however_old_it_claims_to_be(job):
+    deliveries = [[change(0)], [change(1)], [change(2)], [change(timestamp=5)] * 2]
+    assert job.restart_for_each(deliveries, views.deduplicate, job.output).read().count() == 4
+
+
 def test_a_session_ends_only_at_a_pause_of_over_half_an_hour(job):
     last = 3600.001
     deliveries = [[change(0)], [change(1800, bot="true"), change(last)], [change(last + 31 * 60, user="ben")]]
