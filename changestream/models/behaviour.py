@@ -1,7 +1,7 @@
 """Grouping users into behaviour types."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changestream.models.linear import with_vector
@@ -29,10 +29,8 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, min_events: int = 5
             (F.col("distinct_pages") / F.col("total_events")).alias("page_ratio"),
         )
     )
-    population, *moments = described.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)
-    ).first()
-    if population == 0:
+    moments = described.agg(*map(_moments, _FEATURES)).first()
+    if not any(deviation for _, deviation in moments):
         return described.withColumn("cluster", F.lit(0))
 
     scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(_FEATURES, moments)]
@@ -45,6 +43,11 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, min_events: int = 5
     return model.transform(with_vector(points, _STANDARDISED)).select("user", *_FEATURES, cluster.alias("cluster"))
 
 
+def _moments(feature: str) -> Column:
+    """The mean and the standard deviation, which is null unless the feature really varies."""
+    return F.struct(F.avg(feature), F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)))
+
+
 def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """The tightest of several fits, as one alone often ends in a poor local optimum.
 
