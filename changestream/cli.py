@@ -42,14 +42,26 @@ _FOLDER_VIEWS = {
 
 _RULES = processor.DEFAULT_RULES
 
+
+def _pair(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+_PAIRS = {"action": "append", "default": [], "type": _pair, "metavar": "KEY=VALUE"}
+
 _OPTIONS = {
     "name": {"help": "a query shown by 'list'"},
     "statement": {"help": "Spark SQL over the tables of the data folder"},
     "view": {"choices": list(_FOLDER_VIEWS)},
+    "--conf": {**_PAIRS, "help": "a Spark setting; may be repeated"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--feed": {"required": True, "help": "file or folder of captured feed lines"},
     "--feed-format": {"choices": CAPTURE_FORMATS, "default": "parquet"},
     "--topic": {"required": True, "help": "kafka://host:port/topic, or a folder standing in for a topic"},
+    "--topic-option": {**_PAIRS, "help": "such as maxOffsetsPerTrigger or maxBytesPerTrigger; may be repeated"},
     "--start": {"choices": ("earliest", "latest"), "help": "where a new consumer begins"},
     "--epoch-unit": {"choices": list(MILLIS_PER_EPOCH_UNIT), "default": "ms"},
     "--events": {"required": True, "help": "Parquet of delivered events"},
@@ -78,7 +90,8 @@ _OPTIONS = {
     "--to-key": {"required": True, "help": "last row key, excluded"},
 }
 _STREAM = ("--checkpoint", "--follow")
-_CONSUMER = ("--topic", "--start", *_STREAM)
+_TOPIC = ("--topic", "--topic-option")
+_CONSUMER = (*_TOPIC, "--start", *_STREAM)
 _WINDOWS = ("--window", "--slide", "--lateness", "--threshold", "--epoch-unit")
 _DATABASE = ("--database", "--database-location")
 
@@ -111,18 +124,18 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.statement)
 
 
-@_command("--feed", "--feed-format", "--topic", "--rejects", *_STREAM)
+@_command("--feed", "--feed-format", *_TOPIC, "--rejects", *_STREAM)
 def publish_feed(spark: SparkSession, args: Arguments) -> None:
     """Publish a captured feed to the topic."""
     with _streams(spark, args) as streams:
         lines = stream_feed(spark, args.feed, args.feed_format)
-        ingest.publish_feed(streams, lines, open_topic(args.topic), args.rejects)
+        ingest.publish_feed(streams, lines, _topic(args), args.rejects)
 
 
-@_command("--events", "--topic")
+@_command("--events", *_TOPIC)
 def publish_events(spark: SparkSession, args: Arguments) -> None:
     """Replay stored events onto the topic."""
-    open_topic(args.topic).publish(encode_events(_events(spark, args)), batch=uuid.uuid4().hex)
+    _topic(args).publish(encode_events(_events(spark, args)), batch=uuid.uuid4().hex)
 
 
 @_command(*_CONSUMER, "--output")
@@ -285,10 +298,10 @@ def restore_store(spark: SparkSession, args: Arguments) -> None:
     raw_store.restore(RawStore(spark, args.store), spark.read.schema(schemas.SCAN_REPLY).parquet(args.scans))
 
 
-@_command("--topic", "--store", "--rejects", "--save")
+@_command(*_TOPIC, "--store", "--rejects", "--save")
 def catch_up_store(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge all that is on the topic into the raw store, and count the outcomes."""
-    messages = open_topic(args.topic).read(spark)
+    messages = _topic(args).read(spark)
     merged = raw_store.catch_up(RawStore(spark, args.store), messages, args.rejects, batch=uuid.uuid4().hex)
     return merged.groupBy("outcome").count()
 
@@ -316,8 +329,8 @@ def build_parser() -> argparse.ArgumentParser:
     for handler, options in _COMMANDS:
         purpose = inspect.getdoc(handler)
         command = commands.add_parser(handler.__name__.replace("_", "-"), help=purpose, description=purpose)
-        command.set_defaults(handler=handler, save=None)
-        for option in options:
+        command.set_defaults(handler=handler, save=None, start=None)
+        for option in (*options, "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     return parser
 
@@ -329,7 +342,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
         return
-    result = args.handler(build_session(), args)
+    result = args.handler(build_session(settings=dict(args.conf)), args)
     if result is None:
         return
     if args.save:
@@ -343,7 +356,7 @@ def _streams(spark: SparkSession, args: Arguments) -> StreamGroup:
 
 
 def _topic(args: Arguments) -> Topic:
-    return open_topic(args.topic, None if args.start is None else args.start == "latest")
+    return open_topic(args.topic, None if args.start is None else args.start == "latest", dict(args.topic_option))
 
 
 def _rules(args: Arguments) -> processor.Rules:

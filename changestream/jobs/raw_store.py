@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from changestream.functions.clock import HOUR, to_time
 from changestream.functions.numbers import total
 from changestream.operators import cells, records
-from changestream.operators.ranking import newest_per_key
-from changestream.schemas import ARRIVAL_ORDER
 from changestream.sources import files
 from changestream.sources.stores import RawStore
 from changestream.sources.versioned import Segment
@@ -27,7 +25,7 @@ class CleanUp(NamedTuple):
 
 def bulk_load(store: RawStore, events: DataFrame) -> None:
     """Replace the store with the last record of each key, and the number of ``writes`` that the key got."""
-    store.load(newest_per_key(records.storable_records(events), ["row_key"], ARRIVAL_ORDER, count_as="writes"))
+    store.load(records.storable_records(events).withColumn("writes", F.lit(1)), summed=["writes"])
 
 
 def export_documents(events: DataFrame, folder: str) -> DataFrame:

@@ -118,11 +118,9 @@ def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Stream a Parquet file or folder. Without ``batch_bytes``, all that is waiting forms one batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def stream_folder(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """Stream a Parquet file or folder. Unless the source's ``options`` limit it, all that waits forms one batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).options(**options)
     return reader.parquet(streamable(spark, path))
 
 

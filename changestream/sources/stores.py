@@ -31,9 +31,9 @@ class RawStore(KeyedTable):
         """Insert or replace records."""
         return super().upsert(self._complete(rows))
 
-    def load(self, rows: DataFrame) -> Segment:
-        """Replace the store with records that have distinct keys."""
-        return super().load(self._complete(rows))
+    def load(self, rows: DataFrame, summed: Sequence[str] = ()) -> Segment:
+        """Replace the store with the last record of each key."""
+        return super().load(self._complete(rows), summed)
 
     def read_range(self, start: str, stop: str) -> DataFrame:
         """The rows with ``start <= row_key < stop``, compared as text.

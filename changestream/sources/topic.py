@@ -2,7 +2,7 @@
 
 Both take and give messages with the columns of :data:`changestream.schemas.MESSAGE`. With
 ``from_latest``, a new consumer skips what is already on the topic. A consumer that has a checkpoint
-always resumes where it stopped.
+always resumes where it stopped. ``options`` go to Spark's Kafka connector or file source.
 """
 
 import json
@@ -27,7 +27,7 @@ class FolderTopic:
 
     path: str
     from_latest: bool = False
-    batch_bytes: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages on the topic now."""
@@ -35,7 +35,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Subscribe on behalf of the consumer that keeps its progress in ``checkpoint``."""
-        messages = files.stream_folder(spark, self.path, schemas.MESSAGE, self.batch_bytes)
+        messages = files.stream_folder(spark, self.path, schemas.MESSAGE, **self.options)
         saved = files.remember(spark, f"{checkpoint}/subscribed-at", lambda: json.dumps(self._backlog_end(spark)))
         end = json.loads(saved)
         if end is None:
@@ -67,7 +67,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package, which also defines ``options``."""
+    """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package."""
 
     servers: str
     name: str
@@ -122,15 +122,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("value", F.array(header).alias("headers"))
 
 
-def open_topic(address: str, from_latest: bool | None = None) -> Topic:
+def open_topic(address: str, from_latest: bool | None = None, options: Mapping[str, str] | None = None) -> Topic:
     """Open ``kafka://host:port[,host:port]/name``, or a folder for any other address.
 
     Unless ``from_latest`` says otherwise, Kafka is read from its end and a folder from its beginning.
     """
-    start = {} if from_latest is None else {"from_latest": from_latest}
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address, **start)
+        return FolderTopic(address, from_latest is True, options or {})
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, not {address!r}")
-    return KafkaTopic(servers, name, **start)
+    return KafkaTopic(servers, name, from_latest is not False, options or {})

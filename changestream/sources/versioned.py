@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changestream.operators.ranking import newest_per_key
+from changestream.operators.skew import split_heavy
 from changestream.sources import files
 
 # How long a superseded segment stays for readers that opened the table before it was superseded.
@@ -126,10 +127,15 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema, partition_by)
         self.keys = tuple(keys)
         self.newest_by = tuple(newest_by)
+        self._precedence = (*newest_by, "segment")
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current row of every key. ``key_filter`` is pushed to the files and may test only the key."""
-        return self._resolve(self.segments(), key_filter)
+        segments = self.segments()
+        rows = self._matching(segments, key_filter)
+        if any(segment.first > 0 for segment in segments):
+            rows = newest_per_key(rows, self.keys, self._precedence)
+        return rows.select(*self.columns)
 
     def upsert(self, rows: DataFrame) -> Segment:
         """Insert or replace rows. Repeating the last upsert changes no row."""
@@ -139,25 +145,27 @@ class KeyedTable(VersionedTable):
         self._merge_recent(version)
         return segment
 
-    def load(self, rows: DataFrame) -> Segment:
-        """Replace the table with rows that have distinct keys, in files that each hold one key range."""
-        return self.replace(self._clustered(rows))
+    def load(self, rows: DataFrame, summed: Sequence[str] = ()) -> Segment:
+        """Replace the table with the newest of ``rows`` for each key, adding up their ``summed`` columns."""
+        return self.replace(self._settled(rows, self.newest_by, summed))
 
     def compact(self, key_filter: Column | None = None) -> Segment:
         """Rewrite the table without overwritten rows, and without the keys that fail ``key_filter``."""
-        return self.load(self.read(key_filter))
+        return self.replace(self._settled(self._matching(self.segments(), key_filter), self._precedence))
 
-    def _resolve(self, segments: Sequence[Segment], key_filter: Column | None = None) -> DataFrame:
+    def _matching(self, segments: Sequence[Segment], key_filter: Column | None) -> DataFrame:
         rows = self.stored_rows(segments)
-        if key_filter is not None:
-            rows = rows.where(key_filter)
-        if any(segment.first > 0 for segment in segments):
-            rows = newest_per_key(rows, self.keys, [*self.newest_by, "segment"])
-        return rows.select(*self.columns)
+        return rows if key_filter is None else rows.where(key_filter)
+
+    def _settled(self, rows: DataFrame, newest_by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+        """One row per key, in partitions that each hold one sorted key range.
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+        One shuffle both forms the ranges and gathers each key. Only heavy keys are reduced before it.
+        """
         order = [*self.partition_by, *self.keys]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        light, heavy = split_heavy(rows, self.keys)
+        ranges = light.unionByName(newest_per_key(heavy, order, newest_by, summed)).repartitionByRange(*order)
+        return newest_per_key(ranges, order, newest_by, summed, in_order=True)
 
     def _merge_recent(self, version: int) -> None:
         span = 1
@@ -167,4 +175,4 @@ class KeyedTable(VersionedTable):
             return
         recent = [segment for segment in self.segments() if segment.first > version - span]
         if len(recent) > 1:
-            self._write(self._clustered(self._resolve(recent)), Segment(recent[0].first, version))
+            self._write(self._settled(self.stored_rows(recent), self._precedence), Segment(recent[0].first, version))

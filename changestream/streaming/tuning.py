@@ -30,9 +30,10 @@ _CORES_PER_SMALL_PARTITION = 8
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-_DEFAULTS = {
-    # Each query runs in a copy of the session. Given a class loader of its own, it would compile its plan anew.
-    Tuning.NONE: {"spark.sql.artifact.isolation.enabled": "false"},
+# Each query runs in a copy of the session. Given a class loader of its own, it would compile its plan anew.
+_EVERY_QUERY = {"spark.sql.artifact.isolation.enabled": "false"}
+
+_BY_NEED = {
     Tuning.LARGE_STATE: {
         "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
@@ -76,7 +77,10 @@ def tuned(spark: SparkSession, tuning: Tuning, checkpoint: str) -> Iterator[None
 
 
 def _changes(spark: SparkSession, tuning: Tuning, checkpoint: str) -> dict[str, str]:
-    wanted = {key: value for need, settings in _DEFAULTS.items() if need in tuning for key, value in settings.items()}
+    wanted = dict(_EVERY_QUERY)
+    for need, settings in _BY_NEED.items():
+        if need in tuning:
+            wanted |= settings
     if files.is_local(spark, checkpoint):
         wanted |= _MOUNTED_CHECKPOINT
     changes = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

@@ -51,6 +51,15 @@ def test_sql_sees_the_tables_by_name(run, odd_tables):
     assert "Talk" in run(f"sql 'SELECT label FROM namespace_labels WHERE namespace = 1' --data {odd_tables}")
 
 
+def test_settings_reach_the_session(spark, run, monkeypatch):
+    received = {}
+    monkeypatch.setattr("changestream.cli.build_session", lambda settings: received.update(settings) or spark)
+    run("sql 'SELECT 1' --data @none --conf spark.master=yarn --conf spark.executor.extraJavaOptions=-Da=b")
+    assert received == {"spark.master": "yarn", "spark.executor.extraJavaOptions": "-Da=b"}
+    with pytest.raises(SystemExit):
+        run("sql 'SELECT 1' --data @none --conf spark.master")
+
+
 def test_from_the_feed_to_the_reports_stage_by_stage(run, written, database):
     run("publish-feed --feed @feed.txt --feed-format text --topic @topic --rejects @rejects --checkpoint @publisher")
     run("process --topic @topic --counts @counts --flags @flags --checkpoint @processor")

@@ -7,6 +7,15 @@ from tests.sql_comparison import assert_same_result, open_tables
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
+SPLITTING_QUERIES = [
+    "edit_wars",
+    "events_with_flag_history",
+    "raw_records",
+    "raw_store_retention",
+    "rolling_bursts",
+    "similar_users",
+    "user_profiles",
+]
 
 
 def assert_matches_sql(spark, name, data_dir):
@@ -18,9 +27,7 @@ def test_query_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(spark, name, data_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["edit_wars", "events_with_flag_history", "rolling_bursts", "similar_users", "user_profiles"]
-)
+@pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_splitting_heavy_keys_changes_no_result(spark, name, data_dir, tiny_parts):
     assert_matches_sql(spark, name, data_dir)
 

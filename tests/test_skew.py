@@ -53,7 +53,7 @@ def test_trailing_sums_may_be_longer_than_a_slice(rows, slice_length):
 
 def test_the_newest_row_of_a_key_is_taken_whole(spark):
     versions = frame(spark, "key STRING, time INT, value STRING", [(None, 1, "old"), (None, 2, None), ("k", None, "x")])
-    newest = ranking.newest_per_key(versions, ["key"], ["time"], count_as="copies")
+    newest = ranking.newest_per_key(versions.withColumn("copies", F.lit(1)), ["key"], ["time"], ["copies"])
     assert_rows(newest, [(None, 2, None, 2), ("k", None, "x", 1)])
 
 

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from changestream import schemas
+from changestream.operators.records import RECORD_COLUMNS
+from changestream.plans.stores.queries import stream_raw_archive
 from changestream.sources import files
 from changestream.sources.feed import stream_feed
 from changestream.sources.stores import RawStore
@@ -79,3 +81,12 @@ def test_the_last_arrival_wins_in_the_archive_whichever_batch_brings_it(spark, j
         job.lose_last_commit()
     assert rows_of(store.read(), "title") == [("Fixed",)]
     assert_rows(files.read_folder(spark, job.rejects, schemas.MESSAGE_REJECT).select("msg_offset"), [(1,), (11,)])
+
+
+def test_the_archive_does_not_depend_on_how_the_topic_is_cut_into_batches(spark, job, odd_tables):
+    topic = open_topic(str(odd_tables / "topic_messages.parquet"), options={"maxFilesPerTrigger": "1"})
+    store = RawStore(spark, job.output)
+    with job.streams() as streams:
+        ingest.archive_topic(streams, topic, store, job.rejects)
+    assert store.version() == 2
+    assert_rows(store.read().select(*RECORD_COLUMNS), rows_of(stream_raw_archive(spark, str(odd_tables))))
