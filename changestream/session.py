@@ -1,6 +1,7 @@
-"""Building a session."""
+"""Building a session, and changing its settings for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,24 @@ def build_session(app_name: str = "changestream", settings: Mapping[str, str] |
         return active
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``changes`` to the session inside the block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has made no choice of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

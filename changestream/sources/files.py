@@ -35,6 +35,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same to every process whatever its defaults."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -152,15 +158,21 @@ def remember(spark: SparkSession, path: str, first_value: Callable[[], object])
     """Return the short text saved at ``path``, saving ``first_value()`` there if there is none yet."""
     if exists(spark, path):
         return read_note(spark, path)
-    value, draft = str(first_value()), _draft_path(path)
+    value = str(first_value())
+    write_bytes(spark, path, value.encode())
+    return value
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, whole or not at all."""
+    draft = _draft_path(path)
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(value.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)
-    return value
 
 
 def _draft_path(final: str) -> str:

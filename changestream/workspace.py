@@ -1,16 +1,26 @@
 """Scratch space that every executor can reach, and lineage cuts that survive losing one."""
 
 import functools
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changestream.session import changed_settings, left_unset
+from changestream.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_HAVE_PACKAGE = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -31,6 +41,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's tasks, so that executors need not have it installed."""
+    if spark.sparkContext in _HAVE_PACKAGE:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = files.qualified(spark, f"{new_folder(spark, package.name)}.zip")
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _HAVE_PACKAGE.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times."""
     spark = rows.sparkSession
@@ -51,6 +75,46 @@ def as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Steps:
+    """The tables that a job writes on its way to a result. Leaving the ``with`` block frees them all.
+
+    The result itself must not read them any more by then, so save it too and :meth:`keep` it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, files.OwnFolder] = {}
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.free(*self._folders)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`as_table`. The shuffle files behind ``rows`` are dropped as soon as the table stands."""
+        folder = files.OwnFolder(self._spark, beside=new_folder(self._spark, "step"))
+        try:
+            with changed_settings(self._spark, left_unset(self._spark, _DROP_SHUFFLE_FILES)):
+                rows.write.parquet(folder.path)
+        except Exception:
+            folder.remove()
+            raise
+        table = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a saved table outlast the job."""
+        del self._folders[table]
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete saved tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a batch while it feeds several outputs. Its lineage stays, so lost blocks are recomputed."""
