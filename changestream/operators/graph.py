@@ -5,43 +5,43 @@ join are stored results, so adaptive execution can split a hub over many tasks.
 saved in the shared folder, so a lost executor costs at most one of them.
 """
 
-from functools import reduce
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changestream.workspace import as_table, materialize
+from changestream.workspace import Steps, new_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, steps: Steps) -> DataFrame:
     """The ``component``, named by its smallest node, of every ``node`` that ``(a, b)`` edges link to another.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so a chain of n nodes takes about log n iterations.
+    MapReduce and Beyond" (2014), so a chain of n nodes takes about log n iterations. The result reads
+    the one table that it leaves in ``steps``.
     """
     downwards = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
-    links = as_table(downwards.where(F.col("node") != F.col("lower")).distinct())
-    while not _are_stars(links):
-        links = as_table(_small_star(materialize(_large_star(links))))
+    links = steps.save(downwards.where(F.col("node") != F.col("lower")).distinct())
+    for star in itertools.cycle([_large_star, _small_star]):
+        if _are_stars(links):
+            break
+        lowest = steps.save(links.groupBy("node").agg(F.min("lower").alias("lowest")))
+        previous, links = links, steps.save(star(links, lowest).distinct())
+        steps.free(previous, lowest)
     centres = links.select(F.col("lower").alias("node"), "lower").distinct()
     return links.unionByName(centres).withColumnRenamed("lower", "component")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("lower").alias("lowest")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its lowest neighbour instead."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    return links.join(lowest, "lower", "left").select("node", F.coalesce("lowest", "lower").alias("lower"))
+    moved = links.join(lowest.withColumnRenamed("node", "lower"), "lower", "left")
+    return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     other = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    moved = links.join(_lowest_neighbours(links), "node")
-    return moved.select(other.alias("node"), F.col("lowest").alias("lower")).distinct()
+    return links.join(lowest, "node").select(other.alias("node"), F.col("lowest").alias("lower"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -54,18 +54,28 @@ def _are_stars(links: DataFrame) -> bool:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any source to each reachable ``node``, and the smallest ``source`` that near.
 
-    Nodes are neighbours if they share a group in the ``(node, group)`` memberships. The search goes
-    through the groups, so pairs of neighbours are never formed, and it drops the nodes that it has reached.
+    Nodes are neighbours if they share a group in the distinct ``(node, group)`` memberships. The search goes
+    through the groups, so pairs of neighbours are never formed. The memberships are written once, without
+    the groups of one node. A neighbour of the frontier that is not new lies in the frontier or in the level
+    before it, so a hop looks at no older level.
     """
-    unreached = as_table(memberships)
-    frontier = as_table(sources.select("node", F.col("node").alias("source")))
-    levels = [frontier]
-    while True:
-        groups = as_table(unreached.join(frontier, "node").groupBy("group").agg(F.min("source").alias("source")))
-        unreached = materialize(unreached.join(frontier, "node", "left_anti"))
-        frontier = as_table(unreached.join(groups, "group").groupBy("node").agg(F.min("source").alias("source")))
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    numbered = (level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
-    return reduce(DataFrame.unionByName, numbered)
+    spark = memberships.sparkSession
+    folder = new_folder(spark, "levels")
+    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    reader = spark.read.schema(start.schema).option("recursiveFileLookup", True)
+    with Steps(spark) as steps:
+        everyone = steps.save(memberships)
+        shared = steps.save(everyone.groupBy("group").count().where(F.col("count") > 1))
+        links = steps.save(everyone.join(shared, "group", "left_semi"))
+        steps.free(everyone, shared)
+        start.write.parquet(f"{folder}/0")
+        for hops in itertools.count():
+            frontier = reader.parquet(f"{folder}/{hops}")
+            groups = steps.save(links.join(frontier, "node").groupBy("group").agg(F.min("source").alias("source")))
+            if groups.isEmpty():
+                return reader.parquet(folder)
+            recent = reader.parquet(*{f"{folder}/{max(hops - 1, 0)}", f"{folder}/{hops}"})
+            nearest = links.join(groups, "group").groupBy("node").agg(F.min("source").alias("source"))
+            reached = nearest.join(recent, "node", "left_anti").withColumn("hops", F.lit(hops + 1))
+            reached.write.parquet(f"{folder}/{hops + 1}")
+            steps.free(groups)

@@ -13,7 +13,7 @@ from changestream.operators.page_rank import page_rank
 from changestream.operators.pages import followups
 from changestream.operators.reports import worst_offenders
 from changestream.operators.similarity import similar_sets
-from changestream.workspace import as_table, materialize
+from changestream.workspace import Steps
 
 
 def similar_users(events: DataFrame, similarity: Fraction = Fraction(1, 2), min_pages: int = 5) -> DataFrame:
@@ -32,13 +32,15 @@ def coordinated_groups(events: DataFrame, threshold: int = BURST_THRESHOLD) -> D
     changes = events.where(F.col("title").isNotNull()).select(
         "user", floor_to("timestamp", MINUTE).alias("minute"), page_key().alias("page")
     )
-    in_bursts = materialize(changes.join(as_table(bursts), ["user", "minute"], "left_semi"))
-    meetings = in_bursts.groupBy("minute", "page").agg(F.min("user").alias("host"), F.max("user").alias("last"))
-    hosts = as_table(meetings.where(F.col("host") < F.col("last")).drop("last"))
-    links = in_bursts.join(hosts, ["minute", "page"]).select("user", "host")
-    members = graph.connected_components(links.toDF("a", "b"))
-    sizes = materialize(members.groupBy("component").count())
-    return members.join(sizes, "component").select("node", "component", "count").toDF("user", "group_id", "group_size")
+    with Steps(events.sparkSession) as steps:
+        in_bursts = steps.save(changes.join(steps.save(bursts), ["user", "minute"], "left_semi"))
+        meetings = in_bursts.groupBy("minute", "page").agg(F.min("user").alias("host"), F.max("user").alias("last"))
+        hosts = steps.save(meetings.where(F.col("host") < F.col("last")).drop("last"))
+        links = in_bursts.join(hosts, ["minute", "page"]).select("user", "host")
+        members = graph.connected_components(links.toDF("a", "b"), steps)
+        sizes = steps.save(members.groupBy("component").count())
+        groups = members.join(sizes, "component").select("node", "component", "count")
+        return steps.keep(steps.save(groups.toDF("user", "group_id", "group_size")))
 
 
 def influence_rank(events: DataFrame, iterations: int = 20) -> DataFrame:

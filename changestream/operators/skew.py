@@ -22,12 +22,9 @@ _SAMPLED_PER_PART = 100
 
 def key_parts(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression over ``keys`` for the number of parts that the key should be split into; mostly 1."""
-    digest = F.hash(*keys)
-    parts = _parts_of_heavy(rows.select(digest.alias("digest")))
-    if not parts:
-        return F.lit(1)
-    lookup = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-    return F.when(digest.isin(*parts), lookup[digest]).otherwise(1)
+    digest, fraction = F.hash(*keys), min(_SAMPLED_PER_PART / SMALLEST_PART, 1.0)
+    sampled = rows.select(digest.alias("digest"), F.lit(1 / fraction).alias("work")).sample(fraction, seed=0)
+    return _parts_by_work(sampled, digest)
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -36,11 +33,34 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
-def _parts_of_heavy(digests: DataFrame) -> dict[int, int]:
-    """The parts of each heavy digest. There cannot be more of those than there are parts in all tasks."""
-    all_parts = _PARTS_PER_TASK * int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(_SAMPLED_PER_PART / SMALLEST_PART, 1.0)
-    counted = digests.sample(fraction, seed=0).rollup("digest").count()
-    sizes = dict(counted.orderBy(F.desc("count")).take(all_parts + 1))
-    part_size = max(sizes.pop(None, 0) / all_parts, SMALLEST_PART * fraction)
-    return {digest: math.ceil(size / part_size) for digest, size in sizes.items() if size > part_size}
+def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides. Both are read twice.
+
+    Adaptive execution judges a task by its input, and misses a small one with a huge output. Here a key
+    that makes many pairs is cut into parts: its left rows are dealt to them by ``spread_by``, and its
+    right rows go to all of them.
+    """
+    digest = F.hash(*keys)
+    sides = left.select(digest.alias("digest"), F.lit(1.0).alias("is_left")).union(right.select(digest, F.lit(0.0)))
+    pairs = F.sum("is_left") * F.sum(1 - F.col("is_left"))
+    parts = _parts_by_work(sides.groupBy("digest").agg(pairs.alias("work")), digest)
+    dealt = left.withColumn("_part", F.pmod(F.hash(spread_by), parts)).repartition(_partitions(left), *keys, "_part")
+    copied = right.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied.repartition(_partitions(left), *keys, "_part"), [*keys, "_part"]).drop("_part")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _parts_by_work(work: DataFrame, digest: Column) -> Column:
+    """The parts for each digest's ``work``. No more digests can be heavy than there are parts in all tasks."""
+    all_parts = _PARTS_PER_TASK * _partitions(work)
+    summed = work.rollup("digest").agg(F.sum("work").alias("work"))
+    sizes = dict(summed.orderBy(F.desc("work")).take(all_parts + 1))
+    part_size = max(sizes.pop(None, 0) / all_parts, SMALLEST_PART)
+    parts = {heavy: math.ceil(size / part_size) for heavy, size in sizes.items() if size > part_size}
+    if not parts:
+        return F.lit(1)
+    lookup = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    return F.when(digest.isin(*parts), lookup[digest]).otherwise(1)
