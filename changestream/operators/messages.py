@@ -10,10 +10,6 @@ from changestream.schemas import EVENT_FIELDS, INTEGER_FIELDS
 
 MILLIS_PER_EPOCH_UNIT = {"ms": 1, "s": SECOND}
 
-_TYPED_FIELDS = ", ".join(
-    f"{name} {'VARIANT' if name in INTEGER_FIELDS else 'STRING'}" for name in EVENT_FIELDS
-)
-
 
 def parse_events(messages: DataFrame, epoch_unit: str = "ms") -> DataFrame:
     """Replace each message's ``value`` with ``parsed``, the seven event fields and ``event_time``.
@@ -22,10 +18,10 @@ def parse_events(messages: DataFrame, epoch_unit: str = "ms") -> DataFrame:
     integer is null by itself, and a text field takes any other value as its JSON text. ``timestamp``
     is converted from the sender's ``epoch_unit`` to milliseconds.
     """
-    rows = strict_json.with_object(messages, "event", utf8_text(F.col("value")), _TYPED_FIELDS)
+    rows = strict_json.with_exact_fields(messages, "event", utf8_text(F.col("value")), EVENT_FIELDS)
     event = F.col("event")
     fields = {
-        name: strict_json.json_integer(event[name]) if name in INTEGER_FIELDS else event[name]
+        name: (strict_json.as_integer if name in INTEGER_FIELDS else strict_json.as_text)(event[name])
         for name in EVENT_FIELDS
     }
     fields["timestamp"] = F.try_multiply(fields["timestamp"], F.lit(MILLIS_PER_EPOCH_UNIT[epoch_unit]))

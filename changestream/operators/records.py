@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changestream.functions.text import utf8_text
 from changestream.operators import strict_json
-from changestream.schemas import ARRIVAL_ORDER, EVENT_AS_TEXT, EVENT_FIELDS
+from changestream.schemas import ARRIVAL_ORDER, EVENT_FIELDS
 
 RECORD_COLUMNS = ("row_key", *EVENT_FIELDS)
 
@@ -43,9 +43,9 @@ def check_messages(messages: DataFrame) -> DataFrame:
         .when(text.isNull(), "not_utf8")
         .otherwise(strict_json.rejection_reason(text))
     )
-    return strict_json.with_object(messages, "event", text, EVENT_AS_TEXT).select(
+    return strict_json.with_exact_fields(messages, "event", text, EVENT_FIELDS).select(
         *ARRIVAL_ORDER,
-        *(event[name].alias(name) for name in EVENT_FIELDS),
+        *(strict_json.as_text(event[name]).alias(name) for name in EVENT_FIELDS),
         F.when(event.isNull(), value).alias("value"),
         F.when(event.isNull(), why).alias("reason"),
     )

@@ -3,9 +3,13 @@
 Spark's JSON functions stop after the first value and ignore whatever follows. So the text is parsed
 inside an envelope, with a seal behind it. The parser finds the seal in its place only if the text was
 one whole value, and no text can imitate a seal whose name is drawn at random.
+
+The parser also hides whether a value was quoted, and passes fractions through a double. Where that matters,
+every number is first wrapped as a sealed string, so that its own text comes through.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +22,28 @@ _STANDARD_ONLY = {
     "columnNameOfCorruptRecord": _ERROR,
 }
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# From the end of the last match: all that precedes the next number outside strings, and that number.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
+_NUMBER_OPENS = f'["{_SEAL}'
+
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: str = "") -> DataFrame:
     """Add the struct ``name`` with the given top-level ``fields``.
 
-    It is null unless ``text`` is one JSON object whose fields fit their types. ``STRING`` and
-    ``VARIANT`` fit any value.
+    It is null unless ``text`` is one JSON object whose fields fit their types. ``STRING`` fits any value.
     """
     members = ", ".join(filter(None, [fields, f"{_SEAL} STRING"]))
     return _with_value(rows, name, text, f"STRUCT<{members}>")
 
 
+def with_exact_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Like :func:`with_object`, for fields of any type. Read them with :func:`as_text` or :func:`as_integer`."""
+    return with_object(rows, name, F.regexp_replace(text, _UP_TO_NUMBER, f'$1{_NUMBER_OPENS}$2"]'), _as_strings(fields))
+
+
 def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the map ``name`` of all top-level members as text, null unless ``text`` is one JSON object.
 
@@ -44,9 +59,21 @@ def rejection_reason(text: Column) -> Column:
     return F.when(_is_whole(envelope) & sealed, "not_object").otherwise("malformed")
 
 
-def json_integer(value: Column) -> Column:
-    """A ``VARIANT`` field if it is a JSON integer of 64 bits. Quoted numbers and fractions give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+def as_text(field: Column) -> Column:
+    """A string unescaped, and any other value as compact JSON in which numbers are spelled as they were sent."""
+    unwrapped = F.regexp_replace(field, rf'\{_NUMBER_OPENS}([^"]*)"\]', "$1")
+    return F.when(field.contains(_NUMBER_OPENS), unwrapped).otherwise(field)
+
+
+def as_integer(field: Column) -> Column:
+    """A JSON integer of 64 bits. Quoted numbers, fractions and all other values give null."""
+    digits = F.substr(field, F.lit(len(_NUMBER_OPENS) + 1), F.length(field) - len(_NUMBER_OPENS) - 2)
+    return F.when(field.startswith(_NUMBER_OPENS), digits.try_cast("long"))
+
+
+def members_of(field: Column, names: Sequence[str]) -> Column:
+    """The named members of an object, to be read like fields."""
+    return F.from_json(field, _as_strings(names))
 
 
 def json_string(value: Column) -> Column:
@@ -54,6 +81,10 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def _as_strings(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` STRING" for name in names)
+
+
 def _parse_sealed(text: Column, value_type: str) -> Column:
     enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     return F.from_json(enveloped, f"{_SEAL} ARRAY<{value_type}>, {_ERROR} STRING", _STANDARD_ONLY)

@@ -56,6 +56,26 @@ def test_text_fields_take_other_values_as_their_json_text(spark):
     assert rows_of(messages.parse_events(topic), "bot", "title", "user", "type") == [("true", "12", '["a"]', None)]
 
 
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["1.10", "1e3", "1E+999", "-0", "0.1234567890123456789012", "9" * 2_000, '[1.50,{"2":"3.0\\\\"}]']
+    topic = topic_of(spark, *(f'{{"title": {number},"timestamp":1741046400000.0}}'.encode() for number in numbers))
+    assert rows_of(messages.parse_events(topic), "title", "timestamp") == [(number, None) for number in numbers]
+    archived = records.accepted_records(records.check_messages(topic))
+    assert rows_of(archived, "title", "row_key") == [(number, "NS0_1741046400000.0_") for number in numbers]
+
+
+def test_the_parser_and_the_archiver_agree_on_what_is_readable(spark):
+    many_escapes = json.dumps('"1\\' * 50_000)
+    readable = ['{"a":1,"a":2}', "1e999", many_escapes, json.dumps(["a"] * 50_000), "[" * 900 + "]" * 900]
+    unreadable = ["01", "1.", "1.5.5", "-", "+1", "1 2", "{1:2}", "1e", '"open', "0x1"]
+    topic = topic_of(spark, *(f'{{"id":{value},"namespace":3}}'.encode() for value in readable + unreadable))
+    expected = [(True, None, 3)] * len(readable) + [(False, None, None)] * len(unreadable)
+    assert rows_of(messages.parse_events(topic), "parsed", "id", "namespace") == expected
+    assert [reason is None for (reason,) in rows_of(records.check_messages(topic), "reason")] == [
+        parsed for parsed, *_ in expected
+    ]
+
+
 def test_only_the_last_top_level_field_of_the_exact_name_counts(spark):
     topic = topic_of(spark, b'{"id":1,"ID":2,"id":3,"meta":{"id":4},"User":"ann"}')
     assert rows_of(messages.parse_events(topic), "parsed", "id", "user") == [(True, 3, None)]
