@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from changestream import schemas
 from changestream.operators import reports
-from changestream.operators.counts import flatten_window
+from changestream.operators.counts import flatten_window, nested_windows
+from changestream.sources import files
 from changestream.sources.catalog import Database
 from changestream.sources.versioned import VersionedTable
 
@@ -22,14 +23,14 @@ FLAGS_VIEW = "report_flags"
 
 
 def read_aggregate(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored counts or flags in the flat layout, whether their window bounds are nested or flat."""
-    return flatten_window(spark.read.parquet(path))
+    """Read stored counts or flags in the flat layout, whether their files have nested bounds, flat ones or both."""
+    return flatten_window(_with_all_columns(spark, path))
 
 
 def expose_counts(database: Database, path: str, flat_copy: str | None = None) -> DataFrame:
     """Register the counts at ``path`` as an external table and return it.
 
-    Nested window bounds would read as null through the table, so they need a ``flat_copy`` folder.
+    Nested window bounds would read as null through the table, so they are refused without a ``flat_copy`` folder.
     """
     return _expose(database, COUNTS_TABLE, schemas.WINDOW_COUNT, path, flat_copy)
 
@@ -61,9 +62,16 @@ def _expose(database: Database, name: str, schema: str, path: str, flat_copy: st
         typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
         copy = VersionedTable(database.spark, flat_copy, schema)
         path = copy.folder(copy.replace(read_aggregate(database.spark, path).select(*typed)))
+    elif files.read_folder(database.spark, path, schema).inputFiles():
+        if nested_windows(_with_all_columns(database.spark, path)):
+            raise ValueError(f"{path} has files with nested window bounds; give a folder for a flat copy")
     return database.register(name, schema, path)
 
 
+def _with_all_columns(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

@@ -1,9 +1,11 @@
 """Counts in event-time windows. The same functions serve batches and watermarked streams.
 
-Windows are half-open and aligned to the epoch. Every event counts, whatever its type or author, and a
-null namespace or user is a group of its own.
+Windows are half-open and aligned to the epoch, or to an ``offset`` from it. Every event counts, whatever
+its type or author, and a null namespace or user is a group of its own.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,22 +21,28 @@ SLIDE_MILLIS = 30_000
 BURST_THRESHOLD = 5
 
 
-def namespace_counts(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+def namespace_counts(
+    events: DataFrame, window: str = WINDOW, slide: str = SLIDE, offset: str | None = None
+) -> DataFrame:
     """``change_count`` per sliding window and namespace. By default each event falls in two windows."""
-    groups = events.groupBy(F.window("event_time", window, slide), "namespace")
+    groups = events.groupBy(F.window("event_time", window, slide, offset), "namespace")
     return flatten_window(groups.agg(F.count("*").alias("change_count")))
 
 
-def user_counts(events: DataFrame, window: str = WINDOW, threshold: int = BURST_THRESHOLD) -> DataFrame:
+def user_counts(
+    events: DataFrame, window: str = WINDOW, threshold: int = BURST_THRESHOLD, offset: str | None = None
+) -> DataFrame:
     """``user_edit_count`` per user and tumbling window, with ``anomaly`` set above ``threshold``."""
-    groups = events.groupBy("user", F.window("event_time", window))
+    groups = events.groupBy("user", F.window("event_time", window, window, offset))
     counts = flatten_window(groups.agg(F.count("*").alias("user_edit_count")))
     return counts.withColumn("anomaly", F.col("user_edit_count") > threshold)
 
 
-def burst_flags(events: DataFrame, window: str = WINDOW, threshold: int = BURST_THRESHOLD) -> DataFrame:
+def burst_flags(
+    events: DataFrame, window: str = WINDOW, threshold: int = BURST_THRESHOLD, offset: str | None = None
+) -> DataFrame:
     """The rows of :func:`user_counts` that are bursts."""
-    return user_counts(events, window, threshold).where("anomaly")
+    return user_counts(events, window, threshold, offset).where("anomaly")
 
 
 def minute_counts(events: DataFrame, *keys: str) -> DataFrame:
@@ -44,15 +52,22 @@ def minute_counts(events: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def nested_windows(rows: DataFrame) -> list[str]:
+    """The columns that are ``(start, end)`` structs."""
+    structs = (field for field in rows.schema if isinstance(field.dataType, StructType))
+    return [field.name for field in structs if field.dataType.names == ["start", "end"]]
+
+
 def flatten_window(rows: DataFrame) -> DataFrame:
-    """Replace a ``(start, end)`` struct of any name with ``window_start`` and ``window_end``.
+    """Replace ``(start, end)`` structs of any name with ``window_start`` and ``window_end``.
 
-    Rows that are flat already pass unchanged.
+    Rows that are flat already pass unchanged. Where layouts are mixed, each row keeps the bounds that it has.
     """
-    columns = []
-    for field in rows.schema:
-        if isinstance(field.dataType, StructType) and field.dataType.names == ["start", "end"]:
-            columns += [F.col(field.name)[bound].alias(f"window_{bound}") for bound in ("start", "end")]
+    nested, sources = nested_windows(rows), defaultdict(list)
+    for name in rows.columns:
+        if name in nested:
+            for bound in ("start", "end"):
+                sources[f"window_{bound}"].append(F.col(name)[bound])
         else:
-            columns.append(F.col(field.name))
-    return rows.select(*columns)
+            sources[name].append(F.col(name))
+    return rows.select(*(F.coalesce(*columns).alias(name) for name, columns in sources.items()))

@@ -50,6 +50,18 @@ def test_nested_window_bounds_are_exposed_flat(database, counts, tmp_path):
     assert_rows(table, rows_of(counts))
 
 
+def test_a_folder_of_both_layouts_gives_true_bounds_or_a_clear_error(spark, database, counts, tmp_path):
+    folder = str(tmp_path / "mixed")
+    window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
+    counts.write.parquet(folder)
+    for name in ("window", "time_window"):
+        counts.select(window.alias(name), "namespace", "change_count").write.parquet(folder, mode="append")
+    assert_rows(warehouse.read_aggregate(spark, folder).select(*counts.columns), rows_of(counts) * 3)
+    assert_rows(warehouse.expose_counts(database, folder, flat_copy=str(tmp_path / "flat")), rows_of(counts) * 3)
+    with pytest.raises(ValueError, match="nested window bounds"):
+        warehouse.expose_counts(database, folder)
+
+
 def test_a_managed_table_is_never_pointed_elsewhere(database, counts, tmp_path):
     database.save(warehouse.COUNTS_TABLE, counts)
     with pytest.raises(ValueError, match="not an external table"):
