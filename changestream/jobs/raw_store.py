@@ -11,7 +11,7 @@ from changestream.operators import cells, records
 from changestream.sources import files
 from changestream.sources.stores import RawStore
 from changestream.sources.versioned import Segment
-from changestream.workspace import cached, materialize
+from changestream.workspace import as_table, cached
 
 RETENTION_MILLIS = 48 * HOUR
 
@@ -60,25 +60,26 @@ def catch_up(store: RawStore, messages: DataFrame, rejects_folder: str, batch: s
 def expire(store: RawStore, keep_millis: int = RETENTION_MILLIS) -> CleanUp:
     """Drop overwritten rows, and keys stamped more than ``keep_millis`` before the last arrival.
 
+    One scan of the keys gives the figures, and whole rows are read only from the periods in which some last.
     The kept rows are written in full before anything is removed, so an interruption loses none.
     """
     namespace, key_time = records.key_namespace().alias("namespace"), records.key_millis()
-    stored = store.stored_rows()
-    writes = materialize(
-        stored.groupBy(namespace).agg(F.count("*").alias("writes"), F.max("arrived_at").alias("last_arrival"))
+    keys = store.stored_rows().groupBy("period", "row_key").agg(
+        F.count("*").alias("writes"), F.max("arrived_at").alias("arrived_at")
     )
-    last_arrival = writes.agg(F.unix_millis(F.max("last_arrival"))).first()[0]
-    is_expired = F.coalesce(key_time < F.lit(last_arrival).cast("long") - keep_millis, F.lit(False))
-    expired = materialize(
-        stored.where(is_expired).groupBy(namespace).agg(F.count_distinct("row_key").alias("expired"))
-    )
-
-    store.compact(~is_expired)
+    with cached(keys):
+        last_arrival = keys.agg(F.unix_millis(F.max("arrived_at"))).first()[0]
+        is_expired = F.coalesce(key_time < F.lit(last_arrival).cast("long") - keep_millis, F.lit(False))
+        lasting_periods = keys.where(~is_expired).agg(F.collect_set("period")).first()[0]
+        before = as_table(
+            keys.groupBy(namespace).agg(F.sum("writes").alias("writes"), F.count_if(is_expired).alias("expired"))
+        )
+
+    store.compact(F.col("period").isin(lasting_periods) & ~is_expired)
     left_behind = store.vacuum(grace_seconds=0)
 
     kept = store.read().groupBy(namespace).agg(F.count("*").alias("kept"), F.min(key_time).alias("oldest"))
-    parts = writes.unionByName(expired, allowMissingColumns=True).unionByName(kept, allowMissingColumns=True)
-    report = parts.groupBy("namespace").agg(
+    report = before.unionByName(kept, allowMissingColumns=True).groupBy("namespace").agg(
         total("writes").alias("writes"),
         (total("writes") - total("expired") - total("kept")).alias("overwritten"),
         total("expired").alias("expired"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions.clock import utc_clock
@@ -14,6 +14,7 @@ from changestream.operators.ranking import top_per_group, top_rows
 from changestream.workspace import materialize
 
 RECENT_EVENTS = 50
+RATE_POINTS = 20
 STAT_NAMES = ("total_edits", "total_events", "bot_edits", "human_edits")
 
 
@@ -34,6 +35,25 @@ def namespace_chart(latest: DataFrame, labels: DataFrame, bars: int = 8) -> Data
     )
 
 
+def rate_line(counts: DataFrame, points: int = RATE_POINTS) -> DataFrame:
+    """The newest window starts, oldest first, each with the ``total`` of every namespace's latest count by then.
+
+    ``counts`` has one row per window and namespace. Each namespace's newest ``points + 1`` are enough.
+    """
+    newest = counts.select("window_start").distinct().orderBy(F.desc("window_start")).limit(points)
+    start, until = F.col("window_start"), F.col("until")
+    spans = counts.withColumns(
+        {
+            "until": F.lead(start).over(Window.partitionBy("namespace").orderBy(start)),
+            "points": newest.agg(F.collect_list(start)).scalar(),
+        }
+    )
+    covered = F.filter("points", lambda point: (point >= start) & (until.isNull() | (point < until)))
+    current = spans.withColumn("window_start", F.explode(covered))
+    totals = current.groupBy(start).agg(total("change_count").alias("total"))
+    return top_rows(totals, [start], points).withColumn("clock", utc_clock(F.unix_millis(start)))
+
+
 def recent_events(records: DataFrame, limit: int = RECENT_EVENTS) -> DataFrame:
     """The newest records by their timestamp as a number, with ``position``. Unreadable times come last."""
     return top_rows(records, [_millis().desc_nulls_last(), F.asc("row_key")], limit)
@@ -56,12 +76,13 @@ def live_feed(records: DataFrame, labels: DataFrame, limit: int = 20) -> DataFra
         F.col("label").alias("namespace_label"),
         "type",
         author_kind(is_bot()).alias("author"),
+        _millis().alias("millis"),
     )
 
 
-def event_totals(records: DataFrame, *keys: str) -> DataFrame:
-    """``total_events`` and ``bot_edits`` of raw records, overall or per ``keys``."""
-    return records.groupBy(*keys).agg(F.count("*").alias("total_events"), F.count_if(is_bot()).alias("bot_edits"))
+def event_totals(records: DataFrame) -> DataFrame:
+    """``total_events`` and ``bot_edits`` of raw records."""
+    return records.agg(F.count("*").alias("total_events"), F.count_if(is_bot()).alias("bot_edits"))
 
 
 def stats(counts: DataFrame, totals: DataFrame) -> DataFrame:

@@ -22,18 +22,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def newest_per_key(
-    rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], summed: Sequence[str] = (), in_order: bool = False
+    rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
     """The whole row with the greatest ``newest_by`` for each key; null is the smallest value.
 
-    The ``summed`` columns are added up over all rows of the key instead. With ``in_order``, each
-    partition of the result is sorted by ``keys``.
+    The ``summed`` columns are added up over all rows of the key instead.
     """
     rest = [name for name in rows.columns if name not in (*keys, *newest_by, *summed)]
     # This aggregate sorts. Leading with a hash settles comparisons that keys with a long common prefix do not.
-    groups = rows.groupBy(*keys) if in_order else rows.groupBy(F.hash(*keys), *keys)
-    newest = groups.agg(
+    newest = rows.groupBy(F.hash(*keys), *keys).agg(
         F.max(F.struct(*newest_by, *rest)).alias("_newest"), *(F.sum(name).alias(name) for name in summed)
     )
-    flat = newest.select(*keys, "_newest.*", *summed).select(*rows.columns)
-    return flat.sortWithinPartitions(*keys) if in_order else flat
+    return newest.select(*keys, "_newest.*", *summed).select(*rows.columns)

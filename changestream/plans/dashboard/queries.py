@@ -19,11 +19,19 @@ QUICK_STATS_ROWS = 100
 
 def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both stores from the topic, keep the datasets refreshed, and return the four stat cards."""
-    work = new_folder(spark, "dashboard")
-    board = Dashboard(spark, work)
-    with StreamGroup(spark, f"{work}/progress") as streams:
-        board.run(streams, recorded_topic(data_dir))
-    return dashboard.stat_cards(board.stats.read())
+    return dashboard.stat_cards(_drained_dashboard(spark, data_dir).stats.read())
+
+
+def stream_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the namespace chart, the rate line and the live feed redrawn from the topic, and list their items."""
+    board = _drained_dashboard(spark, data_dir, labels(spark, data_dir))
+
+    def items(panel: str, table: VersionedTable, item: str, value: str) -> DataFrame:
+        return table.read().select(F.lit(panel), "position", item, value).toDF("panel", "position", "item", "value")
+
+    bars = items("chart", board.chart, "label", "change_count")
+    points = items("rate", board.rate_line, "clock", "total")
+    return bars.union(points).union(items("feed", board.feed, "row_key", "millis"))
 
 
 def dashboard_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def dashboard_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the twenty newest stored events with clock time, namespace label and author badge."""
-    return dashboard.live_feed(_raw_rows(spark, data_dir), labels(spark, data_dir))
+    return dashboard.live_feed(_raw_rows(spark, data_dir), labels(spark, data_dir)).drop("millis")
 
 
 def capped_scan_recent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,14 @@ def capped_scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.stats(_count_rows(spark, data_dir, "change_count"), dashboard.event_totals(first_rows))
 
 
+def _drained_dashboard(spark: SparkSession, data_dir: str, lookup: DataFrame | None = None) -> Dashboard:
+    work = new_folder(spark, "dashboard")
+    board = Dashboard(spark, work, lookup)
+    with StreamGroup(spark, f"{work}/progress") as streams:
+        board.run(streams, recorded_topic(data_dir))
+    return board
+
+
 def _raw_rows(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return cells.scanned_rows(read_table(spark, data_dir, "raw_store_scans"), names or EVENT_FIELDS)
 

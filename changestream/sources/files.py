@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A look-up in sorted files reads whole pages, which by default hold ten times as many rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -98,7 +101,7 @@ def write_atomically(
     spark = rows.sparkSession
     draft = OwnFolder(spark, beside=folder)
     try:
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        rows.write.options(**_SMALL_PAGES).partitionBy(*partition_by).parquet(draft.path)
         if check is not None:
             check(spark.read.schema(rows.schema).parquet(draft.path))
         draft.move_to(folder)

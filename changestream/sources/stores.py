@@ -1,6 +1,8 @@
 """The two keyed stores behind the dashboard: raw events and window counts."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from changestream.sources.versioned import KeyedTable, Segment
 _PERIOD_DIGITS = 5
 _OTHER_PERIOD = "other"
 
+# The most key ranges to push into one scan.
+_MOST_STRETCHES = 128
+
 
 class RawStore(KeyedTable):
     """Events as text by ``row_key``, where the last arrival wins.
@@ -49,10 +54,20 @@ class RawStore(KeyedTable):
             wanted &= in_time | (F.col("period") == _OTHER_PERIOD)
         return self.read(wanted)
 
-    def periods(self, segments: Sequence[Segment]) -> list[str]:
-        """The periods that ``segments`` hold rows for, taken from their folder names."""
-        names = {name for segment in segments for name in files.children(self.spark, self.folder(segment))}
-        return sorted(name.removeprefix("period=") for name in names if name.startswith("period="))
+    @staticmethod
+    def near(rows: DataFrame) -> Column:
+        """A filter for the stretches of the store in which the keys of some stored ``rows`` lie.
+
+        A stretch is one namespace over 100 seconds. Rows that are spread over too many get longer stretches,
+        and in the end whole periods.
+        """
+        for digits in range(_PERIOD_DIGITS + 3, _PERIOD_DIGITS, -1):
+            stretch = F.regexp_extract("row_key", rf"\A[^_]*_.{{0,{digits}}}", 0)
+            found = rows.groupBy("period", stretch).agg(F.min("row_key"), F.max("row_key")).take(_MOST_STRETCHES + 1)
+            if len(found) <= _MOST_STRETCHES:
+                ranges = (F.col("row_key").between(first, last) for *_, first, last in found)
+                return F.col("period").isin([row.period for row in found]) & reduce(or_, ranges, F.lit(False))
+        return F.col("period").isin(rows.agg(F.collect_set("period")).first()[0])
 
     def _complete(self, records: DataFrame) -> DataFrame:
         placed = records.withColumn("period", _period(F.col("row_key")))

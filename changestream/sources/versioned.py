@@ -7,14 +7,13 @@ half-way changes nothing. A table has one writer at a time.
 
 import re
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changestream.operators.ranking import newest_per_key
-from changestream.operators.skew import split_heavy
 from changestream.sources import files
 
 # How long a superseded segment stays for readers that opened the table before it was superseded.
@@ -33,6 +32,15 @@ class Segment(NamedTuple):
     last: int
 
 
+def outermost(segments: Iterable[Segment]) -> list[Segment]:
+    """Those of ``segments`` that no other of them supersedes, oldest first."""
+    live: list[Segment] = []
+    for segment in sorted(segments, key=lambda s: (s.first, -s.last)):
+        if not live or segment.last > live[-1].last:
+            live.append(segment)
+    return live
+
+
 class VersionedTable:
     """A table whose readers always see one complete version."""
 
@@ -47,15 +55,16 @@ class VersionedTable:
 
     def segments(self) -> list[Segment]:
         """The segments that make up the table now, oldest first."""
-        live: list[Segment] = []
-        for segment in sorted(self._all_segments(), key=lambda s: (s.first, -s.last)):
-            if not live or segment.last > live[-1].last:
-                live.append(segment)
-        return live
+        return outermost(self.all_segments())
+
+    def all_segments(self) -> list[Segment]:
+        """The segments in storage, superseded ones included."""
+        matches = map(_SEGMENT_NAME.fullmatch, files.children(self.spark, self.path))
+        return [Segment(int(match[1]), int(match[2])) for match in matches if match]
 
     def version(self) -> int:
         """The number of the last write; 0 before the first."""
-        return max((segment.last for segment in self._all_segments()), default=0)
+        return max((segment.last for segment in self.all_segments()), default=0)
 
     def folder(self, segment: Segment) -> str:
         """Where a segment's Parquet files lie."""
@@ -84,7 +93,7 @@ class VersionedTable:
 
         Segments of earlier runs are never deleted here. They are safe for housekeeping to remove.
         """
-        superseded = set(self._all_segments()) - set(self.segments())
+        superseded = set(self.all_segments()) - set(self.segments())
         now = time.monotonic()
         for segment in superseded & self._written.keys():
             if now - self._superseded_at.setdefault(segment, now) >= grace_seconds:
@@ -103,10 +112,6 @@ class VersionedTable:
             self.vacuum()
         return segment
 
-    def _all_segments(self) -> list[Segment]:
-        matches = map(_SEGMENT_NAME.fullmatch, files.children(self.spark, self.path))
-        return [Segment(int(match[1]), int(match[2])) for match in matches if match]
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key: the greatest by ``newest_by``, and among equals the last written.
@@ -127,14 +132,14 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema, partition_by)
         self.keys = tuple(keys)
         self.newest_by = tuple(newest_by)
-        self._precedence = (*newest_by, "segment")
+        self.precedence = (*newest_by, "segment")
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current row of every key. ``key_filter`` is pushed to the files and may test only the key."""
         segments = self.segments()
         rows = self._matching(segments, key_filter)
         if any(segment.first > 0 for segment in segments):
-            rows = newest_per_key(rows, self.keys, self._precedence)
+            rows = newest_per_key(rows, self.keys, self.precedence)
         return rows.select(*self.columns)
 
     def upsert(self, rows: DataFrame) -> Segment:
@@ -151,7 +156,7 @@ class KeyedTable(VersionedTable):
 
     def compact(self, key_filter: Column | None = None) -> Segment:
         """Rewrite the table without overwritten rows, and without the keys that fail ``key_filter``."""
-        return self.replace(self._settled(self._matching(self.segments(), key_filter), self._precedence))
+        return self.replace(self._settled(self._matching(self.segments(), key_filter), self.precedence))
 
     def _matching(self, segments: Sequence[Segment], key_filter: Column | None) -> DataFrame:
         rows = self.stored_rows(segments)
@@ -160,12 +165,10 @@ class KeyedTable(VersionedTable):
     def _settled(self, rows: DataFrame, newest_by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
         """One row per key, in partitions that each hold one sorted key range.
 
-        One shuffle both forms the ranges and gathers each key. Only heavy keys are reduced before it.
+        ``rows`` are scanned once and reduced on the map side. The ranges are sampled from what was shuffled.
         """
         order = [*self.partition_by, *self.keys]
-        light, heavy = split_heavy(rows, self.keys)
-        ranges = light.unionByName(newest_per_key(heavy, order, newest_by, summed)).repartitionByRange(*order)
-        return newest_per_key(ranges, order, newest_by, summed, in_order=True)
+        return newest_per_key(rows, order, newest_by, summed).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _merge_recent(self, version: int) -> None:
         span = 1
@@ -175,4 +178,4 @@ class KeyedTable(VersionedTable):
             return
         recent = [segment for segment in self.segments() if segment.first > version - span]
         if len(recent) > 1:
-            self._write(self._settled(self.stored_rows(recent), self._precedence), Segment(recent[0].first, version))
+            self._write(self._settled(self.stored_rows(recent), self.precedence), Segment(recent[0].first, version))

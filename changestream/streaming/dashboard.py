@@ -1,36 +1,59 @@
 """Feeding both stores from the topic and keeping the dashboard's datasets fresh."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream import schemas
+from changestream.functions.numbers import total
 from changestream.operators import dashboard
-from changestream.operators.ranking import newest_per_key
+from changestream.operators.ranking import newest_per_key, top_per_group
+from changestream.sources import files
+from changestream.sources.changes import Changes, changes_since
 from changestream.sources.stores import RawStore, counts_store
 from changestream.sources.topic import Topic
-from changestream.sources.versioned import VersionedTable
+from changestream.sources.versioned import KeyedTable, VersionedTable
 from changestream.streaming import ingest, processor
 from changestream.streaming.group import StreamGroup
+from changestream.workspace import Steps
 
 REFRESH_SECONDS = 8.0
 
 _LATEST_COUNT = "namespace BIGINT, change_count BIGINT, window_start TIMESTAMP, window_end TIMESTAMP"
 _RECENT_EVENT = f"row_key STRING, {schemas.EVENT_AS_TEXT}, {schemas.MESSAGE_POSITION}"
 _STATS = ", ".join(f"{name} BIGINT" for name in dashboard.STAT_NAMES)
-_PERIOD_TOTAL = "period STRING, total_events BIGINT, bot_edits BIGINT"
+_BAR = "position INT, namespace BIGINT, label STRING, change_count BIGINT, latest_total BIGINT"
+_RATE_POINT = "position INT, window_start TIMESTAMP, clock STRING, total BIGINT"
+_FEED_LINE = (
+    "position INT, row_key STRING, clock STRING, title STRING, user STRING, namespace_label STRING, type STRING, "
+    "author STRING, millis BIGINT"
+)
 
 
 class Dashboard:
-    """The two stores and the three datasets under one folder."""
+    """The two stores and the datasets drawn from them, under one folder. ``labels`` is the namespace lookup.
+
+    A refresh folds only the writes since the last one into the datasets, so its cost follows the traffic and
+    not the stored history. Each store's totals carry the store version that they reflect and are written
+    after its other datasets, so a refresh that is interrupted is simply made again.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, labels: DataFrame | None = None) -> None:
         self.raw = RawStore(spark, f"{folder}/raw_store")
         self.counts = counts_store(spark, f"{folder}/counts_store")
         self.rejects_folder = f"{folder}/rejects"
         self.latest_counts = VersionedTable(spark, f"{folder}/latest_counts", _LATEST_COUNT)
         self.recent_events = VersionedTable(spark, f"{folder}/recent_events", _RECENT_EVENT)
         self.stats = VersionedTable(spark, f"{folder}/stats", _STATS)
-        self._period_totals = VersionedTable(spark, f"{folder}/period_totals", _PERIOD_TOTAL)
+        self.chart = VersionedTable(spark, f"{folder}/chart", _BAR)
+        self.rate_line = VersionedTable(spark, f"{folder}/rate_line", _RATE_POINT)
+        self.feed = VersionedTable(spark, f"{folder}/feed", _FEED_LINE)
+        self._newest_counts = VersionedTable(spark, f"{folder}/newest_counts", schemas.WINDOW_COUNT)
+        self._event_totals = VersionedTable(spark, f"{folder}/event_totals", "total_events BIGINT, bot_edits BIGINT")
+        self._count_totals = VersionedTable(spark, f"{folder}/count_totals", "change_count BIGINT")
+        self._labels = files.no_rows(spark, schemas.LABEL) if labels is None else labels
         self._shown: tuple[int, int] | None = None
 
     def run(
@@ -52,31 +75,59 @@ class Dashboard:
         versions = (self.raw.version(), self.counts.version())
         if versions == self._shown:
             return
-        self._absorb_raw_writes()
-        counts = self.counts.read()
-        self.latest_counts.replace(dashboard.latest_counts(counts))
-        self.stats.replace(dashboard.stats(counts, self._period_totals.read()))
+        with ThreadPoolExecutor() as pool:
+            sides = [
+                pool.submit(_absorb, self.raw, RawStore.near, self._event_totals, self._redraw_events),
+                pool.submit(_absorb, self.counts, _same_windows, self._count_totals, self._redraw_counts),
+            ]
+        for side in sides:
+            side.result()
+        self.stats.replace(dashboard.stats(self._count_totals.read(), self._event_totals.read()))
         self._shown = versions
 
-    def _absorb_raw_writes(self) -> None:
-        """Bring the recent events and the totals up to date without scanning the raw store's history.
+    def _redraw_events(self, changes: Changes) -> dict[str, Column]:
+        newest = dashboard.recent_events(changes.rows.select("after.*"))
+        self.recent_events.replace(dashboard.recent_events(_overlaid(self.recent_events, newest, self.raw, changes)))
+        self.feed.replace(dashboard.live_feed(self.recent_events.read(), self._labels))
+        was_bot, is_bot = (F.col(f"{side}.bot").eqNullSafe("true").cast("long") for side in ("before", "after"))
+        return {"total_events": F.col("before").isNull().cast("long"), "bot_edits": is_bot - was_bot}
 
-        Only new rows can enter the recent list, and only the periods that they touch are recounted.
-        The totals carry the store version that they reflect and are written last, so a refresh that
-        is interrupted is simply made again.
-        """
-        fresh = [segment for segment in self.raw.segments() if segment.last > self._period_totals.version()]
-        if not fresh:
-            return
-        still_valid = F.lit(fresh[0].first > 0)
-
-        new_rows = self.raw.stored_rows(fresh).select(*self.recent_events.columns)
-        contenders = self.recent_events.read().where(still_valid).unionByName(new_rows)
-        self.recent_events.replace(
-            dashboard.recent_events(newest_per_key(contenders, ["row_key"], schemas.ARRIVAL_ORDER))
+    def _redraw_counts(self, changes: Changes) -> dict[str, Column]:
+        known = _overlaid(self._newest_counts, changes.rows.select("after.*"), self.counts, changes)
+        self._newest_counts.replace(
+            top_per_group(known, ["namespace"], [F.desc("window_start")], dashboard.RATE_POINTS + 1)
         )
+        newest = self._newest_counts.read()
+        self.latest_counts.replace(dashboard.latest_counts(newest))
+        self.chart.replace(dashboard.namespace_chart(self.latest_counts.read(), self._labels))
+        self.rate_line.replace(dashboard.rate_line(newest))
+        return {"change_count": F.col("after.change_count") - F.coalesce("before.change_count", F.lit(0))}
+
+
+def _absorb(
+    store: KeyedTable,
+    near: Callable[[DataFrame], Column],
+    totals: VersionedTable,
+    redraw: Callable[[Changes], dict[str, Column]],
+) -> None:
+    """Pass a store's new changes to ``redraw``, which says what each adds to the ``totals``."""
+    if store.version() == totals.version():
+        return
+    changes = changes_since(store, totals.version(), near)
+    with Steps(store.spark) as steps:
+        changes = changes._replace(rows=steps.save(changes.rows))
+        added = changes.rows.withColumns(redraw(changes)).select(*totals.columns)
+        parts = added.union(totals.read().where(F.lit(changes.incremental)))
+        totals.replace(parts.agg(*(total(name).alias(name) for name in totals.columns)), version=changes.version)
+
+
+def _overlaid(shown: VersionedTable, changed: DataFrame, store: KeyedTable, changes: Changes) -> DataFrame:
+    """The rows ``shown`` so far, with the ``changed`` ones added or in their place."""
+    earlier = shown.read().where(F.lit(changes.incremental)).withColumn("fresh", F.lit(False))
+    return newest_per_key(earlier.union(changed.select(*shown.columns, F.lit(True))), store.keys, ["fresh"])
+
 
-        touched = F.col("period").isin(self.raw.periods(fresh))
-        recounted = dashboard.event_totals(self.raw.read(touched), "period")
-        untouched = self._period_totals.read().where(still_valid & ~touched)
-        self._period_totals.replace(untouched.unionByName(recounted), version=fresh[-1].last)
+def _same_windows(counts: DataFrame) -> Column:
+    start = F.unix_micros("window_start")
+    first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in counts.agg(F.min(start), F.max(start)).first())
+    return F.col("window_start").between(first, last)

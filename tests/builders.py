@@ -4,7 +4,7 @@ import base64
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -122,6 +122,19 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(rows_of(result)) == Counter(expected)
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of ``work`` read from files, by the session's own bookkeeping."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in range(first, next_stage()))
+
+
 def stored_events(data_dir: Path, *required: str) -> list[dict]:
     """The events of a data folder that have all ``required`` fields, read without Spark."""
     events = pq.read_table(data_dir / "change_events.parquet").to_pylist()

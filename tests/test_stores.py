@@ -15,14 +15,17 @@ from changestream.sources.stores import RawStore
 from changestream.sources.versioned import KeyedTable, VersionedTable
 from tests.builders import (
     DAY,
+    add_file,
     assert_rows,
     change,
+    delivered,
     event_frame,
     flag,
     frame,
     millis,
     published,
     rows_of,
+    rows_read,
     scan_body,
     window_count,
 )
@@ -134,6 +137,14 @@ def test_an_interrupted_clean_up_loses_nothing_and_a_finished_one_frees_the_spac
     assert rows_of(raw_store.expire(store).report) == [(0, 2, 0, 0, 2, cutoff)]
 
 
+def test_a_load_scans_its_source_once_and_a_clean_up_skips_expired_periods(spark, store, tmp_path):
+    changes = [change(-10 * DAY, id=number) for number in range(2_000)] + [change(0), change(timestamp=10**13)]
+    events = spark.read.parquet(add_file(tmp_path / "events", schemas.DELIVERED_EVENT, delivered(changes)))
+    assert rows_read(spark, lambda: raw_store.bulk_load(store, events)) == len(changes)
+    assert rows_read(spark, lambda: raw_store.expire(store).report.collect()) < 1.1 * len(changes)
+    assert store.read().count() == 2
+
+
 def test_a_backfill_rewrites_only_the_days_that_have_events(spark, tmp_path):
     daily = counts_archive.DailyCounts(spark, str(tmp_path / "counts"))
     archive = frame(spark, schemas.WINDOW_COUNT, [*[window_count(-30, 0, 9)] * 2, window_count(600, 1, 9)])
