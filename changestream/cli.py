@@ -69,6 +69,7 @@ _OPTIONS = {
     "--counts": {"required": True, "help": "Parquet of window counts"},
     "--flags": {"required": True, "help": "Parquet of burst flags"},
     "--labels": {"required": True, "help": "CSV of the namespace lookup"},
+    "--panel-labels": {"help": "CSV of the namespace lookup; without it, namespaces are shown by number"},
     "--store": {"required": True, "help": "folder of the raw store"},
     "--rejects": {"required": True, "help": "folder for unreadable input"},
     "--output": {"required": True, "help": "folder that the job keeps its result in"},
@@ -78,6 +79,7 @@ _OPTIONS = {
     "--database-location": {"help": "where a new database keeps its managed tables"},
     "--checkpoint": {"required": True, "help": "shared folder for this job's progress"},
     "--follow": {"action": "store_true", "help": "keep running once the backlog is drained"},
+    "--unplaced": {"help": "folder for events that no window can hold; by default beside the progress"},
     "--console": {"action": "store_true", "help": "also print each batch"},
     "--window": {"default": _RULES.window},
     "--slide": {"default": _RULES.slide},
@@ -89,7 +91,7 @@ _OPTIONS = {
     "--from-key": {"required": True, "help": "first row key, included"},
     "--to-key": {"required": True, "help": "last row key, excluded"},
 }
-_STREAM = ("--checkpoint", "--follow")
+_STREAM = ("--checkpoint", "--follow", "--unplaced")
 _TOPIC = ("--topic", "--topic-option")
 _CONSUMER = (*_TOPIC, "--start", *_STREAM)
 _WINDOWS = ("--window", "--slide", "--lateness", "--threshold", "--epoch-unit")
@@ -156,16 +158,21 @@ def process(spark: SparkSession, args: Arguments) -> None:
 def count_namespaces(spark: SparkSession, args: Arguments) -> None:
     """Stream only the namespace counts."""
     with _streams(spark, args) as streams:
-        events = processor.topic_events(streams, _topic(args), _rules(args))
-        processor.count_namespaces(streams, events, args.counts, _rules(args), args.console)
+        processor.process_topic(streams, _topic(args), args.counts, None, _rules(args), args.console)
 
 
 @_command(*_CONSUMER, "--flags", *_WINDOWS, "--console")
 def flag_bursts(spark: SparkSession, args: Arguments) -> None:
     """Stream only the burst flags."""
     with _streams(spark, args) as streams:
-        events = processor.topic_events(streams, _topic(args), _rules(args))
-        processor.flag_bursts(streams, events, args.flags, _rules(args), args.console)
+        processor.process_topic(streams, _topic(args), None, args.flags, _rules(args), args.console)
+
+
+@_command(*_CONSUMER, *_WINDOWS)
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Print namespace counts and burst flags from the topic without storing them."""
+    with _streams(spark, args) as streams:
+        processor.monitor_topic(streams, _topic(args), _rules(args))
 
 
 @_command("--flags", "--output", "--quiet-minutes", *_STREAM)
@@ -192,10 +199,10 @@ def upsert_counts(spark: SparkSession, args: Arguments) -> None:
         processor.upsert_counts(streams, events, store, _rules(args))
 
 
-@_command(*_CONSUMER, "--output", *_WINDOWS, "--refresh-seconds")
+@_command(*_CONSUMER, "--output", *_WINDOWS, "--panel-labels", "--refresh-seconds")
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Feed both stores from the topic and refresh the dashboard's datasets."""
-    board = Dashboard(spark, args.output)
+    """Feed both stores from the topic and refresh the dashboard's stats, chart, rate line and feed."""
+    board = Dashboard(spark, args.output, read_labels(spark, args.panel_labels) if args.panel_labels else None)
     with _streams(spark, args) as streams:
         board.run(streams, _topic(args), _rules(args), args.refresh_seconds)
     return board.stats.read()
@@ -352,7 +359,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _streams(spark: SparkSession, args: Arguments) -> StreamGroup:
-    return StreamGroup(spark, args.checkpoint, args.follow)
+    return StreamGroup(spark, args.checkpoint, args.follow, args.unplaced)
 
 
 def _topic(args: Arguments) -> Topic:

@@ -1,5 +1,7 @@
 """UTC arithmetic on epoch milliseconds, so that no result depends on the session's time zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,15 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# First and last millisecond of the years 1 to 9999, the range of a SQL timestamp.
+# First and last millisecond of the years 1 to 9999.
 EARLIEST = -62_135_596_800_000
 LATEST = 253_402_300_799_999
 
+# A timestamp has 64 bits of microseconds, or 292,000 years each way. One year is left for the bounds of windows.
+FARTHEST = 2**63 // 1000 - 366 * DAY
+
+_UNITS = {"millisecond": 1, "second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
+
 # An epoch below this is before March 1973 as milliseconds, so it was most likely sent in seconds.
 SMALLEST_PLAUSIBLE = 100_000_000_000
 
@@ -20,13 +27,26 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_time(millis: Column | str) -> Column:
-    """Whether an epoch lies on the calendar; null for null."""
+def duration_millis(duration: str) -> int:
+    """The length of a duration such as ``'1 minute 30 seconds'``."""
+    parts = re.findall(rf"([0-9.]+)\s+({'|'.join(_UNITS)})", duration.lower())
+    if not parts:
+        raise ValueError(f"Expected a duration such as '30 seconds', not {duration!r}")
+    return round(sum(float(amount) * _UNITS[unit] for amount, unit in parts))
+
+
+def on_calendar(millis: Column | str) -> Column:
+    """Whether an epoch lies in the years 1 to 9999; null for null."""
     return _column(millis).between(EARLIEST, LATEST)
 
 
+def is_time(millis: Column | str) -> Column:
+    """Whether a timestamp can hold an epoch; null for null."""
+    return _column(millis).between(-FARTHEST, FARTHEST)
+
+
 def to_time(millis: Column | str) -> Column:
-    """The timestamp of an epoch, or null if it lies off the calendar."""
+    """The timestamp of an epoch, or null if none can hold it."""
     return F.when(is_time(millis), F.timestamp_millis(millis))
 
 
@@ -51,6 +71,6 @@ def utc_hour(millis: Column | str) -> Column:
 
 
 def utc_clock(millis: Column | str) -> Column:
-    """The UTC time of day of an epoch as ``HH:mm:ss``, or null if it lies off the calendar."""
+    """The UTC time of day of an epoch as ``HH:mm:ss``, or null if no timestamp can hold it."""
     minute, second = (F.pmod(floor_div(millis, unit), F.lit(60)) for unit in (MINUTE, SECOND))
     return F.when(is_time(millis), F.format_string("%02d:%02d:%02d", utc_hour(millis), minute, second))

@@ -2,49 +2,57 @@
 
 ``lateness`` is how long a view waits for stragglers. It bounds the state, and an event that comes
 later than that may be dropped.
-"""
 
-from collections.abc import Iterator
+Spark's watermark starts in 1970 and takes all earlier events for late. Watermarked views therefore run on
+a clock that is ``CLOCK_LEAD`` ahead, and set their window bounds back before they emit them.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changestream.functions import clock
 from changestream.functions.events import is_bot, page_order
 from changestream.functions.sketches import distinct_estimate
-from changestream.operators.counts import SLIDE, WINDOW
+from changestream.operators.counts import BURST_THRESHOLD, SLIDE, WINDOW, burst_flags, namespace_counts
 from changestream.operators.labels import with_display_label
 from changestream.operators.ranking import top_per_group
-from changestream.schemas import EVENT_FIELDS, PAGE
+from changestream.schemas import PAGE
 
 LATENESS = "1 minute"
 
-# Redeliveries and corrections can be days late, so views that show open results wait this long.
-LONG_LATENESS = "7 days"
+# Whole days, in milliseconds, that move the year 1 to just after the start of 1970.
+CLOCK_LEAD = clock.DAY - clock.EARLIEST
 
 
 def watermarked(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Let windows close once the greatest event time is ``lateness`` past their end."""
-    return events.withWatermark("event_time", lateness)
+    """Put events on the leading clock, where windows close once the greatest time is ``lateness`` past their end.
+
+    The events of :func:`unplaceable` are left out.
+    """
+    ahead = F.timestamp_millis(F.col("timestamp") + CLOCK_LEAD)
+    placed = events.where(clock.on_calendar("timestamp")).withColumn("event_time", ahead)
+    return placed.withWatermark("event_time", lateness)
 
 
-def first_deliveries(events: DataFrame, memory: str = LONG_LATENESS) -> DataFrame:
-    """Each distinct event once. It is remembered for ``memory`` from its arrival, whatever time it claims.
+def unplaceable(events: DataFrame) -> DataFrame:
+    """The events stamped outside the years 1 to 9999, with that ``reason``.
 
-    Spark shuffles all copies of an event to one task, so they are first thinned out where they are read.
+    One event stamped in microseconds would otherwise close every window for the next 55,000 years.
     """
-    fields = list(EVENT_FIELDS)
+    reason = F.when(F.col("timestamp") < 0, "before_year_1").otherwise("after_year_9999")
+    return events.where(~clock.on_calendar("timestamp")).drop("event_time").withColumn("reason", reason)
 
-    # Nested, so that it is shipped by value and executors need no copy of this package.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.Table.from_batches([batch]).group_by(fields, use_threads=False)
-            distinct = copies.aggregate([("arrived_at", "max")]).select([*fields, "arrived_at_max"])
-            yield from distinct.rename_columns(batch.schema.names).to_batches()
 
-    deliveries = events.select(*fields, "arrived_at")
-    thinned = deliveries.mapInArrow(thin_out, deliveries.schema)
-    return thinned.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(fields).drop("arrived_at")
+def final_counts(events: DataFrame, window: str = WINDOW, slide: str = SLIDE, lateness: str = LATENESS) -> DataFrame:
+    """The count of each sliding window and namespace, once the window has closed."""
+    return _with_true_bounds(namespace_counts(watermarked(events, lateness), window, slide, _offset(slide)))
+
+
+def final_flags(
+    events: DataFrame, window: str = WINDOW, threshold: int = BURST_THRESHOLD, lateness: str = LATENESS
+) -> DataFrame:
+    """Each user's bursts, once their window has closed."""
+    return _with_true_bounds(burst_flags(watermarked(events, lateness), window, threshold, _offset(window)))
 
 
 def user_sessions(events: DataFrame, gap: str = "30 minutes", lateness: str = LATENESS) -> DataFrame:
@@ -58,9 +66,12 @@ def user_sessions(events: DataFrame, gap: str = "30 minutes", lateness: str = LA
     ).drop("session_window")
 
 
-def bot_share(events: DataFrame, labels: DataFrame, lateness: str = LONG_LATENESS) -> DataFrame:
-    """Bot and human edits per hour and labelled namespace. Update mode shows unfinished hours too."""
-    hours = watermarked(events, lateness).groupBy(F.window("event_time", "1 hour"), "namespace").agg(
+def bot_share(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Bot and human edits per hour and labelled namespace. Update mode shows unfinished hours too.
+
+    Nothing is ever late, so the state holds a row per hour and namespace.
+    """
+    hours = events.groupBy(F.window("event_time", "1 hour"), "namespace").agg(
         F.count_if(is_bot()).alias("bot_edits"), F.count_if(~is_bot()).alias("human_edits")
     )
     share = F.col("bot_edits") / (F.col("bot_edits") + F.col("human_edits"))
@@ -82,9 +93,9 @@ def hourly_peaks(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
         F.sum("count").alias("change_count"),
         F.count("*").alias("active_minutes"),
         F.max("count").alias("peak_count"),
-        F.min("rank")["start"].alias("peak_minute"),
+        _true_time(F.min("rank")["start"]).alias("peak_minute"),
     )
-    return hours.select(F.col("hour.start").alias("hour_start"), "*").drop("hour")
+    return hours.select(_true_time(F.col("hour.start")).alias("hour_start"), "*").drop("hour")
 
 
 def page_state(events: DataFrame) -> DataFrame:
@@ -105,8 +116,9 @@ def page_state(events: DataFrame) -> DataFrame:
 
 def page_counts(events: DataFrame, window: str = "10 minutes", lateness: str = LATENESS) -> DataFrame:
     """``change_count`` per tumbling window and page."""
-    counts = watermarked(events, lateness).groupBy(F.window("event_time", window), *PAGE).count()
-    return counts.select(F.col("window.start").alias("window_start"), *PAGE, F.col("count").alias("change_count"))
+    windows = F.window("event_time", window, window, _offset(window))
+    counts = watermarked(events, lateness).groupBy(windows, *PAGE).count()
+    return counts.select(_true_start(), *PAGE, F.col("count").alias("change_count"))
 
 
 def top_pages(counts: DataFrame, limit: int = 5) -> DataFrame:
@@ -117,7 +129,25 @@ def top_pages(counts: DataFrame, limit: int = 5) -> DataFrame:
 
 def active_users(events: DataFrame, window: str = WINDOW, slide: str = SLIDE, lateness: str = LATENESS) -> DataFrame:
     """Events and estimated distinct users per sliding window and namespace."""
-    windows = watermarked(events, lateness).groupBy(F.window("event_time", window, slide), "namespace").agg(
+    sliding = F.window("event_time", window, slide, _offset(slide))
+    windows = watermarked(events, lateness).groupBy(sliding, "namespace").agg(
         F.count("*").alias("change_count"), distinct_estimate(F.col("user")).alias("approx_users")
     )
-    return windows.select(F.col("window.start").alias("window_start"), "namespace", "change_count", "approx_users")
+    return windows.select(_true_start(), "namespace", "change_count", "approx_users")
+
+
+def _offset(slide: str) -> str:
+    """Where windows must start on the leading clock to be aligned to the true epoch."""
+    return f"{CLOCK_LEAD % clock.duration_millis(slide)} milliseconds"
+
+
+def _true_time(ahead: Column) -> Column:
+    return F.timestamp_millis(F.unix_millis(ahead) - CLOCK_LEAD)
+
+
+def _true_start() -> Column:
+    return _true_time(F.col("window.start")).alias("window_start")
+
+
+def _with_true_bounds(windows: DataFrame) -> DataFrame:
+    return windows.withColumns({bound: _true_time(F.col(bound)) for bound in ("window_start", "window_end")})

@@ -7,7 +7,7 @@ from changestream.functions.clock import HOUR, MINUTE, floor_div, floor_to
 from changestream.functions.events import is_bot, page_order
 from changestream.operators.ordered import Lags, lag_columns, with_previous
 from changestream.operators.ranking import top_per_group
-from changestream.operators.skew import split_heavy
+from changestream.operators.skew import pairing_join, split_heavy
 from changestream.schemas import PAGE
 
 # The stretch of a heavy page's history that a single task puts in order.
@@ -42,7 +42,7 @@ def edits_after_creation(changes: DataFrame, within: int) -> DataFrame:
     """Pair each page creation with the edits that other users make to the page ``within`` a time.
 
     Only pairs with a row that is ``fresh`` are returned. The join key holds a time slot beside the page,
-    so a hot page is split over time and an edit meets only the creations near it.
+    so an edit meets only the creations near it. A slot that still makes many pairs is spread over tasks.
     """
     slot = floor_div("timestamp", within)
 
@@ -50,8 +50,8 @@ def edits_after_creation(changes: DataFrame, within: int) -> DataFrame:
         change = F.struct("arrival_id", "user", "timestamp", "fresh").alias(kind)
         return changes.where(F.col("type") == kind).select(*PAGE, slots.alias("slot"), change)
 
-    near = side("new", F.explode(F.array(slot, slot + 1))).join(side("edit", slot), [*PAGE, "slot"])
     new, edit = F.col("new"), F.col("edit")
+    near = pairing_join(side("edit", slot), side("new", F.explode(F.array(slot, slot + 1))), [*PAGE, "slot"], edit)
     delay = edit.timestamp - new.timestamp
     return near.where(delay.between(0, within) & (new.user != edit.user) & (new.fresh | edit.fresh)).select(
         new.arrival_id.alias("new_arrival_id"),

@@ -69,11 +69,14 @@ def topic_tail_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = read_table(spark, data_dir, "topic_messages")
     opened = recorded.agg(F.min(F.unix_micros("arrived_at"))).first()[0] or 0
     hours = (F.unix_micros("arrived_at") - opened) / (HOUR * 1000)
-    phases = {"before": hours < 6, "running": (hours >= 6) & (hours < 24), "away": hours >= 24}
-    for phase, arrives in phases.items():
-        topic.publish(recorded.where(arrives), batch=phase)
-        with StreamGroup(spark, f"{work}/progress") as streams:
-            consumed = ingest.tail_topic(streams, topic, f"{work}/consumed")
+    topic.publish(recorded.where(hours < 6), batch="before")
+    with StreamGroup(spark, f"{work}/progress", follow=True) as streams:
+        ingest.tail_topic(streams, topic, f"{work}/consumed")
+        topic.publish(recorded.where((hours >= 6) & (hours < 24)), batch="running")
+        streams.catch_up_and_stop()
+    topic.publish(recorded.where(hours >= 24), batch="away")
+    with StreamGroup(spark, f"{work}/progress") as streams:
+        consumed = ingest.tail_topic(streams, topic, f"{work}/consumed")
     return consumed.read()
 
 

@@ -15,6 +15,10 @@ from changestream.streaming import followups, late_data, processor, replay, view
 from changestream.streaming.group import Output, StreamGroup
 from changestream.workspace import new_folder
 
+_MONITORED_DAY = (
+    "dataset STRING, arrival_day INT, messages BIGINT, closed_until BIGINT, emitted_rows BIGINT, emitted_events BIGINT"
+)
+
 
 def stream_namespace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the topic's changes per namespace in sliding windows, writing each window once it is final."""
@@ -46,6 +50,21 @@ def stream_processor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("dataset", "window_start", "window_end", "namespace", "user", event_count)
 
 
+def stream_console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic day by day to the console alone, and report what each output read and printed."""
+    work = new_folder(spark, "monitor")
+    topic, figures = FolderTopic(f"{work}/topic"), []
+    for day in replay.deliveries(recorded_topic(data_dir).read(spark), replay.daily(), topic.path):
+        with StreamGroup(spark, f"{work}/progress") as streams:
+            outputs = processor.monitor_topic(streams, topic)
+        figures += [
+            (dataset, day, output.rows_read(), output.closed_until(), output.emitted_rows, output.emitted_events)
+            for dataset, output in outputs.items()
+        ]
+    times = {"arrival_day": F.date_from_unix_date("arrival_day"), "closed_until": F.timestamp_millis("closed_until")}
+    return spark.createDataFrame(figures, _MONITORED_DAY).withColumns(times)
+
+
 def stream_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the counts store from the archive, then upsert each final window of the event stream."""
     store = counts_store(spark, new_folder(spark, "counts-store"))

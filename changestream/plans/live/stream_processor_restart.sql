@@ -6,7 +6,7 @@ WITH days AS (
     GROUP BY day_no
 ), counted AS (
     SELECT *, epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end
-    FROM (SELECT *, "timestamp" - "timestamp" % 30000 - unnest([0, 30000]) AS start_ms FROM topic_events)
+    FROM (SELECT *, slide_ms - unnest([0, 30000]) AS start_ms FROM timed_topic_events)
     JOIN days ON day_no = epoch_us(arrived_at) // 86400000000
     WHERE (latest_before IS NULL OR start_ms + 120000 > latest_before)
       AND start_ms + 120000 <= (SELECT max("timestamp") FROM topic_events)

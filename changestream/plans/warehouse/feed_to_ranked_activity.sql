@@ -9,7 +9,7 @@ WITH objects AS MATERIALIZED (
 ), closed AS (
     SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end, namespace,
            count(*) AS change_count
-    FROM (SELECT namespace, ms - ms % 30000 - unnest([0, 30000]) AS start_ms FROM typed)
+    FROM (SELECT namespace, ms - (ms % 30000 + 30000) % 30000 - unnest([0, 30000]) AS start_ms FROM typed)
     WHERE start_ms + 120000 <= (SELECT max(ms) FROM typed)
     GROUP BY ALL
 )

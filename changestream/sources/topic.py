@@ -5,7 +5,6 @@ Both take and give messages with the columns of :data:`changestream.schemas.MESS
 always resumes where it stopped. ``options`` go to Spark's Kafka connector or file source.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -18,7 +17,6 @@ from changestream.sources import files
 _KAFKA_SCHEME = "kafka://"
 
 _FILE = "_metadata.file_path"
-_WRITTEN_AT = "_metadata.file_modification_time"
 
 
 @dataclass(frozen=True)
@@ -36,13 +34,11 @@ class FolderTopic:
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Subscribe on behalf of the consumer that keeps its progress in ``checkpoint``."""
         messages = files.stream_folder(spark, self.path, schemas.MESSAGE, **self.options)
-        saved = files.remember(spark, f"{checkpoint}/subscribed-at", lambda: json.dumps(self._backlog_end(spark)))
-        end = json.loads(saved)
-        if end is None:
+        backlog = f"{checkpoint}/skipped-files"
+        if files.remember(spark, f"{checkpoint}/subscribed-from", lambda: self._subscribe(spark, backlog)) != "latest":
             return messages
-        # Spark applies this filter to the file list, so skipped files are never opened.
-        written, last = F.col(_WRITTEN_AT), F.timestamp_micros(F.lit(end["micros"]))
-        return messages.where((written >= last) & ~F.col(_FILE).isin(end["files"]))
+        skipped = spark.read.schema("file STRING").parquet(backlog)
+        return messages.withColumn("file", F.col(_FILE)).join(skipped, "file", "left_anti").drop("file")
 
     def create(self, spark: SparkSession) -> None:
         """Make the topic readable before its first message."""
@@ -52,17 +48,15 @@ class FolderTopic:
         """Add messages. Publishing the same ``batch`` again adds nothing."""
         files.append_once(messages.select(*schemas.ARRIVAL_ORDER, "value"), self.path, batch)
 
-    def _backlog_end(self, spark: SparkSession) -> dict | None:
-        """The last ``files`` that a new consumer skips, if any, and their time in ``micros``.
+    def _subscribe(self, spark: SparkSession, backlog: str) -> str:
+        """Say where a new consumer starts, having saved the names of the files that it skips as a table.
 
-        They are named because a coarse clock may give the same time to files that come later.
+        Their times would not do: a file may be written long before it is moved onto the topic.
         """
-        if not self.from_latest:
-            return None
-        written = self.read(spark).select(F.unix_micros(_WRITTEN_AT).alias("micros"), _FILE).distinct()
-        ticks = written.groupBy("micros").agg(F.collect_list("file_path").alias("files"))
-        last = ticks.orderBy(F.desc("micros")).first()
-        return None if last is None else last.asDict()
+        if self.from_latest and not files.exists(spark, backlog):
+            listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+            files.write_atomically(listed.select(F.col(_FILE).alias("file")), backlog)
+        return "latest" if self.from_latest else "earliest"
 
 
 @dataclass(frozen=True)

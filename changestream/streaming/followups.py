@@ -1,8 +1,8 @@
 """Matching page creations in a stream with the edits that follow them.
 
 A stream-stream join would write every edit into the state store only to evict nearly all of them
-again, and it cannot split a hot key. Here each batch is an ordinary join, which adaptive execution
-can split, and only the few rows that may still find a partner are saved for the next batch.
+again, and it cannot split a hot key. Here each batch is an ordinary join that spreads such a key,
+and only the few rows that may still find a partner are saved for the next batch.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,11 @@ from changestream.sources import files
 from changestream.sources.versioned import VersionedTable
 from changestream.streaming.group import Output, StreamGroup
 
+FOLLOWUP = (
+    "new_arrival_id BIGINT, edit_arrival_id BIGINT, namespace BIGINT, title STRING, creator STRING, editor STRING, "
+    "created_at TIMESTAMP, delay_ms BIGINT"
+)
+
 _QUERY = "followups"
 
 
@@ -41,7 +46,7 @@ def match_followups(
         waiting.vacuum(grace_seconds=0)
 
     streams.for_each_batch(_QUERY, changes, match)
-    return Output(edits_after_creation(changes, within_millis), folder)
+    return Output(files.no_rows(streams.spark, FOLLOWUP), folder)
 
 
 def _still_waiting(changes: DataFrame, within: int, lateness: int) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changestream.operators import live
 from changestream.sources import files
 from changestream.streaming.tuning import Tuning, tuned
 
@@ -30,13 +31,17 @@ class StreamGroup:
 
     Leaving the ``with`` block waits for all of them. If one fails, the others are stopped and its error
     is raised. Queries end once the backlog is drained, unless ``follow`` keeps them running.
+    Events that its windows cannot place go to ``unplaced_folder``, which by default lies beside the progress.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, follow: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, follow: bool = False, unplaced_folder: str | None = None
+    ) -> None:
         self.spark = spark
         self.checkpoint = checkpoint.rstrip("/")
         self.follow = follow
-        self._queries: list[StreamingQuery] = []
+        self.unplaced_folder = unplaced_folder or f"{self.checkpoint}/unplaced-events"
+        self.queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "StreamGroup":
         return self
@@ -46,7 +51,7 @@ class StreamGroup:
             if error is None:
                 self.wait()
         finally:
-            for query in self._queries:
+            for query in self.queries.values():
                 query.stop()
 
     def progress_folder(self, name: str) -> str:
@@ -63,9 +68,10 @@ class StreamGroup:
         self._start(name, rows.writeStream.format("parquet").option("path", folder), tuning)
         return Output(rows, folder)
 
-    def to_console(self, name: str, rows: DataFrame, truncate: bool = False, tuning: Tuning = Tuning.NONE) -> None:
-        """Print the first rows of each batch."""
-        self._start(name, rows.writeStream.format("console").option("truncate", truncate), tuning)
+    def record_unplaced(self, events: DataFrame) -> None:
+        """Keep the events that a watermarked query leaves out, each with its reason. Only a job's first call counts."""
+        if "unplaced" not in self.queries:
+            self.to_parquet("unplaced", live.unplaceable(events), self.unplaced_folder)
 
     def for_each_batch(
         self,
@@ -99,10 +105,16 @@ class StreamGroup:
         if not self.follow:
             self.wait()
 
+    def catch_up_and_stop(self) -> None:
+        """End queries that ``follow`` their input, once they have handled all that has arrived so far."""
+        for query in self.queries.values():
+            query.processAllAvailable()
+            query.stop()
+
     def wait(self, seconds: float = math.inf) -> bool:
         """Wait until all queries have ended or ``seconds`` have passed, and return whether they ended."""
         deadline = time.monotonic() + seconds
-        running = self._queries
+        running = list(self.queries.values())
         while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(0.1)]
         return not running
@@ -111,5 +123,5 @@ class StreamGroup:
         writer = writer.option("checkpointLocation", self.progress_folder(name))
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        with tuned(self.spark, tuning, self.checkpoint):
-            self._queries.append(writer.start())
+        with tuned(self.spark, tuning):
+            self.queries[name] = writer.start()

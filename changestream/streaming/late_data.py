@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream import schemas
-from changestream.functions.clock import SECOND
+from changestream.functions.clock import EARLIEST, SECOND, on_calendar
 from changestream.functions.numbers import total
 from changestream.operators import counts, live
 from changestream.operators.messages import timed
@@ -32,14 +32,15 @@ def count_with_ledger(
     Spark drops late events without saying which. So the events also pass by the aggregate, in the same
     query and thus the same batches, and are held against the watermark that the aggregate used.
     """
-    events = timed(events)
-    closed = counts.namespace_counts(live.watermarked(events, f"{lateness_seconds} seconds"), window, slide)
+    streams.record_unplaced(events)
+    events = timed(events.where(on_calendar("timestamp")))
+    closed = live.final_counts(events, window, slide, f"{lateness_seconds} seconds")
     passing = counts.flatten_window(events.select(F.window("event_time", window, slide), "namespace", "timestamp"))
     clock = _EventClock(streams.spark, f"{streams.progress_folder(_QUERY)}/clock")
 
     def record(batch: DataFrame, number: int) -> None:
         # A batch's late filter uses the previous batch's watermark, which the batch before that one set.
-        closed_until = max(clock.after(number - 2) - lateness_seconds * SECOND, 0)
+        closed_until = clock.after(number - 2) - lateness_seconds * SECOND
         is_late = F.col("timestamp").isNotNull() & (F.unix_millis("window_end") <= closed_until)
         tallies = batch.groupBy(*_WINDOW_KEY).agg(
             total("change_count").alias("change_count"),
@@ -49,7 +50,7 @@ def count_with_ledger(
         with cached(tallies):
             entries = tallies.where(F.col("change_count") + F.col("dropped_count") > 0).drop("latest")
             files.append_once(entries, folder, streams.batch_name(_QUERY, number))
-            clock.advance(number, tallies.agg(F.max("latest")).first()[0])
+            clock.advance(number, tallies.agg(F.coalesce(F.max("latest"), F.lit(EARLIEST))).first()[0])
 
     both = closed.unionByName(passing, allowMissingColumns=True)
     streams.for_each_batch(_QUERY, both, record, tuning=Tuning.SMALL_STATE)
@@ -70,7 +71,7 @@ class _EventClock:
         self._folder = folder
 
     def after(self, batch: int) -> int:
-        return int(files.read_note(self._spark, f"{self._folder}/{batch}")) if batch >= 0 else 0
+        return int(files.read_note(self._spark, f"{self._folder}/{batch}")) if batch >= 0 else EARLIEST
 
-    def advance(self, batch: int, latest: int | None) -> None:
-        files.remember(self._spark, f"{self._folder}/{batch}", lambda: max(self.after(batch - 1), latest or 0))
+    def advance(self, batch: int, latest: int) -> None:
+        files.remember(self._spark, f"{self._folder}/{batch}", lambda: max(self.after(batch - 1), latest))

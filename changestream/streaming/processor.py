@@ -1,7 +1,4 @@
-"""The core stream: namespace counts and burst flags, each window emitted once when it is final.
-
-Spark's watermark starts at the epoch, so an event stamped before 1970 is always late.
-"""
+"""The core stream: namespace counts and burst flags, each window emitted once when it is final."""
 
 from dataclasses import dataclass
 
@@ -9,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestream import schemas
-from changestream.functions.clock import MINUTE
+from changestream.functions.clock import EARLIEST, MINUTE
 from changestream.operators import alerts, counts, live
-from changestream.operators.messages import parse_events, timed
+from changestream.operators.messages import MILLIS_PER_EPOCH_UNIT, parse_events
 from changestream.sources import files
 from changestream.sources.topic import Topic
 from changestream.sources.versioned import KeyedTable
+from changestream.streaming.console import ConsoleOutput
 from changestream.streaming.group import Output, StreamGroup
 from changestream.streaming.tuning import Tuning
 
@@ -31,57 +29,73 @@ class Rules:
 
     def namespace_counts(self, events: DataFrame) -> DataFrame:
         """The stream of final counts."""
-        return counts.namespace_counts(live.watermarked(timed(events), self.lateness), self.window, self.slide)
+        return live.final_counts(events, self.window, self.slide, self.lateness)
 
     def burst_flags(self, events: DataFrame) -> DataFrame:
         """The stream of final flags."""
-        return counts.burst_flags(live.watermarked(timed(events), self.lateness), self.window, self.threshold)
+        return live.final_flags(events, self.window, self.threshold, self.lateness)
 
 
 DEFAULT_RULES = Rules()
 
 
 def topic_events(streams: StreamGroup, topic: Topic, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Subscribe to a topic and parse its messages into events."""
-    return parse_events(topic.stream(streams.spark, streams.checkpoint), rules.epoch_unit)
+    """Subscribe to a topic, parse its messages into events, and record those that no window can hold."""
+    messages = topic.stream(streams.spark, streams.checkpoint)
+    # A time off the calendar has many digits, so few messages are parsed a second time to find those.
+    digits = len(str(-EARLIEST // MILLIS_PER_EPOCH_UNIT[rules.epoch_unit]))
+    suspects = messages.where(F.col("value").cast("string").rlike(f"[0-9]{{{digits}}}"))
+    streams.record_unplaced(parse_events(suspects, rules.epoch_unit))
+    return parse_events(messages, rules.epoch_unit)
 
 
-def count_namespaces(
-    streams: StreamGroup, events: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, console: bool = False
-) -> Output:
-    """Append each closed window's counts to a Parquet folder, and with ``console`` print them too."""
-    final = rules.namespace_counts(events)
-    if console:
-        streams.to_console("counts-console", final, tuning=Tuning.SMALL_STATE)
-    return streams.to_parquet("counts", final, folder, Tuning.SMALL_STATE)
+def count_namespaces(streams: StreamGroup, events: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Output:
+    """Append each closed window's counts to a Parquet folder."""
+    streams.record_unplaced(events)
+    return streams.to_parquet("counts", rules.namespace_counts(events), folder, Tuning.SMALL_STATE)
 
 
-def flag_bursts(
-    streams: StreamGroup, events: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, console: bool = False
-) -> Output:
-    """Append each closed window's burst flags to a Parquet folder, and with ``console`` print them too."""
-    final = rules.burst_flags(events)
-    if console:
-        streams.to_console("flags-console", final, truncate=True, tuning=Tuning.LARGE_STATE)
-    return streams.to_parquet("flags", final, folder, Tuning.LARGE_STATE)
+def flag_bursts(streams: StreamGroup, events: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Output:
+    """Append each closed window's burst flags to a Parquet folder."""
+    streams.record_unplaced(events)
+    return streams.to_parquet("flags", rules.burst_flags(events), folder, Tuning.LARGE_STATE)
 
 
 def process_topic(
     streams: StreamGroup,
     topic: Topic,
-    counts_folder: str,
-    flags_folder: str,
+    counts_folder: str | None,
+    flags_folder: str | None,
     rules: Rules = DEFAULT_RULES,
     console: bool = False,
 ) -> None:
-    """Start the counts and the flags from one parsed stream."""
+    """Start the counts, the flags or both from one parsed stream, as far as they have a folder.
+
+    ``console`` also prints what reaches those folders, so nothing is read from the topic or counted twice.
+    """
+    events, echoes = topic_events(streams, topic, rules), []
+    if counts_folder:
+        echoes.append((_counts_console(streams, "echo"), count_namespaces(streams, events, counts_folder, rules)))
+    if flags_folder:
+        echoes.append((_flags_console(streams, "echo"), flag_bursts(streams, events, flags_folder, rules)))
+    if console:
+        streams.settle()
+        for echo, output in echoes:
+            echo.start(files.stream_folder(streams.spark, output.folder, output.stream.schema.toDDL()))
+
+
+def monitor_topic(streams: StreamGroup, topic: Topic, rules: Rules = DEFAULT_RULES) -> dict[str, ConsoleOutput]:
+    """Print the final ``counts`` and ``anomalies`` from one parsed stream, and store neither."""
     events = topic_events(streams, topic, rules)
-    count_namespaces(streams, events, counts_folder, rules, console)
-    flag_bursts(streams, events, flags_folder, rules, console)
+    return {
+        "counts": _counts_console(streams, "monitor").start(rules.namespace_counts(events), Tuning.SMALL_STATE),
+        "anomalies": _flags_console(streams, "monitor").start(rules.burst_flags(events), Tuning.LARGE_STATE),
+    }
 
 
 def upsert_counts(streams: StreamGroup, events: DataFrame, store: KeyedTable, rules: Rules = DEFAULT_RULES) -> None:
     """Write each closed window into the counts store, replacing any count that it held for that window."""
+    streams.record_unplaced(events)
     final = rules.namespace_counts(events).withColumn("origin", F.lit("stream"))
     streams.for_each_batch("counts-store", final, lambda batch, _: store.upsert(batch), tuning=Tuning.SMALL_STATE)
 
@@ -91,3 +105,11 @@ def alert_on_bursts(streams: StreamGroup, flags_folder: str, folder: str, quiet_
     streams.settle()
     flags = files.stream_folder(streams.spark, flags_folder, schemas.BURST_FLAG)
     return streams.to_parquet("alerts", alerts.burst_alerts(flags, quiet_millis), folder, Tuning.LARGE_STATE)
+
+
+def _counts_console(streams: StreamGroup, purpose: str) -> ConsoleOutput:
+    return ConsoleOutput(streams, f"counts-{purpose}", "change_count")
+
+
+def _flags_console(streams: StreamGroup, purpose: str) -> ConsoleOutput:
+    return ConsoleOutput(streams, f"flags-{purpose}", "user_edit_count", truncate=True)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from changestream.sources import files
+from changestream.session import changed_settings, left_unset
 
 
 class Tuning(enum.Flag):
@@ -30,9 +30,6 @@ _CORES_PER_SMALL_PARTITION = 8
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-# Each query runs in a copy of the session. Given a class loader of its own, it would compile its plan anew.
-_EVERY_QUERY = {"spark.sql.artifact.isolation.enabled": "false"}
-
 _BY_NEED = {
     Tuning.LARGE_STATE: {
         "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
@@ -44,9 +41,13 @@ _BY_NEED = {
     Tuning.EARLY_SESSION_MERGE: {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
 }
 
-# On a mounted disk the default manager starts a shell process for every rename, which is atomic there
-# anyway, and Hadoop already keeps a checksum beside each file.
-_MOUNTED_CHECKPOINT = {
+# Settings that a session on one machine may choose for quicker batches. They give up safeguards, so no query
+# applies them by itself.
+SINGLE_MACHINE_SETTINGS = {
+    # Each query runs in a copy of the session. Given a class loader of its own, it compiles its plan anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # On a local disk the default manager starts a shell process for every rename, which is atomic there
+    # anyway, and Hadoop already keeps a checksum beside each file.
     "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -56,34 +57,20 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def tuned(spark: SparkSession, tuning: Tuning, checkpoint: str) -> Iterator[None]:
+def tuned(spark: SparkSession, tuning: Tuning) -> Iterator[None]:
     """Change the session's settings while a query starts and copies them, and then put them back.
 
     Apart from the number of partitions, a setting that the session has made itself is respected.
     """
-    with _STARTING:
-        changes = _changes(spark, tuning, checkpoint)
-        before = {key: spark.conf.get(key, None) for key in changes}
-        try:
-            for key, value in changes.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
-def _changes(spark: SparkSession, tuning: Tuning, checkpoint: str) -> dict[str, str]:
-    wanted = dict(_EVERY_QUERY)
+    with _STARTING, changed_settings(spark, _changes(spark, tuning)):
+        yield
+
+
+def _changes(spark: SparkSession, tuning: Tuning) -> dict[str, str]:
+    changes = {}
     for need, settings in _BY_NEED.items():
         if need in tuning:
-            wanted |= settings
-    if files.is_local(spark, checkpoint):
-        wanted |= _MOUNTED_CHECKPOINT
-    changes = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+            changes |= left_unset(spark, settings)
     if Tuning.SMALL_STATE in tuning:
         enough = max(spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_PARTITION, _FEWEST_PARTITIONS)
         changes[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), enough))

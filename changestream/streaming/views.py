@@ -1,13 +1,22 @@
 """Streams that keep a derived view of the events in a folder or a keyed table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changestream.functions.clock import HOUR
 from changestream.operators import live
 from changestream.operators.messages import timed
+from changestream.schemas import EVENT_FIELDS
+from changestream.sources import files
 from changestream.sources.versioned import KeyedTable
 from changestream.streaming.group import Output, StreamGroup
 from changestream.streaming.tuning import Tuning
 
+# Each hour until 2084 has a folder of its own. Wilder timestamps share those, which bounds their number.
+_HOUR_FOLDERS = 1_000_000
+
 
 def bot_share_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`track_bot_share` keeps."""
@@ -27,40 +36,47 @@ def page_state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["title", "namespace"])
 
 
-def deduplicate(streams: StreamGroup, events: DataFrame, folder: str, memory: str = live.LONG_LATENESS) -> Output:
-    """Append each distinct event once, however many times it is delivered within ``memory``."""
-    firsts = live.first_deliveries(events.dropna(subset="timestamp"), memory)
-    return streams.to_parquet("distinct", firsts, folder, Tuning.LARGE_STATE | Tuning.NO_IDLE_BATCHES)
+def deduplicate(streams: StreamGroup, events: DataFrame, folder: str) -> Output:
+    """Append each distinct event once, however often and however late it is delivered.
+
+    The output itself is the memory. Copies share their timestamp, so it is filed by event hour, and a batch is
+    held only against the hours that it touches. A batch that is run again finds its own rows there.
+    """
+    changes = events.select(*EVENT_FIELDS).dropna(subset="timestamp")
+    streams.for_each_batch("distinct", changes, lambda batch, _: _append_unseen(batch, folder))
+    return Output(changes, folder)
 
 
 def cut_sessions(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append each working session of a user once it has ended."""
+    streams.record_unplaced(events)
     sessions = live.user_sessions(timed(events, "user"), lateness=lateness)
     return streams.to_parquet("sessions", sessions, folder, Tuning.LARGE_STATE | Tuning.EARLY_SESSION_MERGE)
 
 
 def roll_up_hours(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append each namespace's total and busiest minute for every closed hour."""
+    streams.record_unplaced(events)
     return streams.to_parquet("hours", live.hourly_peaks(timed(events), lateness), folder, Tuning.SMALL_STATE)
 
 
 def rank_pages(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append the most changed pages of every closed ten minutes."""
+    streams.record_unplaced(events)
     counts = live.page_counts(timed(events, "title"), lateness=lateness)
     return streams.append_batches("top-pages", counts, folder, live.top_pages, Tuning.LARGE_STATE)
 
 
 def count_active_users(streams: StreamGroup, events: DataFrame, folder: str, lateness: str = live.LATENESS) -> Output:
     """Append each closed window's events and estimated distinct users per namespace."""
+    streams.record_unplaced(events)
     windows = live.active_users(timed(events), lateness=lateness)
     return streams.to_parquet("active-users", windows, folder, Tuning.LARGE_STATE)
 
 
-def track_bot_share(
-    streams: StreamGroup, events: DataFrame, labels: DataFrame, table: KeyedTable, lateness: str = live.LONG_LATENESS
-) -> None:
+def track_bot_share(streams: StreamGroup, events: DataFrame, labels: DataFrame, table: KeyedTable) -> None:
     """Upsert the hours that each batch changed. Rows hold totals, not increments, so a replay is harmless."""
-    shares = live.bot_share(timed(events), labels, lateness)
+    shares = live.bot_share(timed(events), labels)
     tuning = Tuning.SMALL_STATE | Tuning.NO_IDLE_BATCHES
     streams.for_each_batch("bot-share", shares, lambda batch, _: table.upsert(batch), "update", tuning)
 
@@ -69,3 +85,23 @@ def track_pages(streams: StreamGroup, events: DataFrame, table: KeyedTable) -> N
     """Upsert the pages that each batch changed. Rows hold totals, not increments, so a replay is harmless."""
     pages = live.page_state(timed(events, "title"))
     streams.for_each_batch("pages", pages, lambda batch, _: table.upsert(batch), "update", Tuning.LARGE_STATE)
+
+
+def _append_unseen(batch: DataFrame, folder: str) -> None:
+    spark = batch.sparkSession
+    hour = F.pmod(F.call_function("div", F.col("timestamp"), F.lit(HOUR)), F.lit(_HOUR_FOLDERS))
+    unseen = batch.distinct()
+    if stored := {name for name in files.children(spark, folder) if name.startswith("hour=")}:
+        touched = stored & {f"hour={number}" for (number,) in batch.select(hour).distinct().collect()}
+        reader = spark.read.schema(batch.schema).option("recursiveFileLookup", True)
+        seen = reader.parquet(*(f"{folder}/{name}" for name in touched))
+        unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in EVENT_FIELDS], "left_anti")
+
+    draft, name = files.OwnFolder(spark, beside=f"{folder}/hours"), uuid.uuid4().hex
+    try:
+        unseen.withColumn("hour", hour).hint("rebalance", "hour").write.partitionBy("hour").parquet(draft.path)
+        for written in files.children(spark, draft.path):
+            if written.startswith("hour="):
+                files.move(spark, f"{draft.path}/{written}", f"{folder}/{written}/batch={name}")
+    finally:
+        draft.remove()

@@ -8,6 +8,7 @@ import pytest
 from changestream import schemas
 from changestream.operators import skew
 from changestream.session import build_session
+from changestream.streaming.tuning import SINGLE_MACHINE_SETTINGS
 from tests.builders import add_file, frame
 from tests.odd_tables import LABELS, write_odd_tables
 from tests.stream_job import StreamJob
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            **SINGLE_MACHINE_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

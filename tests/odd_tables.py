@@ -21,11 +21,15 @@ UNREADABLE = ["", "42", "null", "[{}]", "plain text", '{"id": 4,', "{'id': 7}",
 # Activity crowds around these moments: an hour's edge, two midnights and a quiet afternoon.
 BUSY_MOMENTS = [-HOUR, 0, 15 * HOUR, DAY, DAY + 2 * HOUR]
 
+# A burst in the last minute of 1969, and a change in 1906.
+BEFORE_1970 = [*range(-60_000, 0, 9_999), -2_000_000_000_001]
+
 
 def write_odd_tables(folder: Path) -> Path:
     draw = random.Random(7)
     changes = [_change(draw) for _ in range(1200)]
     changes += draw.choices(changes, k=60) + [changes[0]] * 40
+    changes += [{**changes[1], "user": "ann", "timestamp": sent} for sent in BEFORE_1970]
     arrivals = [(_arrival(draw, fields), fields) for fields in changes]
     payloads = [(when, _payload(draw, fields)) for when, fields in arrivals]
     counts = _counts(draw)

@@ -94,7 +94,9 @@ def test_consumers_of_replayed_events(run, written):
     assert_rows(written("flags", "window_start", "user_edit_count"), [(30, 3), (33, 3)])
     run("upsert-counts --topic @topic --counts @counts --output @keyed --checkpoint @upserter")
     assert_rows(written("keyed", "change_count", "origin"), [(6, "archive"), (6, "stream")])
-    assert "total_events" in run("dashboard --topic @topic --output @board --checkpoint @refresher")
+    printed = run("dashboard --topic @topic --output @board --panel-labels @labels.csv --checkpoint @refresher")
+    assert "total_events" in printed and rows_of(written("board/chart", "label")) == [("Main",)]
+    assert "ann" in run("monitor --topic @topic --checkpoint @monitor")
 
 
 def test_the_life_of_a_raw_store(run, written, tmp_path):

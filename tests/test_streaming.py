@@ -5,9 +5,12 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from changestream import schemas
+from changestream.functions.clock import EARLIEST
 from changestream.jobs.counts_archive import seed_store
+from changestream.operators import counts
 from changestream.plans.inputs import scratch_database
 from changestream.sources import files
 from changestream.sources.feed import stream_feed
@@ -15,7 +18,20 @@ from changestream.sources.stores import counts_store
 from changestream.streaming import late_data, processor
 from changestream.streaming.dashboard import Dashboard
 from changestream.streaming.end_to_end import feed_to_report
-from tests.builders import DAY, add_file, assert_rows, burst, captured, change, frame, rows_of, window_count
+from changestream.streaming.tuning import SINGLE_MACHINE_SETTINGS, Tuning, tuned
+from tests.builders import (
+    DAY,
+    add_file,
+    assert_rows,
+    burst,
+    captured,
+    change,
+    frame,
+    millis,
+    rows_of,
+    timed_frame,
+    window_count,
+)
 from tests.stream_job import StreamJob
 
 
@@ -39,12 +55,53 @@ def test_the_rules_are_adjustable(spark, job):
     assert rows_of(spark.read.parquet(job.flags)) == [("ann", 0, 10, 2, True)]
 
 
-def test_the_console_gets_the_same_rows_as_the_folder(spark, job):
+def test_windows_of_any_length_stay_aligned_to_the_epoch(spark, job):
+    rules, changes = processor.Rules("34 minutes", "17 minutes", threshold=0), [change(0), change(DAY)]
     with job.streams() as streams:
-        output = processor.count_namespaces(streams, job.deliver([change(0), change(300)]), job.output, console=True)
-        queries = spark.streams.active
-    sinks = [progress.sink for query in queries for progress in query.recentProgress]
-    assert sum(sink.numOutputRows for sink in sinks if "Console" in sink.description) == output.read().count() == 2
+        processor.process_topic(streams, job.publish(changes), job.output, job.flags, rules)
+    first = timed_frame(spark, changes[:1])
+    assert_rows(spark.read.parquet(job.output), rows_of(counts.namespace_counts(first, rules.window, rules.slide)))
+    assert_rows(spark.read.parquet(job.flags), rows_of(counts.burst_flags(first, rules.window, rules.threshold)))
+
+
+def test_times_before_1970_count_and_those_off_the_calendar_are_recorded(spark, job):
+    off_calendar = {millis(0) * 1000: "after_year_9999", 2**63 - 1: "after_year_9999", EARLIEST - 1: "before_year_1"}
+    changes = [change(timestamp=sent) for sent in (-1, EARLIEST, *off_calendar, millis(0))]
+    with job.streams() as streams:
+        processor.process_topic(streams, job.publish(changes), job.output, job.flags)
+    starts = spark.read.parquet(job.output).select(F.unix_millis("window_start"))
+    assert_rows(starts, zip([-60_000, -30_000, EARLIEST - 30_000, EARLIEST]))
+    assert_rows(spark.read.parquet(streams.unplaced_folder).select("timestamp", "reason"), off_calendar.items())
+
+
+def test_the_console_echoes_both_folders_without_counting_again(spark, job, capsys):
+    with job.streams() as streams:
+        processor.process_topic(streams, job.publish([*burst(0), change(300)]), job.output, job.flags, console=True)
+    printed = capsys.readouterr().out
+    assert f"counts-echo, batch 0: {spark.read.parquet(job.output).count()} rows" in printed
+    assert "flags-echo, batch 0: 1 rows" in printed and "ann" in printed
+    assert [name for name, query in streams.queries.items() if query.lastProgress.stateOperators] == ["counts", "flags"]
+
+
+def test_the_console_alone_needs_no_folder_and_shortens_only_the_flags(job, tmp_path, capsys):
+    long_name, long_number = "a made-up name that goes on and on", -(2**63)
+    changes = [*burst(0, user=long_name, namespace=long_number), change(300), None]
+    with job.streams() as streams:
+        outputs = processor.monitor_topic(streams, job.publish(changes))
+    figures = {name: (out.rows_read(), out.emitted_rows, out.emitted_events) for name, out in outputs.items()}
+    assert figures == {"counts": (8, 2, 12), "anomalies": (8, 1, 6)}
+    assert {output.closed_until() for output in outputs.values()} == {millis(240)}
+    printed = capsys.readouterr().out
+    assert str(long_number) in printed and f"{long_name[:17]}..." in printed
+    assert {path.parent.name for path in tmp_path.rglob("*.parquet")} <= {"inbox", "unplaced-events"}
+
+
+def test_no_query_gives_up_a_safeguard_unasked(spark):
+    session = spark.newSession()
+    for key in SINGLE_MACHINE_SETTINGS:
+        session.conf.unset(key)
+    with tuned(session, ~Tuning.NONE):
+        assert not any(session.conf.get(key, None) for key in SINGLE_MACHINE_SETTINGS)
 
 
 def test_one_failing_query_stops_the_whole_job(spark, job):
@@ -78,10 +135,9 @@ def test_each_query_is_tuned_without_changing_the_session(spark, tmp_path):
     before, job = session.conf.getAll, StreamJob(session, tmp_path)
     with job.streams() as streams:
         processor.process_topic(streams, job.publish([change()]), job.output, job.flags)
-        queries = session.streams.active
     assert session.conf.getAll == before
 
-    states = [query.lastProgress.stateOperators[0] for query in queries]
+    states = [streams.queries[name].lastProgress.stateOperators[0] for name in ("counts", "flags")]
     by_rocksdb = {"rocksdbPutCount" in state.customMetrics: state.numShufflePartitions for state in states}
     assert by_rocksdb[False] < by_rocksdb[True] == 33
 

@@ -58,7 +58,7 @@ def test_the_publisher_neither_loses_nor_repeats_a_line_after_a_crash(spark, job
     assert_rows(files.read_folder(spark, job.rejects, schemas.FEED_REJECT).select("line_id"), [(1,), (11,)])
 
 
-@pytest.mark.parametrize("clock_step", [1, 0])
+@pytest.mark.parametrize("clock_step", [1, 0, -1000])
 def test_only_a_new_consumer_skips_the_backlog(job, clock_step):
     topic = FolderTopic(str(job.inbox), from_latest=True)
     for offset, value in enumerate([b"long before", b"before", b"after", b"\xff"]):
@@ -72,6 +72,20 @@ def test_only_a_new_consumer_skips_the_backlog(job, clock_step):
     assert_rows(consumed.read().select("msg_offset", "message"), [(2, "after"), (3, None)])
 
 
+def test_a_file_written_before_the_subscription_but_published_after_it_is_consumed_once(job, tmp_path):
+    add_file(tmp_path / "slow", schemas.MESSAGE, published([b"slow"], 7))
+    topic = FolderTopic(job.publish([b"backlog"]).path, from_latest=True)
+    with job.streams(follow=True) as streams:
+        consumed = ingest.tail_topic(streams, topic, job.output)
+        (tmp_path / "slow").rename(job.inbox / "slow")
+        streams.catch_up_and_stop()
+    assert rows_of(consumed.read(), "message") == [("slow",)]
+    job.lose_last_commit()
+    with job.streams() as streams:
+        ingest.tail_topic(streams, topic, job.output)
+    assert rows_of(consumed.read(), "message") == [("slow",)]
+
+
 def test_the_last_arrival_wins_in_the_archive_whichever_batch_brings_it(spark, job):
     store = RawStore(spark, job.output)
     for first_offset, title in [(10, "Fixed"), (0, "Typo")]:

@@ -1,7 +1,10 @@
 """Every stateful view keeps its state, and repeats no row, when it crashes between deliveries."""
 
+from changestream import schemas
+from changestream.sources import files
 from changestream.streaming import followups, views
-from tests.builders import DAY, HOUR, assert_rows, change, rows_of
+from tests.builders import DAY, HOUR, T0_MILLIS, assert_rows, at, change, rows_of, rows_read
+from tests.stream_job import StreamJob
 
 
 def test_a_redelivery_is_dropped_days_later_but_a_correction_is_not(job):
@@ -16,6 +19,34 @@ def test_deduplication_keeps_a_new_event_however_old_it_claims_to_be(job):
     assert job.restart_for_each(deliveries, views.deduplicate, job.output).read().count() == 4
 
 
+def test_deduplication_never_forgets_and_never_calls_an_arrival_late(job):
+    def arriving(day, seconds):
+        return [{**change(seconds), "arrived_at": at(day * DAY)}]
+
+    deliveries = [arriving(0, 0), arriving(20, 1), arriving(21, 2), arriving(30, 0), arriving(1, 3)]
+    output = job.restart_for_each(deliveries, views.deduplicate, job.output)
+    assert_rows(output.read(), [tuple(change(seconds).values()) for seconds in range(4)])
+
+
+def test_deduplicating_its_own_output_changes_nothing(spark, job, tmp_path):
+    stamps = [0, 0, -1, 2**63 - 1, -(2**63), None]
+    first = job.restart_for_each([[change(timestamp=sent) for sent in stamps]], views.deduplicate, job.output)
+    again = StreamJob(spark, tmp_path / "again")
+    with again.streams() as streams:
+        second = views.deduplicate(streams, files.stream_folder(spark, job.output, schemas.EVENT), again.output)
+    assert first.read().count() == 4
+    assert_rows(second.read(), rows_of(first.read()))
+
+
+def test_deduplication_reads_only_the_hours_that_a_batch_touches(spark, job):
+    def deliver(changes):
+        with job.streams() as streams:
+            views.deduplicate(streams, job.deliver(changes), job.output)
+
+    deliver([change(seconds) for seconds in range(0, 10 * HOUR, 36)])
+    assert rows_read(spark, lambda: deliver([change(5)])) < 110
+
+
 def test_a_session_ends_only_at_a_pause_of_over_half_an_hour(job):
     last = 3600.001
     deliveries = [[change(0)], [change(1800, bot="true"), change(last)], [change(last + 31 * 60, user="ben")]]
@@ -68,6 +99,13 @@ def test_the_bot_share_of_an_open_hour_is_kept_current(spark, job, labels):
     assert_rows(table.read(), [(0, 0, "Main", 1, 1, 0.5), (0, None, "NS:unknown", 0, 1, 0.0)])
 
 
+def test_the_bot_share_counts_an_event_however_late(spark, job, labels):
+    table = views.bot_share_table(spark, job.output)
+    deliveries = [[change(0)], [change(30 * DAY)], [change(1), change(timestamp=T0_MILLIS // 1000)]]
+    job.restart_for_each(deliveries, views.track_bot_share, labels, table)
+    assert_rows(table.read().select("human_edits"), [(2,), (1,), (1,)])
+
+
 def test_a_late_change_is_counted_but_does_not_become_the_latest(spark, job):
     table = views.page_state_table(spark, job.output)
     deliveries = [[change(0), change(0, user=None, type="log")], [change(-400 * DAY)], []]
