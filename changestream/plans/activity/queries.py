@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changestream.operators import counts, rates, reports
-from changestream.plans.inputs import labels, timed_events
+from changestream.operators import counts, growth, rates, reports
+from changestream.plans.inputs import labels, recorded_topic, timed_events
 from changestream.workspace import materialize
 
 
@@ -36,3 +36,8 @@ def namespace_rate_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report true totals and distinct users by day, hour and kind of namespace, with subtotals."""
     return rates.activity_rollup(timed_events(spark, data_dir), labels(spark, data_dir))
+
+
+def site_content_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how many bytes bots and humans add to and remove from each site, hour by hour."""
+    return growth.hourly_growth(growth.sized_changes(recorded_topic(data_dir).read(spark)))
