@@ -10,6 +10,7 @@ _ROUNDS = 10
 _SWEEPS = 6
 _ADMITTED_PER_ROUND = 100
 _LONGEST_STEP = 2.0
+_SMOOTHING_ROWS = 4
 _ENTRIES_AT_ONCE = 1 << 20
 
 
@@ -52,17 +53,28 @@ class LinearModel:
     dense_weights: np.ndarray
 
 
+def _log_ratios(matrix: BinaryMatrix, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """How far each feature moves the log-odds of the label, smoothed with a few rows at the overall rate."""
+    rate = (labels.sum() + 1) / (used.sum() + 2)
+    with_label = matrix.sums(labels) / rate + _SMOOTHING_ROWS
+    without = matrix.sums(used - labels) / (1 - rate) + _SMOOTHING_ROWS
+    return np.abs(np.log(with_label / without)) + 1e-9
+
+
 def fit_logistic(
     matrix: BinaryMatrix, dense: np.ndarray, labels: np.ndarray, used: np.ndarray, penalty: float
 ) -> tuple[LinearModel, np.ndarray]:
     """Fit on the ``used`` rows under an L1 ``penalty``; return the model and its probabilities for all rows.
 
+    A feature is scaled by its naive Bayes log-ratio (Wang and Manning, 2012), which comes to dividing its
+    penalty by that. Telling words then get weights that suffice alone, and incidental ones get none.
     Coordinate descent runs on a working set, which each round widens by the features that promise most.
     """
     labels, margins = np.where(used, labels, 0.0), np.zeros(len(labels))
     weights: dict[int, float] = {}
     dense_weights = np.zeros(dense.shape[1])
     dense_weights[0] = margins[:] = np.log((labels.sum() + 0.01) / (used.sum() - labels.sum() + 1))
+    penalties = penalty / _log_ratios(matrix, labels, used)
 
     def step(weight: float, rows: np.ndarray | slice, inputs: np.ndarray | float, shrink: float) -> float:
         predicted, counted = sigmoid(margins[rows]), used[rows] * inputs
@@ -76,7 +88,7 @@ def fit_logistic(
 
     for _ in range(_ROUNDS):
         predicted = sigmoid(margins)
-        excess = np.maximum(np.abs(matrix.sums(used * (labels - predicted))) - penalty, 0)
+        excess = np.maximum(np.abs(matrix.sums(used * (labels - predicted))) - penalties, 0)
         promise = excess**2 / (matrix.sums(used * predicted * (1 - predicted)) + 1)
         promise[list(weights)] = 0
         candidates = np.flatnonzero(promise)
@@ -84,7 +96,7 @@ def fit_logistic(
         weights |= dict.fromkeys(admitted.tolist(), 0.0)
         for _ in range(_SWEEPS):
             for column, weight in weights.items():
-                weights[column] = step(weight, matrix.rows(column), 1.0, penalty)
+                weights[column] = step(weight, matrix.rows(column), 1.0, penalties[column])
             for column, weight in enumerate(dense_weights):
                 dense_weights[column] = step(weight, slice(None), dense[:, column], penalty if column else 0.0)
             weights = {column: weight for column, weight in weights.items() if weight}

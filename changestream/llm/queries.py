@@ -9,8 +9,8 @@ from changestream.llm.ngram_model import train_model
 from changestream.llm.tables import in_small_batches, read_table
 from changestream.workspace import as_table, new_folder
 
-# A document is toxic from this probability on.
-TOXIC_FROM = 0.5
+# A document is toxic from this probability on. Training on a toxic text does more harm than losing a clean one.
+TOXIC_FROM = 0.3
 
 ARCHIVE_ROUND_TRIP_SQL = """
 WITH payloads AS (

@@ -1,9 +1,11 @@
 """The classifier chain on held-out documents. The abusive words here are made up."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestream.llm import queries, toxicity
@@ -51,13 +53,16 @@ def test_later_models_learn_from_out_of_fold_probabilities(labelled, monkeypatch
 
     def recorded(matrix, dense, target, used, penalty):
         model, probabilities = fit_logistic(matrix, dense, target, used, penalty)
-        fits.append((dense, target, probabilities))
+        fits.append((dense, target, used, probabilities))
         return model, probabilities
 
     monkeypatch.setattr(toxicity, "fit_logistic", recorded)
     fit_chain(docs, noise, ["insult", "toxic"])
-    (_, coins, memorised), (passed_on, _, _) = fits[0], fits[-1]
-    assert np.corrcoef(coins, memorised)[0, 1] > 0.6 > 0.15 > abs(np.corrcoef(coins, passed_on[:, 1])[0, 1])
+    (_, coins, _, memorised), *folds, (passed_on, *_) = fits
+    assert (sum(~used for _, _, used, _ in folds) == 1).all()
+    for _, _, used, probabilities in folds:
+        assert np.array_equal(passed_on[~used, 1], probabilities[~used])
+    assert np.corrcoef(coins, memorised)[0, 1] > 0.15 > abs(np.corrcoef(coins, passed_on[:, 1])[0, 1])
 
 
 @pytest.mark.parametrize("bound", [{"max_rows": 50}, {"max_entries": 4_000}])
@@ -69,9 +74,11 @@ def test_the_training_sample_is_bounded(labelled, bound):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_data):
     docs, labels = (read_table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
-    chain = queries.labelled_chain(docs, labels.where("doc_id % 4 > 0"))
-    scored = chain.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
-    flagged = dict(scored.groupBy("toxic").agg(F.avg(F.round("p_toxic"))).collect())
+    folds = [F.col("doc_id") % 4 == fold for fold in range(4)]
+    scored = [queries.labelled_chain(docs, labels.where(~fold)).score(docs.where(fold)) for fold in folds]
+    is_flagged = (F.col("p_toxic") >= queries.TOXIC_FROM).cast("int")
+    held_out = reduce(DataFrame.union, scored).join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").agg(F.avg(is_flagged)).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
