@@ -5,7 +5,7 @@ it, so a key that fills a third of the corpus costs its owner one entry per shar
 tasks travel as one row of packed columns. Replies come back in the order asked and so need no keys.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from changestream.llm import arrays
+from changestream.llm import arrays, tasks
 from changestream.workspace import ship_package
 
 # The text that one task holds. Its arrays take about thirty times as much.
@@ -49,6 +49,13 @@ class Shards:
         shard = F.pmod(dealt_by, F.lit(count)).cast("int").alias("shard")
         return cls(docs.select(shard, F.col("doc_id").cast("long"), "text"), count)
 
+    def waves(self, most: int) -> Iterator["Shards"]:
+        """The shards in up to ``most`` groups, as long as each keeps all cores busy for a few tasks."""
+        size = max(-(-self.count // most), 4 * self.rows.sparkSession.sparkContext.defaultParallelism)
+        for first in range(0, self.count, size):
+            rows = self.rows.withColumn("shard", F.col("shard") - first)
+            yield Shards(rows.where(F.col("shard").between(0, size - 1)), min(size, self.count - first))
+
     def look_up(
         self,
         ask: Callable[[pa.Table], Request],
@@ -79,40 +86,49 @@ class Shards:
             replies = _unpacked(parcels.sort_by("receiver"), answered)
             return finish(shard, context, *(column[places] for column in replies))
 
-        replies = self._deliver(ask, asked, receivers).applyInArrow(reply, _parcel_schema(answered))
-        returned = _dealt(replies, "sender", self.count)
-        return _dealt(self.rows, "shard", self.count).cogroup(returned).applyInArrow(conclude, schema)
-
-    def send(
-        self,
-        ask: Callable[[pa.Table], Request],
-        asked: Fields,
-        receive: Callable[..., pa.Table],
-        schema: str,
-        receivers: int,
-    ) -> DataFrame:
-        """The outward half of :meth:`look_up`: the rows that ``receive(receiver, *columns)`` returns."""
-
-        def accept(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-            return receive(key[0].as_py(), *_unpacked(parcels, asked))
-
-        return self._deliver(ask, asked, receivers).applyInArrow(accept, schema)
-
-    def _deliver(self, ask: Callable[[pa.Table], Request], asked: Fields, receivers: int) -> GroupedData:
-        def post(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-            sent_to, columns, _ = ask(shard)
-            order = arrays.sorting_order(sent_to)
-            bounds = arrays.run_bounds(arrays.opens_run(sent_to[order]))
-            addresses = {
-                "sender": np.full(len(bounds) - 1, key[0].as_py(), np.int32),
-                "receiver": sent_to[order[bounds[:-1]]].astype(np.int32),
-                "entries": np.diff(bounds),
-            }
-            return pa.table(addresses | _packed([column[order] for column in columns], bounds, asked))
-
         ship_package(self.rows.sparkSession)
-        parcels = _dealt(self.rows, "shard", self.count).applyInArrow(post, _parcel_schema(asked))
-        return _dealt(parcels, "receiver", receivers)
+        shards = _dealt(self.rows, "shard", self.count)
+        parcels = shards.applyInArrow(lambda shard: _posted(ask, asked, shard), _parcel_schema(asked))
+        replies = _dealt(parcels, "receiver", receivers).applyInArrow(reply, _parcel_schema(answered))
+        return shards.cogroup(_dealt(replies, "sender", self.count)).applyInArrow(conclude, schema)
+
+
+def send(
+    shards: DataFrame,
+    ask: Callable[[pa.Table], Request],
+    asked: Fields,
+    receive: Callable[..., pa.Table],
+    schema: str,
+    receivers: int,
+) -> DataFrame:
+    """The outward half of a look-up: the rows that ``receive(receiver, *columns)`` returns.
+
+    Here each row is a whole shard, so the shards stay where they are.
+    """
+
+    def post_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from _posted(ask, asked, pa.table(batch[row : row + 1])).to_batches()
+
+    def accept(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+        return receive(key[0].as_py(), *_unpacked(parcels, asked))
+
+    parcels = tasks.map_batches(shards, post_each, _parcel_schema(asked))
+    return _dealt(parcels, "receiver", receivers).applyInArrow(accept, schema)
+
+
+def _posted(ask: Callable[[pa.Table], Request], asked: Fields, shard: pa.Table) -> pa.Table:
+    """A shard's request as one parcel per receiver."""
+    sent_to, columns, _ = ask(shard)
+    order = arrays.sorting_order(sent_to)
+    bounds = arrays.run_bounds(arrays.opens_run(sent_to[order]))
+    addresses = {
+        "sender": pa.repeat(shard["shard"][0], len(bounds) - 1),
+        "receiver": sent_to[order[bounds[:-1]]].astype(np.int32),
+        "entries": np.diff(bounds),
+    }
+    return pa.table(addresses | _packed([column[order] for column in columns], bounds, asked))
 
 
 def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:

@@ -12,6 +12,7 @@ the first word. Words are told apart by hashes of 62 bits.
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changestream.llm import arrays, ngram_tries, storage, tasks, words
+from changestream.llm import arrays, lookups, ngram_tries, storage, tasks, words
 from changestream.llm.lookups import SHARD_BYTES, Request, Shards
 from changestream.sources import files
 from changestream.workspace import Steps, new_folder
@@ -56,14 +57,14 @@ class NgramModel:
         """Open a model that :func:`train_model` wrote."""
         return cls(**json.loads(files.read_note(spark, f"{folder}/model.json")) | {"folder": folder})
 
-    def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, waves: int = 2) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, those seen in training (``n_known``) and two log10 probabilities.
 
         ``score`` is the model's. ``base_score`` is that of its lowest level alone, which adds one to each
         token's count and to one count for all unknown tokens. A null text is empty, so it has just the end
         mark. Repeated rows and null ids are scored like any other, and other columns are ignored.
+        Texts are scored in ``waves``, each of which frees its shuffle files before the next begins.
         """
-        shards = Shards.of_texts(docs, shard_bytes)
 
         def find_words(number: int, hashes: np.ndarray, _counts: np.ndarray) -> list[np.ndarray]:
             return ngram_tries.look_up_words(self._mapped(f"words-{number}"), hashes)
@@ -79,9 +80,13 @@ class NgramModel:
 
         codes = {f"code_{place}": np.uint8 for place in range(2 * self.order - 3)}
         with Steps(docs.sparkSession) as steps:
-            streams = _encoded(shards, find_words, self.vocabularies, steps)
-            scores = streams.look_up(ask, self._ngram_fields(), find_ngrams, codes, self._add_up, _SCORES, self.tries)
-            return steps.keep(steps.save(scores))
+            scored = []
+            for wave in Shards.of_texts(docs, shard_bytes).waves(waves):
+                streams = _encoded(wave, find_words, self.vocabularies, steps)
+                rows = streams.look_up(ask, self._ngram_fields(), find_ngrams, codes, self._add_up, _SCORES, self.tries)
+                scored.append(steps.save(rows))
+                steps.free(streams.rows)
+            return reduce(DataFrame.union, map(steps.keep, scored))
 
     def _mapped(self, name: str) -> dict[str, np.ndarray] | None:
         return None if name in self.absent else storage.map_arrays(f"{self.folder}/{name}.arrow")
@@ -172,7 +177,7 @@ def train_model(
         streams = _encoded(shards, count_words, model.vocabularies, steps)
         model = replace(model, spread_pairs=_pairs_to_spread(streams) if order > 2 and model.tries > 1 else ())
         fields = {"counts": np.int64, "first_word_counts": np.int64, **model._ngram_fields()}
-        steps.save(streams.send(model._counted_ngrams, fields, count_ngrams, "number long", model.tries))
+        steps.save(lookups.send(streams.rows, model._counted_ngrams, fields, count_ngrams, "number long", model.tries))
         train_tokens = streams.rows.agg(F.sum("size")).first()[0] or 0
 
     written = {name.removesuffix(".arrow") for name in files.children(spark, folder)}

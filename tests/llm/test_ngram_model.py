@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changestream.llm import ngram_tries, queries, storage
 from changestream.llm.elias_fano import MonotoneSequence
+from changestream.llm.lookups import Shards
 from changestream.llm.ngram_model import NgramModel, train_model
 from tests.llm.corpus import ODD_TEXTS, babble, documents, words_of
 
@@ -92,6 +93,14 @@ def test_scores_with_many_tries_and_a_pair_that_fills_a_third_of_the_corpus(spar
     assert [row.score for row in rows] == [pytest.approx(exact.row(text)[3], rel=0.03) for text in texts]
 
 
+def test_scoring_in_waves_changes_nothing(spark):
+    rng = random.Random(0)
+    docs = documents(spark, [(doc_id, " ".join(babble(rng, 20))) for doc_id in range(500)])
+    model, tiny = train_model(docs), 10_000 // spark.sparkContext.defaultParallelism
+    assert len(list(Shards.of_texts(docs, tiny).waves(2))) == 2
+    assert sorted(model.score(docs, tiny).collect()) == sorted(model.score(docs).collect())
+
+
 def test_context_helps_on_held_out_documents(spark, sample_tables):
     scores = queries.language_model_scores(spark, str(sample_tables))
     held_out = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
