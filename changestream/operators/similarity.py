@@ -3,12 +3,13 @@
 Items are put in one order, rarest first. Two sets can be similar only if their first common item
 leaves enough items after it in both, so only the leading items of each set look for partners. A
 popular item comes last and pairs nobody. See Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008). Sets stay rows throughout, so none has to fit in memory.
+Duplicate Detection" (2008). Small sets may have nothing but popular items, so they are joined on their
+first *two* common items. Large sets stay rows throughout, so none has to fit in memory.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.operators import skew
@@ -18,6 +19,9 @@ from changestream.workspace import as_table, materialize
 # Owners of one set are paired in blocks of about this many, so that a large family fills many tasks.
 _OWNERS_PER_BLOCK = 1_000
 
+# The pairs of leading items grow with the square of a set, so larger ones are joined on single items only.
+_LARGEST_WITH_PAIRS = 32
+
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of owners of distinct ``(owner, item)`` rows whose sets reach the Jaccard ``threshold``.
@@ -63,28 +67,45 @@ def _reaches(overlap: Column, size: Column, other_size: Column, threshold: Fract
 
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set that share an item early enough in both."""
-    # Popularity is taken in powers of two and cut further by hash, which splits the largest sets evenly.
-    tier = -(F.floor(F.log2("popularity")) * 64 + F.pmod(F.xxhash64("item"), F.lit(64)))
+    """Pairs of a ``small`` and a ``large`` set that share a signature early enough in both."""
+    signatures = as_table(_signatures(shared, threshold))
     remaining, size = F.col("remaining"), F.col("size")
-    slice_by = F.when(size > skew.SMALLEST_PART, tier)
-    placed = with_running(shared, ["owner"], [tier, "item"], slice_by, {"remaining": (F.sum, F.lit(1))})
-    leading = as_table(placed.where(_reaches(remaining, size, remaining, threshold)).drop("popularity"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
-            "item", F.struct("size", "owner").alias(name), F.col("remaining").alias(f"{name}_remaining")
-        )
+        owner = F.struct("size", "owner").alias(name)
+        return rows.select("item", "second", owner, remaining.alias(f"{name}_remaining"))
 
-    as_small = leading.where(_reaches(remaining, size, size, threshold))
+    # The smaller set chooses: pairs, if one common item cannot be enough and all its partners have pairs too.
+    by_pairs = ~_reaches(F.lit(1), size, size, threshold) & (size <= int(_LARGEST_WITH_PAIRS * threshold))
+    as_small = signatures.where(_reaches(remaining, size, size, threshold) & (by_pairs == (F.col("second") >= 0)))
     best_overlap = F.least("small_remaining", "large_remaining")
     possible = (F.col("small") < F.col("large")) & _reaches(
         best_overlap, F.col("small.size"), F.col("large.size"), threshold
     )
-    met = side(as_small, "small").join(side(leading, "large"), "item")
+    met = skew.pairing_join(side(signatures, "large"), side(as_small, "small"), ["item", "second"], F.col("large"))
     return met.where(possible).select("small", "large").distinct()
 
 
+def _signatures(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's leading items (with ``second`` -1), and for a small set also the pairs of them.
+
+    ``remaining`` is the most that the set can share with one whose first common items these are.
+    """
+    # Popularity is taken in powers of two and cut further by hash, which splits the largest sets evenly.
+    tier = -(F.floor(F.log2("popularity")) * 64 + F.pmod(F.xxhash64("item"), F.lit(64)))
+    remaining, size = F.col("remaining"), F.col("size")
+    slice_by = F.when(size > max(skew.SMALLEST_PART, _LARGEST_WITH_PAIRS), tier)
+    placed = with_running(shared, ["owner"], [tier, "item"], slice_by, {"remaining": (F.sum, F.lit(1))})
+    leading = placed.where(_reaches(remaining + 1, size, remaining + 1, threshold))
+
+    rarer = Window.partitionBy("owner", slice_by).orderBy(remaining.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    listed = leading.withColumn("rarer", F.collect_list(F.when(size <= _LARGEST_WITH_PAIRS, F.col("item"))).over(rarer))
+    signatures = listed.withColumn("second", F.explode(F.array_append("rarer", F.lit(-1).cast("long")))).select(
+        "owner", "size", "item", "second", (remaining + (F.col("second") >= 0).cast("int")).alias("remaining")
+    )
+    return signatures.where(_reaches(remaining, size, remaining, threshold))
+
+
 def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Count each candidate's common items by looking up those of the small set in the large one."""
     of_small = shared.select(F.col("owner").alias("small_owner"), "item")
@@ -106,7 +127,9 @@ def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) ->
 def _across_families(matches: DataFrame, owners: DataFrame) -> DataFrame:
     ones = owners.select(F.col("family").alias("small_owner"), F.col("owner").alias("one"))
     others = owners.select(F.col("family").alias("large_owner"), F.col("owner").alias("other"))
-    return matches.join(ones, "small_owner").join(others, "large_owner").select("one", "other", "shared", "similarity")
+    halves = as_table(skew.pairing_join(ones, matches, ["small_owner"], F.col("one")))
+    pairs = skew.pairing_join(others, halves, ["large_owner"], F.col("other"))
+    return pairs.select("one", "other", "shared", "similarity")
 
 
 def _within_families(owners: DataFrame) -> DataFrame:

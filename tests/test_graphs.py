@@ -8,13 +8,19 @@ from itertools import combinations, pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from changestream.operators import graph
+from changestream.operators import graph, similarity
 from changestream.operators.page_rank import page_rank
 from changestream.operators.similarity import similar_sets
 from changestream.plans.community import queries
+from changestream.sources import files
+from changestream.workspace import Steps, shared_folder
 from tests.builders import assert_rows, frame, rows_of, stored_events
 
 
+def step_folders(spark):
+    return set(files.children(spark, f"{shared_folder(spark)}/_drafts"))
+
+
 def assert_page_rank(result, weights, iterations):
     nodes = {node for edge in weights for node in edge}
     outgoing, incoming = Counter(), Counter()
@@ -79,7 +85,19 @@ def test_influence_follows_who_changes_a_page_after_whom(spark, data_dir):
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(10, 50), 40)
     edges = frame(spark, "a INT, b INT", [*pairwise(chain), (2, 1), (1, 2), (3, 3)])
-    assert_rows(graph.connected_components(edges), [(1, 1), (2, 1), *((node, 10) for node in chain)])
+    before = step_folders(spark)
+    with Steps(spark) as steps:
+        assert_rows(graph.connected_components(edges, steps), [(1, 1), (2, 1), *((node, 10) for node in chain)])
+        assert len(step_folders(spark) - before) == 1
+    assert step_folders(spark) == before
+
+
+def test_a_search_has_no_hop_limit_and_frees_its_steps(spark):
+    memberships = frame(spark, "node INT, group INT", [(link + end, link) for link in range(100) for end in (0, 1)])
+    before = step_folders(spark)
+    nearest = graph.nearest_sources(memberships.coalesce(1), frame(spark, "node INT", [(0,)]))
+    assert_rows(nearest, [(node, node, 0) for node in range(101)])
+    assert step_folders(spark) == before
 
 
 def test_the_smallest_of_equally_near_sources_wins(spark):
@@ -104,7 +122,7 @@ def test_reach_starts_from_the_worst_offenders(spark, data_dir):
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(4, 5)])
 def test_no_similar_pair_is_missed(spark, threshold, tiny_parts):
     draw = random.Random(5)
-    themes = [draw.sample(range(1, 200), size) for size in (3, 6, 10, 40)]
+    themes = [draw.sample(range(1, 200), size) for size in (3, 6, 10, 20, 40)]
     sets = {
         f"owner{number:02}": {0, *(item for item in draw.choice(themes) if draw.random() < 0.8)} for number in range(60)
     }
@@ -116,3 +134,23 @@ def test_no_similar_pair_is_missed(spark, threshold, tiny_parts):
     ]
     memberships = frame(spark, "owner STRING, item INT", [(owner, item) for owner in sets for item in sets[owner]])
     assert_rows(similar_sets(memberships, threshold, min_size=3), expected)
+
+
+def test_tiny_sets_that_share_a_single_item_are_found(spark):
+    memberships = frame(spark, "owner STRING, item INT", [("a", 1), ("b", 1), ("b", 2), ("c", 2), ("c", 3)])
+    assert_rows(similar_sets(memberships, Fraction(1, 3)), [("a", "b", 1, 1 / 2), ("b", "c", 1, 1 / 3)])
+
+
+def test_small_sets_of_popular_items_make_few_candidates(spark, monkeypatch):
+    draw, candidates, verified = random.Random(3), [], similarity._verified
+    rows = [(owner, item) for owner in range(2_000) for item in draw.sample(range(200), 6)]
+
+    def counted(pairs, *others):
+        candidates.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_verified", counted)
+    by_pairs = similar_sets(frame(spark, "owner INT, item INT", rows), Fraction(1, 2))
+    monkeypatch.setattr(similarity, "_LARGEST_WITH_PAIRS", 0)
+    assert_rows(by_pairs, rows_of(similar_sets(frame(spark, "owner INT, item INT", rows), Fraction(1, 2))))
+    assert 10 * candidates[0] < candidates[1]
