@@ -1,5 +1,7 @@
 """Grouping users into behaviour types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,5 +59,7 @@ def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
         F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in _STANDARDISED)
     )
     training = materialize(with_vector(cells, _STANDARDISED).select("features", "weight"))
-    fits = (KMeans(k=clusters, weightCol="weight", seed=seed, tol=0.02).fit(training) for seed in range(starts))
+    estimators = [KMeans(k=clusters, weightCol="weight", seed=seed, tol=0.02) for seed in range(starts)]
+    with ThreadPoolExecutor(starts) as pool:
+        fits = pool.map(lambda estimator: estimator.fit(training), estimators)
     return min(fits, key=lambda model: model.summary.trainingCost)
