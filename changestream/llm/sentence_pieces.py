@@ -61,7 +61,8 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, dropout: float = 0
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     encoder = tasks.portioned_udf(partial(encode_texts, vocabulary, dropout), "array<int>", 1 << 18)
-    return encoder(F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key))
+    # Declared nondeterministic, or Spark would encode a text anew for every expression that uses its ids.
+    return encoder.asNondeterministic()(F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -77,8 +77,10 @@ def test_segmentations_vary_with_the_seed_but_not_with_the_partitioning(sample_d
     assert sum(first[doc_id] != reseeded[doc_id] for doc_id in first) > 0.95 * len(first)
 
 
-def test_the_sample_decodes_without_loss(spark, sample_tables):
-    assert queries.piece_round_trip(spark, str(sample_tables)).groupBy("lossless").count().collect() == [(True, 1000)]
+def test_the_sample_is_encoded_once_and_decodes_without_loss(spark, sample_tables):
+    round_trip = queries.piece_round_trip(spark, str(sample_tables))
+    assert round_trip._jdf.queryExecution().optimizedPlan().toString().count("xxhash64") == 1
+    assert round_trip.groupBy("lossless").count().collect() == [(True, 1000)]
 
 
 def test_odd_rows(odd_docs, vocabulary):
