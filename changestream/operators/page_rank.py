@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changestream.operators import skew
-from changestream.workspace import as_table
+from changestream.workspace import Steps
 
 _POOL = -1
 
@@ -23,8 +23,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     The scores add up to 1.
     """
-    edges = as_table(edges)
-    nodes = as_table(_numbered_nodes(edges))
+    with Steps(edges.sparkSession) as steps:
+        return steps.keep(steps.save(_ranked(steps.save(edges), iterations, damping, steps)))
+
+
+def _ranked(edges: DataFrame, iterations: int, damping: float, steps: Steps) -> DataFrame:
+    nodes = steps.save(_numbered_nodes(edges))
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("links") == 0)).first()
     even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(size, 1)
 
@@ -34,7 +38,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     from_pool = vertices.select(
         F.lit(_POOL).alias("source"), _salt(pool_parts).alias("part"), "id", "parts", even_share.alias("share")
     )
-    links = as_table(_edge_links(edges, nodes, pool_parts).unionByName(from_pool))
+    links = steps.save(_edge_links(edges, nodes, pool_parts).unionByName(from_pool))
 
     scores = vertices.withColumn("score", even_share)
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("share") * F.col("score"))
@@ -43,7 +47,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         offers = scores.select(F.col("id").alias("source"), every_part.alias("part"), "score")
         scores = links.join(offers, ["source", "part"]).groupBy("id", "parts").agg(new_score.alias("score"))
         if done % _ITERATIONS_PER_SAVE == 0:
-            scores = as_table(scores)
+            scores = steps.save(scores)
     return nodes.join(scores, "id").select("node", "score", "incoming")
 
 

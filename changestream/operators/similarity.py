@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changestream.operators import skew
 from changestream.operators.ordered import with_running
-from changestream.workspace import as_table, materialize
+from changestream.workspace import Steps, as_table, materialize
 
 # Owners of one set are paired in blocks of about this many, so that a large family fills many tasks.
 _OWNERS_PER_BLOCK = 1_000
@@ -29,12 +29,14 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     The columns are ``owner_a`` (the smaller), ``owner_b``, ``shared`` and ``similarity``. Owners of
     equal sets form a family, for which a single owner takes part in the search.
     """
-    memberships = as_table(memberships)
-    owners = as_table(_families(memberships, min_size))
-    heads = owners.where(F.col("owner") == F.col("family")).select("owner", "size")
-    shared = as_table(_shared_items(memberships).join(heads, "owner"))
-    matches = as_table(_verified(_candidates(shared, threshold), shared, threshold))
-    pairs = _within_families(owners).unionByName(_across_families(matches, owners))
+    with Steps(memberships.sparkSession) as steps:
+        memberships = steps.save(memberships)
+        owners = steps.keep(steps.save(_families(memberships, min_size)))
+        heads = owners.where(F.col("owner") == F.col("family")).select("owner", "size")
+        shared = steps.save(_shared_items(memberships, steps).join(heads, "owner"))
+        candidates = _candidates(steps.save(_signatures(shared, threshold)), threshold)
+        matches = steps.save(_verified(candidates, shared, threshold))
+        pairs = _within_families(owners).unionByName(_across_families(matches, owners))
     return pairs.select(
         F.least("one", "other").alias("owner_a"), F.greatest("one", "other").alias("owner_b"), "shared", "similarity"
     )
@@ -55,10 +57,10 @@ def _families(memberships: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _shared_items(memberships: DataFrame) -> DataFrame:
+def _shared_items(memberships: DataFrame, steps: Steps) -> DataFrame:
     """The rows whose item has other owners too, with its ``popularity`` and a number in place of its name."""
     counted = memberships.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
-    items = as_table(counted.withColumn("number", F.monotonically_increasing_id()))
+    items = steps.save(counted.withColumn("number", F.monotonically_increasing_id()))
     return memberships.join(items, "item").select("owner", F.col("number").alias("item"), "popularity")
 
 
@@ -66,9 +68,8 @@ def _reaches(overlap: Column, size: Column, other_size: Column, threshold: Fract
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
 
 
-def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` set that share a signature early enough in both."""
-    signatures = as_table(_signatures(shared, threshold))
     remaining, size = F.col("remaining"), F.col("size")
 
     def side(rows: DataFrame, name: str) -> DataFrame:

@@ -39,6 +39,19 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set ``key`` inside the block unless the session has. Blocks that overlap in threads leave nothing behind."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has made no choice of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -112,11 +112,20 @@ def write_atomically(
 
 
 def append_once(rows: DataFrame, folder: str, batch: str) -> bool:
-    """Add ``rows`` to a Parquet folder unless it has that ``batch``; return whether they were added."""
-    target = f"{folder}/batch={batch}"
-    if exists(rows.sparkSession, target):
+    """Add ``rows`` to a Parquet folder unless it has that ``batch``; return whether they were computed.
+
+    A batch without rows leaves nothing, so a quiet stream does not fill the folder with empty ones.
+    """
+    spark, target = rows.sparkSession, f"{folder}/batch={batch}"
+    if exists(spark, target):
         return False
-    write_atomically(rows, target)
+    draft = OwnFolder(spark, beside=target)
+    try:
+        rows.write.parquet(draft.path)
+        if not spark.read.schema(rows.schema).parquet(draft.path).isEmpty():
+            move(spark, draft.path, target)
+    finally:
+        draft.remove()
     return True
 
 

@@ -1,5 +1,7 @@
 """Namespace counts that also account for the events which came too late to be counted."""
 
+from collections import deque
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,14 +66,25 @@ def ledger_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _EventClock:
-    """The greatest event time after each batch, in epoch milliseconds, saved with the query's progress."""
+    """The greatest event time after each batch, in epoch milliseconds, saved with the query's progress.
+
+    A batch looks two back, so a run removes its own notes once they are older than that.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._own_notes: deque[files.OwnFolder] = deque()
 
     def after(self, batch: int) -> int:
-        return int(files.read_note(self._spark, f"{self._folder}/{batch}")) if batch >= 0 else EARLIEST
+        return int(files.read_note(self._spark, f"{self._folder}/{batch}/latest")) if batch >= 0 else EARLIEST
 
     def advance(self, batch: int, latest: int) -> None:
-        files.remember(self._spark, f"{self._folder}/{batch}", lambda: max(self.after(batch - 1), latest))
+        if files.exists(self._spark, place := f"{self._folder}/{batch}"):
+            return
+        note = files.OwnFolder(self._spark, beside=place)
+        files.write_bytes(self._spark, f"{note.path}/latest", b"%d" % max(self.after(batch - 1), latest))
+        note.move_to(place)
+        self._own_notes.append(note)
+        if len(self._own_notes) > 3:
+            self._own_notes.popleft().remove()

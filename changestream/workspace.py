@@ -12,12 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changestream.session import changed_settings, left_unset
+from changestream.session import default_setting
 from changestream.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _HAVE_PACKAGE = weakref.WeakSet()
 
@@ -95,7 +95,7 @@ class Steps:
         """Like :func:`as_table`. The shuffle files behind ``rows`` are dropped as soon as the table stands."""
         folder = files.OwnFolder(self._spark, beside=new_folder(self._spark, "step"))
         try:
-            with changed_settings(self._spark, left_unset(self._spark, _DROP_SHUFFLE_FILES)):
+            with default_setting(self._spark, _DROP_SHUFFLE_FILES, "true"):
                 rows.write.parquet(folder.path)
         except Exception:
             folder.remove()

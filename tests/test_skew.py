@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changestream.functions.clock import floor_div
 from changestream.operators import ordered, ranking, skew
+from changestream.workspace import Steps
 from tests.builders import assert_rows, frame, rows_of
 
 
@@ -67,3 +68,24 @@ def test_a_key_with_a_third_of_the_rows_gets_a_third_of_the_32_parts(spark):
     many = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     parts = dict(rows_of(many.select(F.isnull("key"), skew.key_parts(many, ["key"])).distinct()))
     assert parts == {False: 1, True: 11}
+
+
+def test_a_key_that_makes_most_pairs_is_spread_over_tasks(spark):
+    keyed = spark.range(1_500).select(F.greatest("id", F.lit(1_000)).alias("key"), "id")
+    left, right = keyed.toDF("key", "one"), keyed.toDF("key", "other")
+    pairs = skew.pairing_join(left, right, ["key"], F.col("one"))
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == pairs.distinct().count() == left.join(right, "key").count()
+    assert max(per_task) < sum(per_task) / 3
+
+
+def test_adaptive_execution_splits_a_hot_key_between_stored_tables(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for threshold in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{threshold}", "16k")
+    with Steps(session) as steps:
+        links = steps.save(session.range(90_000).withColumn("node", F.least("id", F.lit(2_000))))
+        joined = links.join(steps.save(links.groupBy("node").count()), "node")
+        assert len(joined.toArrow()) == 90_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -37,6 +37,12 @@ def test_messages_map_to_and_from_kafka_records(spark):
     assert rows_of(received) == [(2, 7, 5, b"{}")]
 
 
+def test_a_batch_without_messages_leaves_no_folder(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    topic.publish(frame(spark, schemas.MESSAGE, []), "quiet")
+    assert topic.read(spark).isEmpty() and not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_text_capture_is_published_line_by_line(spark, job):
     job.inbox.mkdir()
     (job.inbox / "capture.txt").write_bytes(b':ok\n\ndata: {"a":1}\r\ndata: {"a":\ndata: 1}\ndata: {"a":"\xff"}\n')
