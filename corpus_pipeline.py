@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 return the columns of ``documents``. ``sf_dir`` is the data folder, from which the first stage reads its labels.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from changestream.llm import language, mixing, sentence_pieces
 from changestream.llm.jaccard import JaccardJoin
 from changestream.llm.queries import TOXIC_FROM, labelled_chain
 from changestream.llm.tables import in_small_batches, read_table
+from changestream.session import build_session
 from changestream.workspace import Steps
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             steps.free(*finished)
             finished = [docs]
         return steps.keep(docs)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
