@@ -7,6 +7,7 @@ pair does not come back, but either symbol may still merge with its other neighb
 
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,11 +34,17 @@ class MergeTable:
             if piece[:cut] in ids and piece[cut:] in ids
         }
         touching = {ids[a] << 24 | ids[b] for piece in ids for a, b in zip(piece, piece[1:]) if a in ids and b in ids}
-        self._pairs = pd.Index(_scattered(np.fromiter(merged, np.int64)))
+        self._pair_keys = np.fromiter(merged, np.int64)
+        self._pairs = pd.Index(_scattered(self._pair_keys))
         self._touching = pd.Index(_scattered(np.fromiter(touching, np.int64)))
         self._pieces = np.array([*merged.values(), -1])
         self.ranks = np.unique(-scores, return_inverse=True)[1]
 
+    @cached_property
+    def by_pair(self) -> dict[int, tuple[int, int]]:
+        """The rank and the piece of each ``left << 24 | right``, for asking about one pair at a time."""
+        return dict(zip(self._pair_keys.tolist(), zip(self.ranks[self._pieces].tolist(), self._pieces.tolist())))
+
     def pieces(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair spells, or -1."""
         return self._pieces[self._pairs.get_indexer(_scattered(left << 24 | right))]
@@ -68,7 +75,7 @@ class Agenda:
             chosen = np.flatnonzero((lengths > narrower) & (lengths <= width))
             self._merge_side_by_side(starts[chosen], lengths[chosen], width)
         for run in np.flatnonzero(lengths > _WIDTHS[-1]):
-            self._merge_from_heap(starts[run], lengths[run])
+            self._merge_from_heap(slice(bounds[run], bounds[run + 1]))
 
     def _merge_side_by_side(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
         """Each run has a column of agenda entries, and all runs take their best entry in the same step."""
@@ -91,22 +98,31 @@ class Agenda:
             has_before, has_after = np.flatnonzero(before >= 0), self._merge(places)
             enter(runs[np.append(has_before, has_after)], np.append(before[has_before], places[has_after]))
 
-    def _merge_from_heap(self, start: int, length: int) -> None:
+    def _merge_from_heap(self, run: slice) -> None:
         """A long run takes n log n steps this way, where scanning its entries would take n squared."""
+        symbols, keys, merges = self._symbols[run].tolist() + [NO_SYMBOL], self._keys[run].tolist(), self._table.by_pair
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        heap = []
 
-        def entries(places: np.ndarray) -> list[tuple[int, int, int]]:
-            accepted, ranks = self._offer(places)
-            return list(zip(ranks.tolist(), places[accepted].tolist(), self._offered[places[accepted]].tolist()))
+        def offer(place: int) -> None:
+            pair = symbols[place] << 24 | symbols[following[place]]
+            if pair in merges:
+                heapq.heappush(heap, (merges[pair][0], place, pair))
 
-        heap = sorted(entries(np.arange(start, start + length - 1)))
+        for place in range(len(keys)):
+            offer(place)
         while heap:
-            _, place, piece = heapq.heappop(heap)
-            if self._offered[place] == piece and self._symbols[place] != NO_SYMBOL:
-                self._merge(np.array([place]))
-                around = [left for left in (self._previous[place], place) if left >= 0]
-                self._offered[around] = -1
-                for entry in entries(np.array([left for left in around if self._next[left] >= 0], np.int64)):
-                    heapq.heappush(heap, entry)
+            _, place, pair = heapq.heappop(heap)
+            absorbed, piece = following[place], merges[pair][1]
+            is_current = pair == symbols[place] << 24 | symbols[absorbed]
+            if is_current and _mix_one(keys[place] + piece) >> 11 >= self._skip_below:
+                symbols[place], symbols[absorbed] = piece, NO_SYMBOL
+                following[place] = following[absorbed]
+                preceding[following[place]] = place
+                offer(place)
+                if place:
+                    offer(preceding[place])
+        self._symbols[run] = symbols[:-1]
 
     def _offer(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``places`` may merge with the symbol after them, and at what rank.
@@ -131,6 +147,14 @@ class Agenda:
         return has_after
 
 
+def _mix_one(value: int) -> int:
+    """:func:`changestream.llm.arrays.mix` for a single number."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
 def _scattered(keys: np.ndarray) -> np.ndarray:
     """Multiplying by an odd number keeps keys apart, and spreads them over the slots of a hash table."""
     return keys * 0x2545F4914F6CDD1D

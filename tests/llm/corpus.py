@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "one",
     "Ünï ÜNÏ   😀 漢字 \x00 ▁ </s> é",
     "12345 -- 67",
-    "a" * 3_000,
+    "a" * 300_000,
     " ".join(f"word{number * number % 5_003}" for number in range(90_000)),
 ]
 
