@@ -6,9 +6,9 @@ import numpy as np
 
 from changestream.llm import arrays
 
-_ROUNDS = 10
+_PASSES = 10
 _SWEEPS = 6
-_ADMITTED_PER_ROUND = 100
+_ADMITTED_PER_PASS = 100
 _LONGEST_STEP = 2.0
 _SMOOTHING_ROWS = 4
 _ENTRIES_AT_ONCE = 1 << 20
@@ -68,7 +68,7 @@ def fit_logistic(
 
     A feature is scaled by its naive Bayes log-ratio (Wang and Manning, 2012), which comes to dividing its
     penalty by that. Telling words then get weights that suffice alone, and incidental ones get none.
-    Coordinate descent runs on a working set, which each round widens by the features that promise most.
+    Coordinate descent runs on a working set, which each pass widens by the features that promise most.
     """
     labels, margins = np.where(used, labels, 0.0), np.zeros(len(labels))
     weights: dict[int, float] = {}
@@ -86,13 +86,13 @@ def fit_logistic(
         margins[rows] += (moved - weight) * inputs
         return moved
 
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         predicted = sigmoid(margins)
         excess = np.maximum(np.abs(matrix.sums(used * (labels - predicted))) - penalties, 0)
         promise = excess**2 / (matrix.sums(used * predicted * (1 - predicted)) + 1)
         promise[list(weights)] = 0
         candidates = np.flatnonzero(promise)
-        admitted = candidates[np.argsort(-promise[candidates], kind="stable")[:_ADMITTED_PER_ROUND]]
+        admitted = candidates[np.argsort(-promise[candidates], kind="stable")[:_ADMITTED_PER_PASS]]
         weights |= dict.fromkeys(admitted.tolist(), 0.0)
         for _ in range(_SWEEPS):
             for column, weight in weights.items():
