@@ -32,12 +32,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is reached through the operating system's own file system."""
-    system, _ = _locate(spark, path)
-    return system.getUri().getScheme() == "file"
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same to every process whatever its defaults."""
     system, location = _locate(spark, path)
