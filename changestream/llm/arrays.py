@@ -1,19 +1,29 @@
 """NumPy building blocks for working on many ragged rows at once inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+_CACHED_ELEMENTS = 1 << 15
+
+
+def pieces(length: int) -> Iterator[slice]:
+    """Slices that cover a length. A chain of operations is several times faster on arrays that fit the cache."""
+    return (slice(start, start + _CACHED_ELEMENTS) for start in range(0, max(length, 1), _CACHED_ELEMENTS))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the shifts and multipliers of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    mixed += 0x9E3779B97F4A7C15
-    mixed ^= mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed
+    result = values.astype(np.uint64)
+    for mixed in (result[piece] for piece in pieces(len(result))):
+        mixed += 0x9E3779B97F4A7C15
+        mixed ^= mixed >> 30
+        mixed *= 0xBF58476D1CE4E5B9
+        mixed ^= mixed >> 27
+        mixed *= 0x94D049BB133111EB
+        mixed ^= mixed >> 31
+    return result
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,28 +66,37 @@ def run_bounds(opens: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens), len(opens))
 
 
-def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of non-negative integers.
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and their stable ``argsort``.
 
     Keys that leave room for their position are sorted by value with it, which is several times faster.
     """
     position_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + position_bits > 63:
-        return np.argsort(keys, kind="stable")
-    tagged = keys.astype(np.int64) << position_bits
-    tagged |= np.arange(len(keys))
+    bits = int(keys.max(initial=0)).bit_length() + position_bits
+    if bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    tagged = keys.astype(np.uint32 if bits <= 32 else np.uint64)
+    tagged <<= position_bits
+    tagged |= np.arange(len(keys), dtype=np.uint32)
     tagged.sort()
-    tagged &= (1 << position_bits) - 1
-    return tagged
+    order = np.bitwise_and(tagged, (1 << position_bits) - 1, out=np.empty(len(keys), np.int64), casting="unsafe")
+    tagged >>= position_bits
+    return tagged, order
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers."""
+    return sort_with_order(keys)[1]
 
 
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rank of every key among the distinct ones, and the first position of each rank."""
-    order = sorting_order(keys)
-    opens = opens_run(keys[order])
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(opens) - 1
-    return ranks, order[opens]
+    ordered, order = sort_with_order(keys)
+    opens = opens_run(ordered)
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(opens, dtype=np.int32)
+    return np.subtract(ranks, 1, dtype=np.int64), order[np.flatnonzero(opens)]
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -123,27 +142,34 @@ def eight_byte_reads(data: np.ndarray) -> np.ndarray:
 
 def to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row of non-negative integers as one binary value, at seven bits to the byte."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    starts = bounds_of(sizes)
-    data = np.empty(starts[-1], np.uint8)
-    places = starts[:-1]
-    while len(values):
-        goes_on = values > 0x7F
-        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
-    return to_binary(data, starts[bounds])
+    encoded, offsets = [], np.zeros(len(bounds), np.int64)
+    for piece in pieces(len(values)):
+        largest = int(values[piece].max(initial=0))
+        rest = values[piece].astype(np.min_scalar_type(largest))
+        sizes = np.ones(len(rest), np.uint8)
+        for bits in range(7, largest.bit_length(), 7):
+            sizes += (rest >= 1 << bits).view(np.uint8)
+        starts = bounds_of(sizes)
+        offsets += starts.take(bounds - piece.start, mode="clip")
+        data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+        while len(rest):
+            goes_on = rest > 0x7F
+            data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) * 0x80
+            longer = np.flatnonzero(goes_on)
+            rest, places = rest.take(longer) >> 7, places.take(longer) + 1
+        encoded.append(data)
+    return to_binary(np.concatenate(encoded), offsets)
 
 
 def from_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all rows that :func:`to_varints` wrote, end to end."""
     data, _ = from_binary(column)
-    ends = np.flatnonzero(data <= 0x7F)
-    sizes = np.diff(ends, prepend=-1)
-    values = data[ends].astype(np.int64)
-    for back in range(1, sizes.max(initial=1)):
-        longer = np.flatnonzero(sizes > back)
-        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 0x7F
-    return values
+    # Each value starts as the place of its last byte, and is then read backwards up to the end of the one before.
+    result = np.flatnonzero(data <= 0x7F)
+    for values in (result[piece] for piece in pieces(len(result))):
+        places, unfinished = values - 1, np.arange(len(values))
+        values[:] = data.take(values)
+        while len(longer := np.flatnonzero((earlier := data.take(places)) > 0x7F)):
+            places, unfinished = places.take(longer) - 1, unfinished.take(longer)
+            values[unfinished] = values.take(unfinished) << 7 | earlier.take(longer) & 0x7F
+    return result

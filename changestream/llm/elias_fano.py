@@ -4,6 +4,7 @@ Both are plain named arrays, so they work straight from a memory-mapped file. Al
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 
@@ -14,21 +15,18 @@ Stored = Mapping[str, np.ndarray]
 # One unaligned read of eight bytes must hold a whole low part.
 _MOST_LOW_BITS = 56
 
-# Entry ``8 * byte + n`` is the position of that byte's n-th set bit.
-_NTH_BIT = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
-
 
 class MonotoneSequence:
-    """Non-decreasing integers in about ``3 + log2(last / count)`` bits each.
+    """Non-decreasing integers in about ``2 + log2(last / count)`` bits each.
 
-    The low bits of the values are packed side by side. Value ``i`` sets bit ``i + high part`` of a bit
-    vector, and a directory counts the set bits before each of its 64-bit words.
+    The low bits of the values are packed side by side, and value ``i`` sets bit ``i + high part`` of a bit
+    vector. A task asks about as many questions as there are values, so the indexes that find the n-th set
+    and unset bit are not stored but built on first use.
     """
 
     def __init__(self, stored: Stored, name: str) -> None:
         self.count, self._low_bits, self._last = stored[f"{name}.shape"].tolist()
-        self._lows = arrays.eight_byte_reads(stored[f"{name}.lows"])
-        self._highs, self._ones_before = stored[f"{name}.highs"], stored[f"{name}.directory"]
+        self._lows, self._highs = arrays.eight_byte_reads(stored[f"{name}.lows"]), stored[f"{name}.highs"]
 
     @staticmethod
     def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
@@ -37,44 +35,47 @@ class MonotoneSequence:
         low_bits = min(max((last // max(len(values), 1)).bit_length() - 1, 0), _MOST_LOW_BITS)
         value_bytes = values.astype("<i8").view(np.uint8).reshape(-1, 8)
         lows = np.packbits(np.unpackbits(value_bytes, axis=1, count=low_bits, bitorder="little"), bitorder="little")
-        vector = np.zeros(((last >> low_bits) + len(values)) // 64 * 64 + 64, bool)
+        vector = np.zeros((last >> low_bits) + len(values) + 1, bool)
         vector[(values >> low_bits) + np.arange(len(values))] = True
-        highs = np.packbits(vector, bitorder="little").view("<u8")
         return {
             f"{name}.shape": np.array([len(values), low_bits, last]),
             f"{name}.lows": np.append(lows, np.zeros(8, np.uint8)),
-            f"{name}.highs": highs,
-            f"{name}.directory": arrays.bounds_of(np.bitwise_count(highs))[:-1].astype(np.uint32),
+            f"{name}.highs": np.packbits(vector),
         }
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The values at ``positions``."""
-        words = np.searchsorted(self._ones_before, positions.astype(np.uint32), "right") - 1
-        bits = 64 * words + _nth_set_bit(self._highs[words], positions - self._ones_before[words])
-        return (bits - positions) << self._low_bits | self._low_parts(positions)
+        return (self._set_bits[positions] - positions) << self._low_bits | self._low_parts(positions)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value that is not below each target, and whether it equals the target."""
+        """The position of the first value that is not below each target, and whether it equals the target.
+
+        The values of one high part lie between two unset bits, and a binary search on their low parts does the rest.
+        """
         beyond = targets > self._last
         high, low = np.minimum(targets, self._last) >> self._low_bits, targets & (1 << self._low_bits) - 1
-        first, end = np.where(high > 0, self._count_up_to(np.maximum(high - 1, 0)), 0), self._count_up_to(high)
-        limit, searching = end.copy(), np.flatnonzero(first < end)
+        first, end = np.where(high > 0, self._unset_bits[high - 1] - high + 1, 0), self._unset_bits[high] - high
+        searching = np.flatnonzero(first < end)
+        lower, count, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):
-            lower, upper = first[searching], limit[searching]
-            middle = lower + upper >> 1
-            below = self._low_parts(middle) < low[searching]
-            lower, upper = np.where(below, middle + 1, lower), np.where(below, upper, middle)
-            first[searching], limit[searching] = lower, upper
-            searching = searching[lower < upper]
+            half = count >> 1
+            below = self._low_parts(lower + half) < wanted
+            first[searching] = lower = lower + below * (count - half)
+            undecided = np.flatnonzero(half)
+            searching, lower, count, wanted = (each[undecided] for each in (searching, lower, half, wanted))
         return np.where(beyond, self.count, first), ~beyond & (first < end) & (self._low_parts(first) == low)
 
-    def _count_up_to(self, high: np.ndarray) -> np.ndarray:
-        """How many values have at most this high part: the set bits before the unset bit of that number."""
-        zeros_before = 64 * np.arange(len(self._highs)) - self._ones_before
-        words = np.searchsorted(zeros_before, high, "right") - 1
-        return 64 * words + _nth_set_bit(~self._highs[words], high - zeros_before[words]) - high
+    @cached_property
+    def _set_bits(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._highs).view(bool))
+
+    @cached_property
+    def _unset_bits(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(~self._highs).view(bool))
 
     def _low_parts(self, positions: np.ndarray) -> np.ndarray:
+        if not self._low_bits:
+            return np.zeros_like(positions)
         bits = positions * self._low_bits
         return self._lows[bits >> 3].view(np.int64) >> (bits & 7) & (1 << self._low_bits) - 1
 
@@ -107,14 +108,3 @@ class TrieLevel:
         positions, equal = self._words.successor(np.repeat(bases, repeats) + words[asked])
         nodes[asked] = np.where(equal & (positions <= np.repeat(ends, repeats)), positions - 1, -1)
         return nodes
-
-
-def _nth_set_bit(words: np.ndarray, nth: np.ndarray) -> np.ndarray:
-    """Narrow each word down to the byte with its n-th set bit by counting the bits of lower halves."""
-    nth, skipped = nth.astype(np.uint8), np.zeros(len(words), np.uint8)
-    for half in (32, 16, 8):
-        in_lower = np.bitwise_count(words >> skipped & (1 << half) - 1)
-        in_upper = (nth >= in_lower).view(np.uint8)
-        nth -= in_lower * in_upper
-        skipped += half * in_upper
-    return skipped + _NTH_BIT[(words >> skipped & 0xFF).view(np.int64) * 8 + nth]

@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from changestream.llm import arrays, tasks
@@ -40,14 +40,14 @@ class Shards:
     count: int
 
     @classmethod
-    def of_texts(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
+    def of_texts(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES, *extra: Column) -> "Shards":
         """Deal documents by a hash of their id, which spreads copies, into as many shards as their size needs."""
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
         at_least = min(docs.sparkSession.sparkContext.defaultParallelism, size // (1 << 18))
         count = max(size // shard_bytes + 1, at_least)
         dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
         shard = F.pmod(dealt_by, F.lit(count)).cast("int").alias("shard")
-        return cls(docs.select(shard, F.col("doc_id").cast("long"), "text"), count)
+        return cls(docs.select(shard, F.col("doc_id").cast("long"), "text", *extra), count)
 
     def waves(self, most: int) -> Iterator["Shards"]:
         """The shards in up to ``most`` groups, as long as each keeps all cores busy for a few tasks."""
@@ -121,11 +121,11 @@ def send(
 def _posted(ask: Callable[[pa.Table], Request], asked: Fields, shard: pa.Table) -> pa.Table:
     """A shard's request as one parcel per receiver."""
     sent_to, columns, _ = ask(shard)
-    order = arrays.sorting_order(sent_to)
-    bounds = arrays.run_bounds(arrays.opens_run(sent_to[order]))
+    sent_to, order = arrays.sort_with_order(sent_to)
+    bounds = arrays.run_bounds(arrays.opens_run(sent_to))
     addresses = {
         "sender": pa.repeat(shard["shard"][0], len(bounds) - 1),
-        "receiver": sent_to[order[bounds[:-1]]].astype(np.int32),
+        "receiver": sent_to[bounds[:-1]].astype(np.int32),
         "entries": np.diff(bounds),
     }
     return pa.table(addresses | _packed([column[order] for column in columns], bounds, asked))

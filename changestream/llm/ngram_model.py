@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream.llm import arrays, lookups, ngram_tries, storage, tasks, words
@@ -28,7 +28,10 @@ from changestream.workspace import Steps, new_folder
 _END_MARK = 0
 
 # One row per shard: its documents, their tokens as places in its dictionary, and the dictionary.
-_STREAM = "shard int, size long, doc_ids array<long>, lengths binary, tokens binary, word_ids binary, counts binary"
+_STREAM = (
+    "shard int, train_tokens long, doc_ids array<long>, teaches binary, lengths binary, tokens binary, "
+    "word_ids binary, counts binary"
+)
 _WORD_REPLY = {"word_ids": np.int64, "counts": np.int64}
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -37,6 +40,9 @@ _PARTS_PER_TRIE = 4
 _SAMPLED_PER_SHARD = 400
 _MOST_SPREAD_PAIRS = 1 << 16
 
+# Texts are scored in this many groups, each of which frees its shuffle files before the next begins.
+_WAVES = 2
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -54,39 +60,41 @@ class NgramModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
-        """Open a model that :func:`train_model` wrote."""
+        """Open a model that a :class:`Trainer` wrote."""
         return cls(**json.loads(files.read_note(spark, f"{folder}/model.json")) | {"folder": folder})
 
-    def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, waves: int = 2) -> DataFrame:
+    def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, those seen in training (``n_known``) and two log10 probabilities.
 
         ``score`` is the model's. ``base_score`` is that of its lowest level alone, which adds one to each
         token's count and to one count for all unknown tokens. A null text is empty, so it has just the end
         mark. Repeated rows and null ids are scored like any other, and other columns are ignored.
-        Texts are scored in ``waves``, each of which frees its shuffle files before the next begins.
         """
 
         def find_words(number: int, hashes: np.ndarray, _counts: np.ndarray) -> list[np.ndarray]:
             return ngram_tries.look_up_words(self._mapped(f"words-{number}"), hashes)
 
-        def find_ngrams(number: int, *columns: np.ndarray) -> list[np.ndarray]:
-            return ngram_tries.look_up_ngrams(self._mapped(f"trie-{number}"), columns)
+        shards = Shards.of_texts(docs, shard_bytes, F.lit(False).alias("teaches"))
+        with Steps(docs.sparkSession) as steps:
+            streams = _encoded(shards, find_words, self.vocabularies, steps)
+            return self._score_streams(streams, steps)
 
+    def _score_streams(self, streams: Shards, steps: Steps) -> DataFrame:
         def ask(shard: pa.Table) -> Request:
             stream = _Stream(shard)
             ranks, places = stream.distinct_ngrams(self.order)
             columns = [stream.word_ids[column] for column in places]
             return Request(self._route(columns)[0], columns, (stream, ranks))
 
+        def find_ngrams(number: int, *columns: np.ndarray) -> list[np.ndarray]:
+            return ngram_tries.look_up_ngrams(self._mapped(f"trie-{number}"), columns)
+
         codes = {f"code_{place}": np.uint8 for place in range(2 * self.order - 3)}
-        with Steps(docs.sparkSession) as steps:
-            scored = []
-            for wave in Shards.of_texts(docs, shard_bytes).waves(waves):
-                streams = _encoded(wave, find_words, self.vocabularies, steps)
-                rows = streams.look_up(ask, self._ngram_fields(), find_ngrams, codes, self._add_up, _SCORES, self.tries)
-                scored.append(steps.save(rows))
-                steps.free(streams.rows)
-            return reduce(DataFrame.union, map(steps.keep, scored))
+        scored = [
+            steps.save(wave.look_up(ask, self._ngram_fields(), find_ngrams, codes, self._add_up, _SCORES, self.tries))
+            for wave in streams.waves(_WAVES)
+        ]
+        return reduce(DataFrame.union, map(steps.keep, scored))
 
     def _mapped(self, name: str) -> dict[str, np.ndarray] | None:
         return None if name in self.absent else storage.map_arrays(f"{self.folder}/{name}.arrow")
@@ -94,27 +102,31 @@ class NgramModel:
     def _ngram_fields(self) -> dict[str, type]:
         return {f"word_{place}": np.int64 for place in range(self.order)}
 
-    def _route(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The trie of each n-gram, which of the spread pairs it starts with (or -1), and its part of that pair."""
+    def _route(self, columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The trie of each n-gram, and for those that start with a spread pair: their places, pairs and parts."""
         pairs, parts = np.array(self.spread_pairs, np.int64).reshape(-1, 2).T
-        keys = _pair_keys(columns[0], columns[1])
-        spread = pd.Index(pairs).get_indexer(keys)
-        part = columns[2] % np.append(parts, 1)[spread] if len(pairs) else np.zeros(len(keys), np.int64)
-        return (keys + part) % self.tries, spread, part
+        keys, maybe_spread = _pair_keys(columns[0], columns[1]), np.zeros(1 << 20, bool)
+        maybe_spread[pairs >> 42] = True
+        suspects = np.flatnonzero(maybe_spread[keys >> 42])
+        found = pd.Index(pairs).get_indexer(keys[suspects])
+        own, spread = suspects[found >= 0], found[found >= 0]
+        part = columns[min(2, self.order - 1)][own] % parts[spread]
+        keys[own] += part
+        return keys - keys // self.tries * self.tries, own, spread, part
 
     def _counted_ngrams(self, shard: pa.Table) -> Request:
         """A shard's n-grams with their counts, and with the count of their first word in the whole corpus."""
-        stream = _Stream(shard)
+        stream = _Stream(shard, training_only=True)
         ranks, places = stream.distinct_ngrams(self.order)
         columns, counts = [stream.word_ids[column] for column in places], np.bincount(ranks)
-        tries, spread, part = self._route(columns)
+        tries, own, spread, part = self._route(columns)
 
         # Each part of a spread pair needs the pair's full count, so it is also told what the other parts get.
         pairs, parts = np.array(self.spread_pairs, np.int64).reshape(-1, 2).T
-        slots, own = arrays.bounds_of(parts), np.flatnonzero(spread >= 0)
+        slots = arrays.bounds_of(parts)
         example, pair_of = np.full(len(pairs), -1), arrays.rows_of(slots)
-        example[spread[own]] = own
-        here = np.bincount(slots[spread[own]] + part[own], counts[own], slots[-1]).astype(np.int64)
+        example[spread] = own
+        here = np.bincount(slots[spread] + part, counts[own], slots[-1]).astype(np.int64)
         told = np.flatnonzero(example[pair_of] >= 0)
         elsewhere, like = (arrays.row_sums(here, slots)[pair_of] - here)[told], example[pair_of[told]]
         their_tries = arrays.ranges(pairs, parts)[told] % self.tries
@@ -147,56 +159,79 @@ class NgramModel:
         )
 
 
-def train_model(
-    docs: DataFrame, folder: str | None = None, order: int = 3, prior: float = 30.0, shard_bytes: int = SHARD_BYTES
-) -> NgramModel:
-    """Count all n-grams of up to ``order`` tokens, and write the model to a new ``folder`` that executors share.
+@dataclass(frozen=True)
+class Trainer:
+    """Counts all n-grams of up to ``order`` tokens. A larger ``prior`` smooths more.
 
-    A larger ``prior`` smooths more. A null text counts as empty and a repeated row counts again. A model of
-    no rows gives every text the probability 1. A task that runs again writes the same file again.
+    A model is written to a new folder that executors share, by default in the session's shared folder. A task
+    that runs again writes the same file again. A null text counts as empty and a repeated row counts again.
+    A model of no rows gives every text the probability 1.
     """
-    if order < 2 or prior <= 0:
-        raise ValueError("order must be at least 2 and prior above 0")
-    spark, shards = docs.sparkSession, Shards.of_texts(docs, shard_bytes)
-    folder = files.qualified(spark, folder or new_folder(spark, "ngram-model"))
-    if files.exists(spark, folder):
-        raise FileExistsError(folder)
-    model = NgramModel(folder, order, prior, vocabularies=shards.count // 2 + 1, tries=shards.count)
-
-    def count_words(number: int, hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        stored = ngram_tries.build_vocabulary(hashes, counts, number, model.vocabularies)
-        storage.save_arrays(f"{folder}/words-{number}.arrow", stored)
-        return ngram_tries.look_up_words(stored, hashes)
-
-    def count_ngrams(number: int, counts: np.ndarray, first_word_counts: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        stored = ngram_tries.build_trie(columns, counts, first_word_counts, prior)
-        storage.save_arrays(f"{folder}/trie-{number}.arrow", stored)
-        return pa.table({"number": [number]})
-
-    with Steps(spark) as steps:
+
+    order: int = 3
+    prior: float = 30.0
+    shard_bytes: int = SHARD_BYTES
+
+    def __post_init__(self) -> None:
+        if self.order < 2 or self.prior <= 0:
+            raise ValueError("order must be at least 2 and prior above 0")
+
+    def train(self, docs: DataFrame, folder: str | None = None) -> NgramModel:
+        """A model of all ``docs``."""
+        with Steps(docs.sparkSession) as steps:
+            return self._train(docs, F.lit(True), folder, steps)[0]
+
+    def train_and_score(
+        self, docs: DataFrame, teaches: Column, folder: str | None = None
+    ) -> tuple[NgramModel, DataFrame]:
+        """A model of the rows for which ``teaches`` is true and its scores of all rows, tokenising them only once."""
+        with Steps(docs.sparkSession) as steps:
+            model, streams = self._train(docs, teaches, folder, steps)
+            return model, model._score_streams(streams, steps)
+
+    def _train(self, docs: DataFrame, teaches: Column, folder: str | None, steps: Steps) -> tuple[NgramModel, Shards]:
+        spark = docs.sparkSession
+        folder = files.qualified(spark, folder or new_folder(spark, "ngram-model"))
+        if files.exists(spark, folder):
+            raise FileExistsError(folder)
+        shards = Shards.of_texts(docs, self.shard_bytes, teaches.eqNullSafe(True).alias("teaches"))
+        model = NgramModel(folder, self.order, self.prior, vocabularies=shards.count // 3 + 1, tries=shards.count)
+
+        def count_words(number: int, hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+            stored = ngram_tries.build_vocabulary(hashes[counts > 0], counts[counts > 0], number, model.vocabularies)
+            storage.save_arrays(f"{folder}/words-{number}.arrow", stored)
+            return ngram_tries.look_up_words(stored, hashes)
+
+        def count_ngrams(number: int, counts: np.ndarray, first_counts: np.ndarray, *columns: np.ndarray) -> pa.Table:
+            stored = ngram_tries.build_trie(columns, counts, first_counts, self.prior)
+            storage.save_arrays(f"{folder}/trie-{number}.arrow", stored)
+            return pa.table({"number": [number]})
+
         streams = _encoded(shards, count_words, model.vocabularies, steps)
-        model = replace(model, spread_pairs=_pairs_to_spread(streams) if order > 2 and model.tries > 1 else ())
-        fields = {"counts": np.int64, "first_word_counts": np.int64, **model._ngram_fields()}
+        model = replace(model, spread_pairs=_pairs_to_spread(streams) if self.order > 2 and model.tries > 1 else ())
+        fields = {"counts": np.int64, "first_counts": np.int64, **model._ngram_fields()}
         steps.save(lookups.send(streams.rows, model._counted_ngrams, fields, count_ngrams, "number long", model.tries))
-        train_tokens = streams.rows.agg(F.sum("size")).first()[0] or 0
 
-    written = {name.removesuffix(".arrow") for name in files.children(spark, folder)}
-    vocabularies = {f"words-{number}" for number in range(model.vocabularies)}
-    absent = (vocabularies | {f"trie-{number}" for number in range(model.tries)}) - written
-    model = replace(model, train_tokens=train_tokens, absent=tuple(sorted(absent)))
-    model = replace(model, distinct_tokens=_vocabulary_size(spark, model))
-    files.remember(spark, f"{folder}/model.json", lambda: json.dumps(asdict(model)))
-    return model
+        names = [f"words-{number}" for number in range(model.vocabularies)]
+        names += [f"trie-{number}" for number in range(model.tries)]
+        written = set(files.children(spark, folder))
+        model = replace(model, absent=tuple(name for name in names if f"{name}.arrow" not in written))
+        train_tokens = streams.rows.agg(F.sum("train_tokens")).first()[0] or 0
+        model = replace(model, train_tokens=train_tokens, distinct_tokens=_vocabulary_size(spark, model))
+        files.write_bytes(spark, f"{folder}/model.json", json.dumps(asdict(model)).encode())
+        return model, streams
 
 
 class _Stream:
     """A row of ``_STREAM``. The dictionary is in order of id, and its place 0 stands for all unknown words."""
 
-    def __init__(self, shard: pa.Table) -> None:
-        self.bounds = arrays.bounds_of(arrays.from_varints(shard["lengths"]))
-        self.tokens, self.word_ids, self.counts = (
-            arrays.from_varints(shard[name]) for name in ("tokens", "word_ids", "counts")
+    def __init__(self, shard: pa.Table, training_only: bool = False) -> None:
+        teaches, lengths, self.tokens, self.word_ids, self.counts = (
+            arrays.from_varints(shard[name]) for name in ("teaches", "lengths", "tokens", "word_ids", "counts")
         )
+        if training_only:
+            self.tokens, lengths = self.tokens[np.repeat(teaches > 0, lengths)], lengths[teaches > 0]
+        self.bounds = arrays.bounds_of(lengths)
 
     def distinct_ngrams(self, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The number of the n-gram that starts just before each token, and those n-grams, cut at their text's end."""
@@ -216,16 +251,20 @@ def _encoded(shards: Shards, find_words: Callable, vocabularies: int, steps: Ste
     def ask(shard: pa.Table) -> Request:
         hashes, bounds = words.word_hashes(shard["text"])
         distinct, places = arrays.factorize(np.insert(arrays.mix(hashes) >> 2, bounds[1:], _END_MARK))
-        return Request(distinct % vocabularies, [distinct, np.bincount(places)], (places, np.diff(bounds) + 1))
+        teaches, lengths = shard["teaches"].to_numpy(), np.diff(bounds) + 1
+        counts = np.bincount(places[np.repeat(teaches, lengths)], minlength=len(distinct))
+        return Request(distinct % vocabularies, [distinct, counts], (teaches, lengths, places))
 
     def finish(shard: pa.Table, context: tuple, word_ids: np.ndarray, counts: np.ndarray) -> pa.Table:
-        places, lengths = context
+        teaches, lengths, places = context
         word_ids, counts = np.append(word_ids, 0), np.append(counts, 0)
         ranks, firsts = arrays.dense_ranks(word_ids)
-        columns = {"lengths": lengths, "tokens": ranks[places], "word_ids": word_ids[firsts], "counts": counts[firsts]}
+        columns = {"teaches": teaches, "lengths": lengths, "tokens": ranks[places]}
+        columns |= {"word_ids": word_ids[firsts], "counts": counts[firsts]}
         doc_ids = pa.ListArray.from_arrays([0, len(shard)], shard["doc_id"].combine_chunks())
         packed = {name: arrays.to_varints(values, np.array([0, len(values)])) for name, values in columns.items()}
-        return pa.table({"shard": shard["shard"][:1], "size": [len(places)], "doc_ids": doc_ids, **packed})
+        summary = {"shard": shard["shard"][:1], "train_tokens": [lengths[teaches].sum()], "doc_ids": doc_ids}
+        return pa.table(summary | packed)
 
     asked = {"hashes": np.uint64, "counts": np.int64}
     rows = shards.look_up(ask, asked, find_words, _WORD_REPLY, finish, _STREAM, vocabularies)

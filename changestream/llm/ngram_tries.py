@@ -20,9 +20,6 @@ from changestream.llm.elias_fano import MonotoneSequence, Stored, TrieLevel
 PROBABILITIES = np.append(10 ** (-14 * np.linspace(0, 1, 255) ** 1.5), 0.0)
 _CERTAIN, _IMPOSSIBLE = 0, 255
 
-# Searches run on this many entries at a time, which keeps their temporaries in the processor's cache.
-_ENTRIES_AT_ONCE = 1 << 15
-
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The nearest code of each positive probability."""
@@ -93,9 +90,8 @@ def look_up_ngrams(stored: Stored | None, columns: Sequence[np.ndarray]) -> list
 
     replies, found = [], np.zeros(1, np.int64)
     for depth, (nodes, _, parents, words) in enumerate(descend(columns)):
-        level, pieces = TrieLevel(stored, str(depth)), len(words) // _ENTRIES_AT_ONCE + 1
-        searches = zip(np.array_split(found[parents], pieces), np.array_split(words, pieces))
-        found = np.concatenate([level.children(*search) for search in searches])
+        level, contexts = TrieLevel(stored, str(depth)), found[parents]
+        found = np.concatenate([level.children(contexts[piece], words[piece]) for piece in arrays.pieces(len(words))])
         hits = np.flatnonzero(found >= 0)
         for kind in (kind for at, kind in kinds if at == depth):
             codes = np.full(len(found) + 1, missing[kind], np.uint8)
@@ -111,9 +107,11 @@ def descend(columns: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
     """
     nodes = np.zeros(len(columns[0]), np.int64)
     for words in columns:
-        alive = np.flatnonzero((nodes >= 0) & (words > 0))
-        ranks, firsts = arrays.dense_ranks((nodes * (words.max() + 1) + words)[alive])
-        firsts = alive[firsts]
-        parents, nodes = nodes[firsts], np.full(len(nodes), -1)
-        nodes[alive] = ranks
+        keys, ended = nodes * (words.max() + 1), (nodes < 0) | (words == 0)
+        keys += words
+        keys[ended] = 0
+        ranks, firsts = arrays.dense_ranks(keys)
+        if ended.any():
+            ranks, firsts = ranks - 1, firsts[1:]
+        parents, nodes = nodes[firsts], ranks
         yield nodes, firsts, parents, words[firsts]

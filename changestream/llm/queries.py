@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changestream.llm import embeddings, language, mixing, sentence_pieces, toxicity, warc_reader, warc_writer
 from changestream.llm.jaccard import JaccardJoin
-from changestream.llm.ngram_model import train_model
+from changestream.llm.ngram_model import Trainer
 from changestream.llm.tables import in_small_batches, read_table
 from changestream.workspace import as_table, new_folder
 
@@ -83,9 +83,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a trigram model of the six sevenths that are not held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
-    model = train_model(docs.where(~held_out))
+    model, scores = Trainer().train_and_score(docs, teaches=~held_out)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

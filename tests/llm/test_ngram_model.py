@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from changestream.llm import ngram_tries, queries, storage
 from changestream.llm.elias_fano import MonotoneSequence
 from changestream.llm.lookups import Shards
-from changestream.llm.ngram_model import NgramModel, train_model
+from changestream.llm.ngram_model import NgramModel, Trainer
 from tests.llm.corpus import ODD_TEXTS, babble, documents, words_of
 
 END = " "
@@ -83,7 +83,7 @@ def test_the_smoothing_gives_distributions():
 def test_scores_with_many_tries_and_a_pair_that_fills_a_third_of_the_corpus(spark, tmp_path, order):
     rng = random.Random(order)
     texts = [" of the ".join(babble(rng, rng.randint(0, 60), 2_000)) + " so so" * rng.randint(0, 9) for _ in range(200)]
-    trained = train_model(documents(spark, enumerate(texts[:150])), f"{tmp_path}/model", order, 2.0, shard_bytes=6_000)
+    trained = Trainer(order, 2.0, 6_000).train(documents(spark, enumerate(texts[:150])), f"{tmp_path}/model")
     assert trained.tries > 5 and bool(trained.spread_pairs) == (order > 2)
     model, plain = NgramModel.load(spark, trained.folder), PlainModel(texts[:150], order, 2.0)
     assert (model.train_tokens, model.distinct_tokens) == (plain.total, plain.distinct)
@@ -93,12 +93,13 @@ def test_scores_with_many_tries_and_a_pair_that_fills_a_third_of_the_corpus(spar
     assert [row.score for row in rows] == [pytest.approx(exact.row(text)[3], rel=0.03) for text in texts]
 
 
-def test_scoring_in_waves_changes_nothing(spark):
+def test_scoring_along_with_training_and_in_waves_changes_nothing(spark):
     rng = random.Random(0)
     docs = documents(spark, [(doc_id, " ".join(babble(rng, 20))) for doc_id in range(500)])
-    model, tiny = train_model(docs), 10_000 // spark.sparkContext.defaultParallelism
+    teaches, tiny = F.col("doc_id") < 30, 10_000 // spark.sparkContext.defaultParallelism
     assert len(list(Shards.of_texts(docs, tiny).waves(2))) == 2
-    assert sorted(model.score(docs, tiny).collect()) == sorted(model.score(docs).collect())
+    _, scores = Trainer(shard_bytes=tiny).train_and_score(docs, teaches)
+    assert sorted(scores.collect()) == sorted(Trainer().train(docs.where(teaches)).score(docs).collect())
 
 
 def test_context_helps_on_held_out_documents(spark, sample_tables):
@@ -109,7 +110,7 @@ def test_context_helps_on_held_out_documents(spark, sample_tables):
 
 
 def test_odd_rows(odd_docs):
-    model = train_model(odd_docs, shard_bytes=100_000)
+    model = Trainer(shard_bytes=100_000).train(odd_docs)
     plain = PlainModel([*ODD_TEXTS, ODD_TEXTS[3], None], model.order, model.prior)
     rows = model.score(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
@@ -118,6 +119,6 @@ def test_odd_rows(odd_docs):
 
 
 def test_no_rows(spark, no_docs):
-    model = train_model(no_docs)
+    model = Trainer().train(no_docs)
     assert model.score(no_docs).collect() == []
     assert model.score(documents(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0)]
