@@ -24,7 +24,8 @@ class BinaryMatrix:
 
     def __init__(self, entries: np.ndarray, row_bits: int, least_rows: int) -> None:
         entries.sort()
-        rows = (entries & (1 << row_bits) - 1).astype(np.int32)
+        rows = entries.astype(np.int32)
+        rows &= (1 << row_bits) - 1
         entries >>= row_bits
         bounds = arrays.run_bounds(arrays.opens_run(entries))
         counts = np.diff(bounds)

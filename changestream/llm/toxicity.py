@@ -102,8 +102,10 @@ def _training_sample(
         table = chosen.select(lot[0].alias("lot"), "targets", "features").toArrow()
 
     order = np.argsort(table["lot"].to_numpy())
-    entries = pc.list_flatten(table["features"]).to_numpy() << _ROW_BITS
-    entries |= np.repeat(np.argsort(order).astype(np.int32), pc.list_value_length(table["features"]).to_numpy())
+    rows, bounds = np.argsort(order), arrays.bounds_of(pc.list_value_length(table["features"]).to_numpy())
+    entries = np.empty(bounds[-1], np.int64)
+    for place, own in enumerate(table["features"]):
+        entries[bounds[place] : bounds[place + 1]] = own.values.to_numpy() << _ROW_BITS | rows[place]
     return entries, pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(categories))[order]
 
 
