@@ -9,6 +9,7 @@ No link is missed, at the price of screening all pairs: the work is quadratic in
 tiles of bounded memory.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,18 +26,22 @@ _LARGEST_CODE = 127
 # Far more than double precision can lose in the bounds themselves.
 _ROUNDING = 1e-9
 
-# The products, or the components of pairs, to hold at once.
-_CELLS = 1 << 20
+# A tile is multiplied in squares of this side, and as many components of pairs are recomputed at once.
+_SIDE = 1 << 10
+_CELLS = _SIDE**2
 
+# Blocks are made smaller than they could be until there are this many tiles for each core.
+_TILES_PER_CORE = 4
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_values: int = 1 << 18) -> DataFrame:
+
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_values: int = 1 << 22) -> DataFrame:
     """Link rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns per row its ``vec_id``, the other rows linked directly (``n_links``), the smallest id that links
     lead to (``component_id``), and whether that is its own (``kept``). A null, empty or zero vector, one with
     a null or non-finite component, and a row with a null id link with nothing. Vectors of different lengths
     are not compared. Repeated rows are copies of each other, and other columns are ignored.
-    ``block_values`` is the number of components in a block; larger blocks are copied to fewer tiles.
+    ``block_values`` is the most components in a block; larger blocks are copied to fewer tiles.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -84,7 +89,9 @@ def _quantised_nodes(rows: DataFrame, block_values: int, steps: Steps) -> DataFr
         F.any_value("vector").alias("vector"),
     )
     distinct = steps.save(folded.withColumn("first_block", F.shiftleft(F.size("vector").cast("long"), 32)))
-    shares = distinct.groupBy("first_block").agg(F.ceil(F.sum(F.size("vector")) / block_values).alias("blocks"))
+    to_fill_cores = math.sqrt(2 * _TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = F.greatest(F.sum(F.size("vector")) / block_values, F.least(F.count("*") / _SIDE, F.lit(to_fill_cores)))
+    shares = distinct.groupBy("first_block").agg(F.ceil(blocks).alias("blocks"))
     block = F.col("first_block") + F.pmod(F.xxhash64("digest"), "blocks")
     blocked = distinct.join(steps.save(shares), "first_block").withColumn("block", block)
     coded = tasks.portioned_udf(quantise, "codes binary, scale double, error double")
@@ -111,13 +118,11 @@ def _possible_pairs(threshold: float, tile: pa.RecordBatch) -> Iterator[tuple[np
     margin = threshold - _ROUNDING - error - (1 + error) * error.max()
     least = np.floor(margin / (scale * np.where(margin > 0, scale.max(), scale.min()))).astype(codes.dtype)
 
-    stride = max(_CELLS // len(low), 1)
-    for start in high[::stride]:
-        strip = slice(start, start + stride)
-        products = codes[strip] @ codes[: min(low.stop, strip.stop)].T
-        cells = np.flatnonzero(products >= least[strip, None])
-        right, left = np.divmod(cells, products.shape[1])
-        right += start
+    corners = ((row, column) for row in high[::_SIDE] for column in low[: row + _SIDE : _SIDE])
+    for row, column in corners:
+        products = codes[row : row + _SIDE] @ codes[column : min(column + _SIDE, low.stop)].T
+        cells = np.flatnonzero(products >= least[row : row + _SIDE, None])
+        right, left = row + cells // products.shape[1], column + cells % products.shape[1]
         slack = error[left] + error[right] + error[left] * error[right] + _ROUNDING
         possible = (products.ravel()[cells] * scale[left] * scale[right] + slack >= threshold) & (left < right)
         yield left[possible], right[possible]

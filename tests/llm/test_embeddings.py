@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def assert_classes(result, ids, vectors, threshold=0.9):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = [(ids[one], ids[other]) for one, other in np.argwhere(np.triu(units @ units.T >= threshold, 1))]
+    partners = (np.flatnonzero(units[:one] @ unit >= threshold) for one, unit in enumerate(units))
+    links = [(ids[one], ids[other]) for one, others in enumerate(partners) for other in others]
     expected = [(each, count, first, each == first) for each, (first, count) in classes_of(ids, links).items()]
     assert links and sorted(result.collect()) == sorted(expected)
 
@@ -38,6 +39,14 @@ def test_pairs_closer_to_the_threshold_than_eight_bits_can_tell(spark):
     assert_classes(near_duplicates(table, block_values=16 * 40), range(len(vectors)), vectors)
 
 
+def test_tiles_larger_than_one_product(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1_200 * (int((8 * spark.sparkContext.defaultParallelism) ** 0.5) + 1), 24))
+    vectors[-200:] = vectors[:200] + rng.normal(scale=0.45, size=(200, 24))
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    assert_classes(near_duplicates(table), range(len(vectors)), vectors)
+
+
 def test_the_error_bound_holds_for_every_pair():
     vectors = np.random.default_rng(1).standard_cauchy((300, 24))
     coded = quantise(pa.array(vectors.tolist()))
