@@ -1,7 +1,7 @@
 """Finding the few keys that are too large for one task, so that only they pay for being split.
 
-Key sizes are estimated from a sample. The estimate only chooses how a key's rows are spread over
-tasks: every row is processed, and the results are the same whatever it says.
+Key sizes are counted, or estimated from a sample. They only choose how a key's rows are spread over
+tasks: every row is processed, and the results are the same whatever they say.
 """
 
 import math
@@ -33,6 +33,24 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` of one row per ``key``, whose column ``uses`` counts that key's rows.
+
+    Adaptive execution judges a key by its compressed bytes, which are few for copies, and leaves it whole if
+    the next step can reuse the partitioning. Here the rows of a heavy key are dealt to parts by ``spread_by``,
+    and its row of the table goes to all of them. A small table is still broadcast.
+    """
+    digest = F.hash(key)
+    crowded = table.where(F.col(uses) > SMALLEST_PART).select(digest.alias("digest"), F.col(uses).alias("work"))
+    parts = _parts_by_work(crowded, digest)
+    part = "_" * (1 + max(map(len, rows.columns + table.columns)))
+    dealt = rows.withColumn(part, F.pmod(F.hash(spread_by), parts))
+    copied = table.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [key, part], how).drop(part)
+
+
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
     """An inner join for keys that can have many rows on both sides. Both are read twice.
 

@@ -4,6 +4,7 @@ import base64
 import json
 import uuid
 from collections import Counter
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,6 +124,14 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(rows_of(result)) == Counter(expected)
 
 
+def largest_share(result: DataFrame, stored: bool = False) -> float:
+    """The largest share of the rows that one task computes or, for a ``stored`` result, wrote."""
+    task = F.input_file_name() if stored else F.spark_partition_id()
+    # All columns are fetched, or Spark could prune the very join that is being measured.
+    counts = Counter(row[0] for row in result.select(task, "*").collect())
+    return max(counts.values()) / counts.total()
+
+
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the tasks of ``work`` read from files, by the session's own bookkeeping."""
     context = spark.sparkContext._jsc.sc()

@@ -7,7 +7,7 @@ import pytest
 
 from changestream import schemas
 from changestream.operators import skew
-from changestream.session import build_session
+from changestream.session import build_session, changed_settings
 from changestream.streaming.tuning import SINGLE_MACHINE_SETTINGS
 from tests.builders import add_file, frame
 from tests.odd_tables import LABELS, write_odd_tables
@@ -81,6 +81,14 @@ def tiny_parts(monkeypatch):
     monkeypatch.setattr(skew, "SMALLEST_PART", 20)
 
 
+@pytest.fixture
+def shuffled_joins(spark, tiny_parts):
+    """Join as with tables too large to broadcast, and keep every shuffle partition a task of its own."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with changed_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def job(spark, tmp_path) -> StreamJob:
     """New folders for a streaming job."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from changestream.functions.clock import floor_div
 from changestream.operators import ordered, ranking, skew
 from changestream.workspace import Steps
-from tests.builders import assert_rows, frame, rows_of
+from tests.builders import assert_rows, frame, largest_share, rows_of
 
 
 def in_key():
@@ -79,6 +79,15 @@ def test_a_key_that_makes_most_pairs_is_spread_over_tasks(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_most_rows_look_up_is_spread_over_tasks(spark, shuffled_joins, how):
+    keyed = spark.range(1_500).select(F.nullif(F.greatest("id", F.lit(1_000)), F.lit(1_499)).alias("key"), "id")
+    table = keyed.where("key < 1400").groupBy("key").count()
+    joined = skew.lookup_join(keyed, table, "key", uses="count", spread_by="id", how=how)
+    assert_rows(joined, rows_of(keyed.join(table, "key", how)))
+    assert largest_share(joined) < 1 / 3 < largest_share(keyed.join(table, "key", how))
+
+
 def test_adaptive_execution_splits_a_hot_key_between_stored_tables(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
