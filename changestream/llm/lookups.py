@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from changestream.llm import arrays, tasks
 from changestream.workspace import ship_package
 
-# The text that one task holds. Its arrays take about thirty times as much.
+# The text that one task holds at a time. Its arrays take about thirty times as much.
 SHARD_BYTES = 6 << 20
 
+# The blocks of a shuffle grow with the square of its tasks. Beyond this many, or the session's shuffle partitions
+# if those are more, a task takes several shards one after another.
+_MOST_TASKS = 1 << 14
+
 # Names and NumPy types of packed columns. ``np.int64`` stands for non-negative integers of variable length.
 Fields = Mapping[str, type]
 
@@ -41,12 +45,11 @@ class Shards:
 
     @classmethod
     def of_texts(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES, *extra: Column) -> "Shards":
-        """Deal documents by a hash of their id, which spreads copies, into as many shards as their size needs."""
+        """Deal documents into as many shards as their size needs. Copies of a text and texts of an id are spread."""
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
         at_least = min(docs.sparkSession.sparkContext.defaultParallelism, size // (1 << 18))
         count = max(size // shard_bytes + 1, at_least)
-        dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-        shard = F.pmod(dealt_by, F.lit(count)).cast("int").alias("shard")
+        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("shard")
         return cls(docs.select(shard, F.col("doc_id").cast("long"), "text", *extra), count)
 
     def waves(self, most: int) -> Iterator["Shards"]:
@@ -132,7 +135,8 @@ def _posted(ask: Callable[[pa.Table], Request], asked: Fields, shard: pa.Table)
 
 
 def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
-    return rows.repartitionById(count, number).groupBy(number)
+    most = max(_MOST_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(count, most), number).groupBy(number)
 
 
 def _parcel_schema(fields: Fields) -> str:
