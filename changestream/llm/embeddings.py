@@ -57,11 +57,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_values: in
         screened = tiles.map_tiles(_in_all_tiles(nodes), screen, "low long, high long, node long")
         tile_rows = screened.join(nodes.drop("digest", "first_block", "blocks"), "node")
 
-        members = rows.join(nodes, "digest").select("vec_id", "node", "id", "copies")
-        alone = rows.where(F.col("digest").isNull()).select("vec_id", "row", "vec_id", F.lit(1))
-        classes = tiles.linked_classes(members.union(alone), tile_rows, partial(_links, threshold), steps)
+        classes = tiles.linked_classes(nodes, tile_rows, partial(_links, threshold), steps)
+        members = tiles.unfold(rows, classes, n_links=F.lit(0), component_id=F.col("vec_id"))
         kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
-        return steps.keep(steps.save(classes.select("vec_id", "n_links", "component_id", kept)))
+        return steps.keep(steps.save(members.select("vec_id", "n_links", "component_id", kept)))
 
 
 def quantise(vectors: pa.ListArray) -> pa.StructArray:

@@ -63,15 +63,18 @@ class JaccardJoin:
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, the smallest id that links lead to, and the rows linked directly."""
         with Steps(docs.sparkSession) as steps:
-            members, tile_rows = self._tiles(docs, steps)
-            classes = tiles.linked_classes(members, tile_rows, partial(_links, self.percent), steps)
-            return steps.keep(steps.save(classes.select("doc_id", "n_shingles", "component_id", "n_links")))
+            sets, nodes, tile_rows = self._tiles(docs, steps)
+            classes = tiles.linked_classes(nodes, tile_rows, partial(_links, self.percent), steps)
+            members = tiles.unfold(sets, classes, component_id=F.col("doc_id"), n_links=F.lit(0))
+            n_shingles = F.col("size").alias("n_shingles")
+            return steps.keep(steps.save(members.select("doc_id", n_shingles, "component_id", "n_links")))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different sets, and each ``doc_id`` with the ``representative`` that names its set."""
         with Steps(docs.sparkSession) as steps:
-            members, tile_rows = self._tiles(docs, steps)
+            sets, nodes, tile_rows = self._tiles(docs, steps)
             links = tiles.linked_pairs(tile_rows, partial(_links, self.percent))
+            members = tiles.unfold(sets, nodes, id=F.col("doc_id"))
             membership = members.select("doc_id", F.col("id").alias("representative"))
             return steps.keep(steps.save(links)), steps.keep(steps.save(membership))
 
@@ -81,8 +84,8 @@ class JaccardJoin:
         kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
-    def _tiles(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
-        """Every row with its node, and the rows of all tiles."""
+    def _tiles(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The set of every row, the nodes into which equal sets fold, and the rows of all tiles."""
         sets = steps.save(self._ordered_sets(docs).withColumn("row", F.monotonically_increasing_id()))
         contenders = sets.where(F.col("digest").isNotNull())
         nodes = steps.save(
@@ -90,15 +93,10 @@ class JaccardJoin:
                 F.min("row").alias("node"), F.min("doc_id").alias("id"), F.count("*").alias("copies")
             )
         )
-        own = ["doc_id", F.col("size").alias("n_shingles")]
-        alone = sets.where(F.col("digest").isNull()).select(*own, "row", "doc_id", F.lit(1))
-        members = contenders.select(*own, "digest").join(nodes, "digest")
-        members = members.select("doc_id", "n_shingles", "node", "id", "copies").union(alone)
-
         blocked = steps.save(self._in_blocks(nodes, steps))
         prefixes, tokens = (contenders.select(F.col("row").alias("node"), part) for part in ("prefix", "tokens"))
         routes = _routes(blocked.join(prefixes, "node"), steps)
-        return members, routes.join(blocked, "node").join(tokens, "node")
+        return sets, nodes, routes.join(blocked, "node").join(tokens, "node")
 
     def _ordered_sets(self, docs: DataFrame) -> DataFrame:
         """Every document's size and, if it can have a partner, its shingles that occur elsewhere, rarest first."""

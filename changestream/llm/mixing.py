@@ -5,8 +5,8 @@ remainder. For the remainder each document has an inclusion probability proporti
 and the probabilities add up to a fixed sample size. Documents are ranked by the odds of a uniform draw
 divided by their inclusion odds, and exactly that many of the lowest ranks get one more copy.
 
-Ranking works on ids and sizes alone and is cut into slices, so no task holds a whole source and no text
-is shuffled for it.
+Ranking works on ids and sizes alone, so no text is shuffled for it. It is cut into slices and the joins on
+the source are salted, so no task holds a whole large source.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from changestream.llm.words import WORD_PATTERN
 from changestream.operators.ordered import with_running
+from changestream.operators.skew import lookup_join
 from changestream.workspace import Steps
 
 _ADDED = ("size", "source_size", "target", "inclusion", "copies", "taken")
@@ -51,7 +52,8 @@ def mix_sources(
         sizes = steps.save(sized.select("doc_id", _stratum().alias("stratum"), "size"))
         spectrum = steps.save(sizes.groupBy("stratum", "size").count().withColumn("importance", importance))
         designs = steps.save(_designs(spectrum, _targets(spectrum, weights, total_share, max_epochs)))
-        cutoffs = _cutoffs(sizes.join(designs, "stratum"), importance, balance, seed)
+        designed = lookup_join(sizes, designs, "stratum", uses="documents", spread_by="doc_id")
+        cutoffs = _cutoffs(designed, importance, balance, seed)
         plans = steps.keep(steps.save(designs.join(cutoffs, "stratum", "left")))
 
     # The plan travels under two of the names that are being added, so it cannot clash with any other column.
@@ -61,7 +63,8 @@ def mix_sources(
     sampled = (inclusion > 0) & (_rank(inclusion, plan["draw"], seed) <= plan["cutoff"])
     copies = F.when(F.col("size") > 0, plan["epochs"] + F.coalesce(sampled.cast("long"), F.lit(0))).otherwise(0)
     added = [F.col("size"), plan["source_size"], plan["target"], inclusion, copies, copies * F.col("size")]
-    joined = sized.withColumn("taken", _stratum()).join(keyed, "taken")
+    in_strata = sized.withColumn("taken", _stratum())
+    joined = lookup_join(in_strata, keyed, "taken", uses="target.documents", spread_by="doc_id")
     others = [joined["`" + name.replace("`", "``") + "`"] for name in sized.columns[:-1]]
     return joined.select(*others, *(column.alias(name) for name, column in zip(_ADDED, added)))
 

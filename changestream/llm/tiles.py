@@ -5,18 +5,20 @@ is a pair of blocks, so each pair of nodes belongs to exactly one tile. A tile r
 node instead of its links, and a group of thousands of near copies therefore never becomes millions of rows.
 
 The rows of a tile have ``low`` and ``high`` (its two blocks), their own ``block``, a unique ``node``, the
-smallest ``id`` of the node's rows and their number, ``copies``.
+smallest ``id`` of the node's rows and their number, ``copies``. The rows that were folded have a unique
+``row`` and the ``digest`` of their node, which is null if they can have no link.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changestream.llm import tasks
 from changestream.operators.graph import connected_components
+from changestream.operators.skew import lookup_join
 from changestream.workspace import Steps
 
 TILE = ("low", "high")
@@ -55,8 +57,8 @@ def linked_pairs(tile_rows: DataFrame, find_links: LinkFinder) -> DataFrame:
     return map_tiles(tile_rows, list_links, "id_a long, id_b long, similarity double")
 
 
-def linked_classes(members: DataFrame, tile_rows: DataFrame, find_links: LinkFinder, steps: Steps) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to ``members``, which have the ``node``, ``id`` and ``copies`` of theirs."""
+def linked_classes(nodes: DataFrame, tile_rows: DataFrame, find_links: LinkFinder, steps: Steps) -> DataFrame:
+    """Each node's ``digest`` and ``copies``, and the ``n_links`` and ``component_id`` that hold for all its rows."""
 
     def summarize(tile: pa.RecordBatch) -> Iterator[dict]:
         ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
@@ -75,8 +77,15 @@ def linked_classes(members: DataFrame, tile_rows: DataFrame, find_links: LinkFin
         "n_links": F.col("copies") - 1 + F.coalesce("partners", F.lit(0)),
         "component_id": F.coalesce("component", "id"),
     }
-    per_node = steps.save(linked.join(components, "id", "left").drop("id"))
-    return members.join(per_node, "node", "left").withColumns(found).drop("partners", "component")
+    per_node = linked.join(components, "id", "left").drop("id")
+    return steps.save(nodes.join(per_node, "node", "left").withColumns(found).select("digest", "copies", *found))
+
+
+def unfold(rows: DataFrame, nodes: DataFrame, **if_alone: Column) -> DataFrame:
+    """Give ``rows`` the named columns of their node. Those without one get the values given, and are not shuffled."""
+    has_node, wanted = F.col("digest").isNotNull(), nodes.select("digest", "copies", *if_alone)
+    members = lookup_join(rows.where(has_node), wanted, "digest", uses="copies", spread_by="row")
+    return members.drop("copies").unionByName(rows.where(~has_node).withColumns(if_alone))
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

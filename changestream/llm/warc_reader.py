@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changestream.llm import storage, tasks, zip_directory
+from changestream.operators.skew import lookup_join
 from changestream.sources import files
 from changestream.workspace import as_table
 
@@ -84,13 +85,14 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",)
     They stay null if the response is not among ``records``, which are read three times.
     """
     inherited, referred = list(inherited), F.coalesce("refers_to_record", "record_id").alias("referred")
-    wanted = records.select(F.col("refers_to_record").alias("record_id")).distinct()
-    responses = records.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
-    originals = as_table(responses.select(referred, F.struct("page_id", *inherited).alias("original")))
-    joined = records.select("*", referred).join(originals, "referred", "left")
+    wanted = records.groupBy(F.col("refers_to_record").alias("record_id")).agg(F.count("*").alias("revisits"))
+    responses = records.select("record_id", F.struct("page_id", *inherited).alias("original")).join(wanted, "record_id")
+    originals = as_table(responses.dropDuplicates(["record_id"]).withColumnRenamed("record_id", "referred"))
+    asking = records.select("*", referred)
+    joined = lookup_join(asking, originals, "referred", uses="revisits", spread_by="record_id", how="left")
     filled = {name: F.coalesce(name, f"original.{name}") for name in inherited}
     refers_to = F.when(F.col("refers_to_record").isNotNull(), F.col("original.page_id"))
-    return joined.withColumns({**filled, "refers_to": refers_to}).drop("referred", "original")
+    return joined.withColumns({**filled, "refers_to": refers_to}).drop("referred", "original", "revisits")
 
 
 def _spread(packages: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from changestream.llm import storage, tasks
 from changestream.llm.warc_reader import GZIP, MANIFEST
+from changestream.operators.skew import lookup_join
 from changestream.sources import files
 from changestream.workspace import Steps
 
@@ -51,15 +52,18 @@ def write_packages(
     spark = pages.sparkSession
     folder = files.qualified(spark, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    content = F.unhex(F.sha2(payload, 256)).alias("content")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), content)
+    # A small payload gets a key of its page that equals no digest, so that copies of it do not meet in one task.
+    apart = F.unhex(F.hex(F.xxhash64("page_id", "url")))
+    content = F.when(F.length(payload) >= revisit_from, F.unhex(F.sha2(payload, 256))).otherwise(apart)
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), content.alias("content"))
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     with Steps(spark) as steps:
         large = rows.where(F.length("payload") >= revisit_from).groupBy("content")
         groups = large.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        originals = steps.save(groups.where(F.col("copies") > 1).drop("copies"))
+        originals = steps.save(groups.where(F.col("copies") > 1))
         refers_to = F.when(F.col("original.page_id") != F.col("page_id"), F.col("original")).alias("original")
-        records = rows.join(originals, "content", "left").select("page_id", "url", "payload", refers_to)
+        matched = lookup_join(rows, originals, "content", uses="copies", spread_by="page_id", how="left")
+        records = matched.select("page_id", "url", "payload", refers_to)
         write = partial(_write, folder, package_bytes, moment)
         written = tasks.map_batches(records, write, "package string, records long")
         written.write.parquet(f"{folder}/{MANIFEST}")
