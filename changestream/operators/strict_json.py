@@ -22,11 +22,12 @@ _STANDARD_ONLY = {
     "columnNameOfCorruptRecord": _ERROR,
 }
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Java scans a greedy run of one class in a tight loop. The possessive groups around them keep the scan linear.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # From the end of the last match: all that precedes the next number outside strings, and that number.
-_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})'
 _NUMBER_OPENS = f'["{_SEAL}'
 
 

@@ -44,7 +44,7 @@ def topic_events(streams: StreamGroup, topic: Topic, rules: Rules = DEFAULT_RULE
     messages = topic.stream(streams.spark, streams.checkpoint)
     # A time off the calendar has many digits, so few messages are parsed a second time to find those.
     digits = len(str(-EARLIEST // MILLIS_PER_EPOCH_UNIT[rules.epoch_unit]))
-    suspects = messages.where(F.col("value").cast("string").rlike(f"[0-9]{{{digits}}}"))
+    suspects = messages.where(F.col("value").cast("string").rlike(rf":\s*-?[0-9]{{{digits}}}"))
     streams.record_unplaced(parse_events(suspects, rules.epoch_unit))
     return parse_events(messages, rules.epoch_unit)
 
